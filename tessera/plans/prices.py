@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.profile import numeric_profile, select_statistics
-from tessera.operators.relational import merge_override, missing_keys, union_all_by_name
+from tessera.operators.relational import merge_override, missing_keys
 from tessera.session import read_table
 from tessera.sources.csv import write_csv
 
@@ -118,23 +118,6 @@ def ticker_history_collect(spark: SparkSession, base_dir: str) -> DataFrame:
     return collect_history(spark, base_dir)[0]
 
 
-def per_ticker_frames(prices: DataFrame, info: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split prices into mutual-fund rows (which carry capital gains) and the
-    rest (which lack the column), with columns in differing orders."""
-    funds = info.where(F.col("quote_type") == "MUTUALFUND").select("ticker")
-    fund_rows = prices.join(funds, "ticker", "left_semi")
-    other_rows = prices.join(funds, "ticker", "left_anti").drop("capital_gains")
-    reordered = other_rows.select(*reversed(other_rows.columns))
-    return fund_rows, reordered
-
-
-def price_union_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Append the per-ticker frames by name; absent capital gains become null."""
-    funds, others = per_ticker_frames(_t(spark, base_dir, "price_history"), _t(spark, base_dir, "ticker_info"))
-    out = union_all_by_name([funds, others])
-    return out.select("ticker", "trade_date", *PRICE_COLUMNS)
-
-
 def _long_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     return _t(spark, base_dir, "price_history")
 

@@ -41,12 +41,6 @@ SELECT open, high, low, close, volume, dividends, stock_splits, capital_gains, t
 FROM ({PRICE_ENRICH})
 """
 
-PRICE_UNION_BY_NAME = """
-SELECT p.ticker, p.trade_date, p.open, p.high, p.low, p.close, p.volume, p.dividends, p.stock_splits,
-       CASE WHEN i.quote_type = 'MUTUALFUND' THEN p.capital_gains END AS capital_gains
-FROM price_history p LEFT JOIN ticker_info i ON p.ticker = i.ticker
-"""
-
 _COLUMNS = ["open", "high", "low", "close", "volume", "dividends", "stock_splits", "capital_gains"]
 
 _LONG = " UNION ALL ".join(
