@@ -79,6 +79,12 @@ TRAFFIC_VALIDATE = _PREFIX + "SELECT * FROM valid"
 
 TRAFFIC_DEDUP = _PREFIX + "SELECT * FROM clean"
 
+TRAFFIC_CLEAN_TABLE = _PREFIX + """
+SELECT msg_id, sensor_id, event_time, vehicle_count, average_speed, congestion_level,
+       CAST(event_time AS DATE) AS event_date
+FROM clean WHERE event_time IS NOT NULL
+"""
+
 TRAFFIC_LATE_ROWS = _PREFIX + """
 SELECT msg_id, window_minutes, sensor_id, event_time, window_end, watermark
 FROM counted_all WHERE NOT counted
