@@ -202,3 +202,65 @@ QUALIFY row_number() OVER (PARTITION BY metric, sensor_id ORDER BY updated_at DE
 """
 
 TRAFFIC_MONITOR_STREAM = SENSOR_GAUGE_STATE
+
+# Gauges sampled every 15 s: an as-of join of a per-gauge time grid to the
+# last update at or before each instant.
+_SAMPLES = _LOG + """,
+last_per_instant AS (
+  SELECT metric, sensor_id, updated_at, arg_max(value, msg_id) AS value FROM log
+  GROUP BY metric, sensor_id, updated_at
+),
+bounds AS (
+  SELECT CAST(floor(epoch_us(max(broker_time)) / 15000000) AS BIGINT) * 15 AS last_s FROM traffic_messages
+),
+gauges AS (
+  SELECT metric, sensor_id, CAST(ceil(epoch_us(min(updated_at)) / 15000000) AS BIGINT) * 15 AS first_s
+  FROM log GROUP BY metric, sensor_id
+),
+grid AS (
+  SELECT metric, sensor_id, make_timestamp(unnest(generate_series(first_s, last_s, 15)) * 1000000) AS sample_time
+  FROM gauges CROSS JOIN bounds
+),
+samples AS (
+  SELECT g.metric, g.sensor_id, g.sample_time, l.value
+  FROM grid g ASOF JOIN last_per_instant l
+    ON g.metric = l.metric AND g.sensor_id = l.sensor_id AND g.sample_time >= l.updated_at
+)
+"""
+
+GAUGE_SCRAPE_SAMPLES = _SAMPLES + "SELECT metric, sensor_id, sample_time, value FROM samples"
+
+
+def _trailing(metric: str, fn: str, seconds: int) -> str:
+    return f"""
+SELECT sensor_id, sample_time,
+       {fn}(value) OVER (PARTITION BY sensor_id ORDER BY sample_time
+                         RANGE BETWEEN INTERVAL {seconds - 1} SECONDS PRECEDING AND CURRENT ROW) AS value
+FROM samples WHERE metric = '{metric}'
+"""
+
+
+DASHBOARD_VOLUME_5M = _SAMPLES + _trailing("volume_5m", "sum", 300)
+DASHBOARD_CONGESTION_HEATMAP = _SAMPLES + _trailing("congestion_5m", "sum", 300)
+DASHBOARD_SPEED_10M = _SAMPLES + _trailing("avg_speed_10m", "avg", 600)
+
+_TOP3 = (
+    _SAMPLES
+    + ", busiest AS ("
+    + _trailing("busiest_30m", "sum", 1800)
+    + """),
+top3 AS (
+  SELECT sample_time, CAST(row_number() OVER (PARTITION BY sample_time ORDER BY value DESC, sensor_id) AS INTEGER)
+           AS rank, sensor_id, value AS score
+  FROM busiest
+  QUALIFY rank <= 3
+)
+"""
+)
+
+DASHBOARD_BUSIEST_TOP3 = _TOP3 + "SELECT * FROM top3"
+
+BUSIEST_LEADERBOARD = _TOP3 + """
+SELECT sensor_id AS sensor_name, score AS vehicle_count FROM top3
+WHERE sample_time = (SELECT make_timestamp(last_s * 1000000) FROM bounds)
+"""
