@@ -139,7 +139,7 @@ def log_writer(log_root: str, metric: str) -> Callable[[DataFrame, int], None]:
             entries.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("metric", "batch_id")
-            .parquet(os.path.join(log_root, metric))
+            .parquet(log_root)
         )
 
     return write
@@ -171,7 +171,7 @@ def start_monitor(
 
 def read_change_log(spark: SparkSession, root: str) -> DataFrame:
     """All gauge updates written so far."""
-    return spark.read.schema(LOG_SCHEMA).parquet(os.path.join(root, "log", "*"))
+    return spark.read.schema(LOG_SCHEMA).parquet(os.path.join(root, "log"))
 
 
 def gauge_state_from_log(log: DataFrame) -> DataFrame:
