@@ -55,7 +55,12 @@ def exclusive_running_max(
     )
     d = d.withColumn("_before_in_fine", F.max(value).over(within_fine))
 
-    fines = d.groupBy(coarse_col, fine_col).agg(F.max(value).alias("_fine_max"))
+    fines = (
+        df.withColumn(fine_col, F.date_trunc(fine, time_col))
+        .withColumn(coarse_col, F.date_trunc(coarse, time_col))
+        .groupBy(coarse_col, fine_col)
+        .agg(F.max(value).alias("_fine_max"))
+    )
     fine_order = Window.partitionBy(coarse_col).orderBy(fine_col).rowsBetween(
         Window.unboundedPreceding, -1
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import CLOUD_WORD_PATTERN, word_tokens
+from tessera.session import checkpoint_root
 
 COLLOCATION_THRESHOLD = 30.0
 TOP_TERMS = 200
@@ -40,8 +41,10 @@ def term_counts(tokenised: DataFrame, tokens: str = "tokens") -> DataFrame:
 
 
 def _cloud_words(texts: DataFrame, stop_words: Sequence[str] | None) -> DataFrame:
-    stops = F.array(*[F.lit(w) for w in (stop_words if stop_words is not None else english_stop_words())])
-    words = F.filter(word_tokens("text", CLOUD_WORD_PATTERN), lambda w: ~F.array_contains(stops, w))
+    stops = list(stop_words if stop_words is not None else english_stop_words())
+    # A long IN list is planned as a hash-set lookup.
+    words = F.filter(word_tokens("text", CLOUD_WORD_PATTERN), lambda w: ~w.isin(stops)) if stops else \
+        word_tokens("text", CLOUD_WORD_PATTERN)
     return texts.select(words.alias("words")).where(F.size("words") > 0)
 
 
@@ -72,21 +75,34 @@ def _llr(c12, c1, c2, n) -> F.Column:
 
 
 def _pair_stats(spark: SparkSession, texts: DataFrame, stop_words, threshold: float):
+    """Word counts and the promoted pairs, from one pass over the texts.
+
+    Each text contributes its words (``second`` null) and its adjacent pairs
+    to a single grouped count; plurals are then folded into singulars on the
+    aggregated counts, which are small next to the texts.
+    """
     words = _cloud_words(texts, stop_words)
-    raw_uni = words.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    w = F.col("words")
+    singles = F.transform(w, lambda x: F.struct(x.alias("first"), F.lit(None).cast("string").alias("second")))
+    pairs = F.transform(
+        F.arrays_zip(F.slice(w, 1, F.size(w) - 1).alias("a"), F.slice(w, 2, F.size(w) - 1).alias("b")),
+        lambda p: F.struct(p["a"].alias("first"), p["b"].alias("second")),
+    )
+    items = F.when(F.size(w) >= 2, F.concat(singles, pairs)).otherwise(singles)
+    counts = words.select(F.explode(items).alias("i")).groupBy("i.first", "i.second").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    # The counts feed several branches and a scalar total: write them once to
+    # the shared checkpoint folder instead of re-reading every text per branch.
+    checkpoint_root(spark)
+    counts = counts.checkpoint(eager=True)
+    raw_uni = counts.where(F.col("second").isNull()).select(F.col("first").alias("word"), "n")
     forms = _standard_forms(raw_uni)
     uni = _standardise(raw_uni, "word", forms).groupBy("word").agg(F.sum("n").alias("n"))
-    pairs = words.where(F.size("words") >= 2).select(
-        F.explode(
-            F.arrays_zip(
-                F.slice("words", 1, F.size("words") - 1).alias("first"),
-                F.slice("words", 2, F.size("words") - 1).alias("second"),
-            )
-        ).alias("p")
-    ).select("p.first", "p.second")
-    pairs = _standardise(_standardise(pairs, "first", forms), "second", forms)
-    bi = pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("pair_count"))
-    total = int(uni.agg(F.sum("n")).first()[0] or 0)
+    bi = counts.where(F.col("second").isNotNull()).select("first", "second", F.col("n").alias("pair_count"))
+    bi = _standardise(_standardise(bi, "first", forms), "second", forms)
+    bi = bi.groupBy("first", "second").agg(F.sum("pair_count").alias("pair_count"))
+    total = int(raw_uni.agg(F.sum("n")).first()[0] or 0)
     u1 = uni.select(F.col("word").alias("first"), F.col("n").alias("first_count"))
     u2 = uni.select(F.col("word").alias("second"), F.col("n").alias("second_count"))
     scored = bi.join(u1, "first").join(u2, "second").withColumn(

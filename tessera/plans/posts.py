@@ -17,7 +17,7 @@ from tessera.functions.text import strip_urls, word_tokens
 from tessera.operators.keywords import keyword_matches, top_k_per_group
 from tessera.operators.profile import describe_columns
 from tessera.operators.terms import collocations, term_counts, word_weights
-from tessera.session import read_table
+from tessera.session import read_table, spread
 from tessera.sources.csv import NULL_TOKENS, read_csv, write_csv
 
 # Display headers of the seven normalised post columns.
@@ -39,7 +39,9 @@ NORMALIZED_SCHEMA = T.StructType(
 
 
 def posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "forum_posts")
+    """Raw posts; a file that arrives as one split is spread over the cores,
+    since tokenising long bodies is the heavy per-row work."""
+    return spread(read_table(spark, base_dir, "forum_posts"), spark)
 
 
 def terms(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -41,3 +41,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared checkpoint folder for one run."""
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Repartition a scan that arrived in fewer splits than the cluster has
+    cores (one large row group, say), so per-row work such as JSON decoding
+    runs in parallel.  Scans that are already split are left alone: on a big
+    input this adds no shuffle."""
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
