@@ -26,7 +26,7 @@ from tessera.functions.scalars import (
 )
 from tessera.operators.ordered import exclusive_running_max, first_per_key, latest_per_key
 from tessera.operators.profile import describe_columns
-from tessera.session import read_table, spread
+from tessera.session import checkpoint_root, read_table, spread
 
 # The five fields of a sensor message.
 MESSAGE_SCHEMA = (
@@ -462,20 +462,26 @@ def trailing(series: DataFrame, seconds: int, how: str, step: int = SAMPLE_SECON
     """
     n = seconds // step
     order = Window.partitionBy("sensor_id").orderBy("sample_time")
-    # Running sums in exact decimal arithmetic, so the difference carries no
+    running_frame = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Each value is split into a multiple of 2^-16 (summed exactly as a long)
+    # and a small remainder, so the difference of two running sums carries no
     # more rounding than summing the window directly.
-    exact = F.col("value").cast(T.DecimalType(38, 18))
+    scale = float(1 << 16)
+    coarse = F.floor(F.col("value") * scale).cast("long")
+    fine = F.col("value") - coarse / scale
     running = series.select(
         "sensor_id",
         "sample_time",
-        F.sum(exact).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
+        F.sum(coarse).over(running_frame).alias("_cum_hi"),
+        F.sum(fine).over(running_frame).alias("_cum_lo"),
         F.row_number().over(order).alias("_pos"),
     )
-    window_sum = F.col("_cum") - F.coalesce(F.lag("_cum", n).over(order), F.lit(0).cast(T.DecimalType(38, 18)))
-    if how == "sum":
-        value = window_sum.cast("double")
-    else:
-        value = window_sum.cast("double") / F.least(F.col("_pos"), F.lit(n))
+
+    def back(c: str, zero) -> F.Column:
+        return F.col(c) - F.coalesce(F.lag(c, n).over(order), zero)
+
+    window_sum = back("_cum_hi", F.lit(0)) / scale + back("_cum_lo", F.lit(0.0))
+    value = window_sum if how == "sum" else window_sum / F.least(F.col("_pos"), F.lit(n))
     return running.select("sensor_id", "sample_time", value.alias("value"))
 
 
@@ -545,7 +551,11 @@ DISPLAY_HEADERS = {"sensor_name": "Sensor Name", "vehicle_count": "Vehicle Count
 def traffic_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """All four panels in one long table: panel, sensor, instant, rank, value."""
     raw = messages(spark, base_dir)
-    s = samples(raw)
+    # The four panels share one change log: write it once to the shared
+    # checkpoint folder rather than recomputing the stream rules per panel.
+    checkpoint_root(spark)
+    log = change_log(raw).checkpoint(eager=True)
+    s = scrape_samples(log, last_sample_second(raw))
     volume_panel = trailing(s.where("metric = 'volume_5m'").drop("metric"), 300, "sum")
     heat_panel = trailing(s.where("metric = 'congestion_5m'").drop("metric"), 300, "sum")
     speed_panel = trailing(s.where("metric = 'avg_speed_10m'").drop("metric"), 600, "avg")
