@@ -148,7 +148,15 @@ def traffic_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def with_watermark(timed: DataFrame) -> DataFrame:
     """Add ``watermark``: the greatest event time among earlier readings in
-    stream order, minus the allowed lateness (null for the first reading)."""
+    stream order, minus the allowed lateness (null for the first reading).
+
+    The running maximum reads its input three times (rows, per-second and
+    per-hour summaries), so the readings are first written once to the shared
+    checkpoint folder, as the clean-readings table would be, instead of being
+    decoded and deduplicated three times.
+    """
+    checkpoint_root(timed.sparkSession)
+    timed = timed.checkpoint(eager=True)
     d = exclusive_running_max(timed, "event_time", "broker_time", "msg_id", "_max_seen")
     return d.withColumn(
         "watermark", F.col("_max_seen") - F.expr(f"INTERVAL {LATENESS_MINUTES} MINUTES")
