@@ -556,6 +556,18 @@ def busiest_leaderboard(spark: SparkSession, base_dir: str, instant_second: int
 DISPLAY_HEADERS = {"sensor_name": "Sensor Name", "vehicle_count": "Vehicle Count"}
 
 
+def leaderboard_display(board: DataFrame) -> DataFrame:
+    """The leaderboard with its display headers, as the table panel shows it."""
+    return board.select(*[F.col(c).alias(h) for c, h in DISPLAY_HEADERS.items()])
+
+
+def aggregate_by_label(series: DataFrame, labels: list[str], how: str = "sum") -> DataFrame:
+    """Sum or average series at each instant per label set, dropping other
+    labels (a gauge keyed by sensor alone is left as it is)."""
+    fn = F.sum if how == "sum" else F.avg
+    return series.groupBy("sample_time", *labels).agg(fn("value").alias("value"))
+
+
 def traffic_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """All four panels in one long table: panel, sensor, instant, rank, value."""
     raw = messages(spark, base_dir)

@@ -84,9 +84,19 @@ def message_stream(
     return reader.format(fmt).load(source).select("msg_id", "broker_time", "value")
 
 
-def clean_stream(messages: DataFrame) -> DataFrame:
-    """Decoded, validated, deduplicated readings with the shared watermark."""
+def clean_stream(messages: DataFrame, bounded_state: bool = False) -> DataFrame:
+    """Decoded, validated, deduplicated readings with the shared watermark.
+
+    By default deduplication precedes the watermark, so its state holds every
+    key ever seen and a late first copy still suppresses later copies.
+    ``bounded_state=True`` applies the watermark first and deduplicates within
+    it, which evicts old keys but drops late readings before deduplication.
+    """
     readings = decode(messages).where(validity())
+    if bounded_state:
+        timed = readings.where(F.col("event_time").isNotNull())
+        timed = timed.withWatermark("event_time", f"{LATENESS_MINUTES} minutes")
+        return timed.dropDuplicatesWithinWatermark(["sensor_id", "timestamp"])
     deduped = readings.dropDuplicates(["sensor_id", "timestamp"])
     timed = deduped.where(F.col("event_time").isNotNull())
     return timed.withWatermark("event_time", f"{LATENESS_MINUTES} minutes")
@@ -150,9 +160,10 @@ def start_monitor(
     messages: DataFrame,
     root: str,
     trigger: dict | None = None,
+    bounded_state: bool = False,
 ) -> list[StreamingQuery]:
     """Start the five metric queries; the change log goes to ``root/log``."""
-    clean = clean_stream(messages)
+    clean = clean_stream(messages, bounded_state)
     log_root = os.path.join(root, "log")
     queries = []
     for metric, minutes, high in METRICS:
@@ -178,3 +189,15 @@ def gauge_state_from_log(log: DataFrame) -> DataFrame:
     """Current gauge per metric and sensor: the last trigger's update."""
     ordered = log.withColumn("_order", F.struct("batch_id", "window_end"))
     return latest_per_key(ordered, ["metric", "sensor_id"], "_order", ["window_start", "window_end", "value"])
+
+
+def write_messages(messages: DataFrame, target: str, fmt: str = "text", kafka_options: dict[str, str] | None = None) -> None:
+    """Publish ``key``/``value`` messages: one line per message in a text
+    folder, or one record per message on a Kafka topic named ``target``."""
+    if fmt == "kafka":
+        (
+            messages.select("key", "value").write.format("kafka")
+            .option("topic", target).options(**(kafka_options or {})).save()
+        )
+    else:
+        messages.select("value").write.mode("overwrite").text(target)
