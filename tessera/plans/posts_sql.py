@@ -65,3 +65,14 @@ POST_PROFILE = profile_sql(
     ["Title", "Post Text", "Submission URL", "Author", "Date Posted", "Subreddit Name"],
     ("count", "unique", "top", "freq", "mean", "std", "min", "p25", "p50", "p75", "max"),
 )
+
+POST_KEYWORD_COLLECT = rf"""
+WITH top AS ({TOP_POSTS_PER_KEYWORD}),
+norm AS ({POST_NORMALIZE}),
+best AS (
+  SELECT * FROM norm QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY upvotes DESC) = 1
+)
+SELECT t.term_id, t.keyword, t.post_rank, t.post_id, b.title, b.post_text, b.submission_url, b.author,
+       b.date_posted, b.upvotes, b.subreddit_name
+FROM top t JOIN best b USING (post_id)
+"""

@@ -59,3 +59,18 @@ def test_clean_table_stream_matches_reference_sql(spark, sf0001):
 
 def test_data_root_has_scales(data_root):
     assert all(os.path.isdir(os.path.join(data_root, d)) for d in ("sf0.001", "sf0.01", "odd"))
+
+
+def test_published_messages_parse_back_to_clean_readings(spark, odd):
+    from pyspark.sql import functions as F
+
+    published = traffic.traffic_publish_json(spark, odd)
+    parsed = published.select("msg_id", F.from_json("value", traffic.MESSAGE_SCHEMA).alias("m")).select(
+        "msg_id", "m.sensor_id", "m.timestamp", "m.vehicle_count", "m.average_speed", "m.congestion_level"
+    )
+    sql = traffic_sql.TRAFFIC_DEDUP.replace(
+        "SELECT * FROM clean",
+        "SELECT msg_id, sensor_id, strftime(event_time, '%Y-%m-%dT%H:%M:%S') AS \"timestamp\", vehicle_count, "
+        "average_speed, congestion_level FROM clean WHERE event_time IS NOT NULL",
+    )
+    assert assert_matches_sql(parsed, sql, odd) > 0
