@@ -9,19 +9,21 @@ All columns of a kind are profiled together: the table is unpivoted into
 ``(column_name, value)`` pairs and aggregated once, so profiling 18 columns is
 two aggregations, not 18 jobs.  Text statistics come from one count per
 ``(column, value)``, which Spark combines map-side before the shuffle.
-Exact quartiles keep each group's distinct values in memory
-(``percentile``); ``approx=True`` switches to ``percentile_approx`` for very
-large groups.
+Exact quartiles are distributed order statistics over a range-partitioned
+sort of the distinct values, so no task holds a whole column; ``approx=True``
+switches to ``percentile_approx`` sketches, one pass and bounded memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import checkpoint_root
+
 NUMERIC_STATS = ("count", "mean", "std", "min", "p25", "p50", "p75", "max")
 TEXT_STATS = ("count", "unique", "top", "freq")
 ALL_STATS = ("count", "unique", "top", "freq", "mean", "std", "min", "p25", "p50", "p75", "max")
@@ -44,6 +46,87 @@ def _long_form(df: DataFrame, groups: Sequence[str], columns: Sequence[str], cas
     return wide.unpivot(list(groups), list(columns), "column_name", "value")
 
 
+def exact_quantiles(
+    long: DataFrame,
+    keys: Sequence[str],
+    qs: Sequence[float] = (0.25, 0.5, 0.75),
+    partitions: int | None = None,
+) -> DataFrame:
+    """Exact quantiles of ``value`` per key, linearly interpolated at rank
+    ``(n - 1) * q``, as columns ``q0, q1, ...`` (one per entry of ``qs``).
+
+    Distributed order statistics: values are counted per key, range-partitioned
+    by (key, value) so each task holds one contiguous slice of the sorted
+    values, and each slice's running counts plus the counts of the slices
+    before it give every value's rank range.  No task holds a whole key, so a
+    column with billions of distinct values is handled like any other.
+    """
+    spark = long.sparkSession
+    keys = list(keys)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counted = long.where(F.col("value").isNotNull()).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_c"))
+    ranged = counted.repartitionByRange(parts, *[F.col(k) for k in keys], F.col("value")).withColumn(
+        "_slice", F.spark_partition_id()
+    )
+    # Both uses of the slices must see the same range boundaries: write them
+    # once to the shared checkpoint folder.
+    checkpoint_root(spark)
+    ranged = ranged.checkpoint(eager=True)
+    per_slice = ranged.groupBy(*keys, "_slice").agg(F.sum("_c").alias("_slice_n"))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    per_key = Window.partitionBy(*keys)
+    offsets = per_slice.select(
+        *keys,
+        "_slice",
+        F.coalesce(F.sum("_slice_n").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_slice_n").over(per_key).alias("_n"),
+    )
+    within = Window.partitionBy("_slice", *keys).orderBy("value").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranks = ranged.withColumn("_upto", F.sum("_c").over(within)).join(offsets, [*keys, "_slice"])
+    ranks = ranks.select(
+        *keys,
+        "value",
+        (F.col("_offset") + F.col("_upto") - F.col("_c")).alias("_first"),
+        (F.col("_offset") + F.col("_upto") - 1).alias("_last"),
+        "_n",
+    )
+    targets = offsets.select(*keys, "_n").distinct().select(
+        *keys,
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("qi"),
+                        F.lit(q).alias("q"),
+                        F.floor((F.col("_n") - 1) * q).alias("lo"),
+                        F.ceil((F.col("_n") - 1) * q).alias("hi"),
+                        ((F.col("_n") - 1) * q).alias("pos"),
+                    )
+                    for i, q in enumerate(qs)
+                ]
+            )
+        ).alias("t"),
+    ).select(*keys, "t.*")
+    ends = targets.select(*keys, "qi", "pos", "lo", F.col("lo").alias("rank"), F.lit("lo").alias("end")).unionByName(
+        targets.select(*keys, "qi", "pos", "lo", F.col("hi").alias("rank"), F.lit("hi").alias("end"))
+    )
+    found = ends.join(ranks.drop("_n"), keys).where(
+        (F.col("rank") >= F.col("_first")) & (F.col("rank") <= F.col("_last"))
+    )
+    per_q = found.groupBy(*keys, "qi", "pos", "lo").agg(
+        F.max(F.when(F.col("end") == "lo", F.col("value"))).alias("_lo_v"),
+        F.max(F.when(F.col("end") == "hi", F.col("value"))).alias("_hi_v"),
+    )
+    interp = F.col("_lo_v") + (F.col("pos") - F.col("lo")) * (F.col("_hi_v") - F.col("_lo_v"))
+    value = F.when(F.col("_lo_v") == F.col("_hi_v"), F.col("_lo_v")).otherwise(interp)
+    per_q = per_q.select(*keys, "qi", value.alias("_v"))
+    return per_q.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("qi") == i, F.col("_v"))).alias(f"q{i}") for i in range(len(qs))]
+    )
+
+
 def numeric_profile(
     df: DataFrame,
     columns: Sequence[str],
@@ -51,22 +134,29 @@ def numeric_profile(
     approx: bool = False,
     accuracy: int = 10_000,
 ) -> DataFrame:
-    """One row per group and numeric column: count, mean, std, min, p25, p50, p75, max."""
+    """One row per group and numeric column: count, mean, std, min, p25, p50, p75, max.
+
+    Quartiles are exact by default (distributed order statistics, see
+    ``exact_quantiles``); ``approx=True`` uses ``percentile_approx`` sketches.
+    """
     groups = list(groups)
     long = _long_form(df, groups, columns, "double")
     v = F.col("value")
-    quartiles = (
-        F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy) if approx else F.percentile(v, F.array(*[F.lit(q) for q in (0.25, 0.5, 0.75)]))
-    )
-    agg = long.groupBy(*groups, "column_name").agg(
+    aggs = [
         F.count(v).alias("count"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
-        quartiles.alias("_q"),
         F.max(v).alias("max"),
-    )
-    q = F.col("_q")
+    ]
+    if approx:
+        aggs.append(F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias("_q"))
+    agg = long.groupBy(*groups, "column_name").agg(*aggs)
+    if approx:
+        agg = agg.select("*", F.col("_q")[0].alias("q0"), F.col("_q")[1].alias("q1"), F.col("_q")[2].alias("q2"))
+    else:
+        quartiles = exact_quantiles(long, [*groups, "column_name"])
+        agg = agg.join(quartiles, [*groups, "column_name"], "left")
     return agg.select(
         *groups,
         "column_name",
@@ -74,9 +164,9 @@ def numeric_profile(
         "mean",
         "std",
         "min",
-        q[0].cast("double").alias("p25"),
-        q[1].cast("double").alias("p50"),
-        q[2].cast("double").alias("p75"),
+        F.col("q0").cast("double").alias("p25"),
+        F.col("q1").cast("double").alias("p50"),
+        F.col("q2").cast("double").alias("p75"),
         "max",
     )
 

@@ -146,3 +146,29 @@ def test_no_python_udfs_in_traffic_plans(spark, sf0001):
     for fn in (traffic.volume_5m, traffic.gauge_change_log, traffic.gauge_scrape_samples):
         plan = fn(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_distributed_quartiles_equal_brute_force(spark, seed):
+    import random
+
+    import numpy as np
+
+    from tessera.operators.profile import exact_quantiles
+
+    rnd = random.Random(seed)
+    rows = []
+    for g in range(6):
+        size = rnd.choice([1, 2, 3, 7, 50, 400])
+        pool = [rnd.randint(-50, 50) * 0.5 for _ in range(rnd.choice([1, 3, 40]))]
+        rows += [(f"g{g}", rnd.choice(pool)) for _ in range(size)]
+    rows += [("g0", None), ("empty", None)]
+    df = spark.createDataFrame(rows, "k string, value double")
+    got = {r.k: (r.q0, r.q1, r.q2) for r in exact_quantiles(df, ["k"], partitions=5).collect()}
+    for k in {r[0] for r in rows}:
+        vals = [v for kk, v in rows if kk == k and v is not None]
+        if not vals:
+            assert k not in got or got[k] == (None, None, None)
+            continue
+        want = tuple(float(np.percentile(vals, q * 100, method="linear")) for q in (0.25, 0.5, 0.75))
+        assert got[k] == pytest.approx(want, abs=1e-9), k
