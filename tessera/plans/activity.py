@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.scalars import DISPLAY_TIME_FORMAT, DISPLAY_TIME_SHAPE, parse_event_time
 from tessera.operators.profile import describe_columns
 from tessera.operators.relational import missing_keys
 from tessera.session import read_table
@@ -65,3 +66,34 @@ def latest_snapshot(cat: DataFrame) -> DataFrame:
 def content_latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current content metadata, later snapshots overriding earlier ones."""
     return latest_snapshot(catalog(spark, base_dir))
+
+
+# Playback actions as logged once case and surrounding spaces are ignored.
+ACTIONS = ("play", "pause", "skip", "forward")
+
+
+def content_engagement(log: DataFrame, cat: DataFrame) -> DataFrame:
+    """Per content item and event date: events by action (case and edge spaces
+    ignored, anything else counted as ``other``), distinct users, and the
+    item's current title and category (null when the catalog never lists it).
+
+    Rows whose timestamp does not parse fall under a null date.  The catalog
+    side is one row per content id, joined after the log is aggregated, so the
+    heavy side is reduced map-side before any shuffle.
+    """
+    action = F.lower(F.trim(F.col("action")))
+    event = parse_event_time(F.col("timestamp"), DISPLAY_TIME_FORMAT, DISPLAY_TIME_SHAPE)
+    daily = log.select("content_id", "user_id", action.alias("_action"), F.to_date(event).alias("event_date"))
+    counts = daily.groupBy("content_id", "event_date").agg(
+        F.count(F.lit(1)).alias("events"),
+        *[F.count(F.when(F.col("_action") == a, 1)).alias(f"{a}s") for a in ACTIONS],
+        F.count(F.when(~F.col("_action").isin(list(ACTIONS)), 1)).alias("others"),
+        F.countDistinct("user_id").alias("users"),
+    )
+    current = latest_snapshot(cat).select("content_id", "title", "category")
+    return counts.join(current, "content_id", "left")
+
+
+def content_engagement_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily engagement per content item with its current catalog entry."""
+    return content_engagement(activity(spark, base_dir), catalog(spark, base_dir))

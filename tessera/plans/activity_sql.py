@@ -28,3 +28,23 @@ ACTIVITY_PROFILE = profile_sql(
     ["action", "timestamp", "device", "region", "session_id", "drop_date"],
     ("count", "unique", "top", "freq", "mean", "std", "min", "p25", "p50", "p75", "max"),
 )
+
+CONTENT_ENGAGEMENT_DAILY = """
+WITH a AS (
+  SELECT content_id, user_id, lower(trim(action)) AS act,
+         CAST(CASE WHEN regexp_full_match("timestamp", '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+                   THEN try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') END AS DATE) AS event_date
+  FROM activity_log
+),
+counts AS (
+  SELECT content_id, event_date, count(*) AS events,
+    count(*) FILTER (WHERE act = 'play') AS plays,
+    count(*) FILTER (WHERE act = 'pause') AS pauses,
+    count(*) FILTER (WHERE act = 'skip') AS skips,
+    count(*) FILTER (WHERE act = 'forward') AS forwards,
+    count(*) FILTER (WHERE act NOT IN ('play', 'pause', 'skip', 'forward')) AS others,
+    count(DISTINCT user_id) AS users
+  FROM a GROUP BY content_id, event_date
+)
+SELECT c.*, s.title, s.category FROM counts c LEFT JOIN (""" + CONTENT_LATEST_SNAPSHOT + """) s USING (content_id)
+"""

@@ -264,3 +264,29 @@ BUSIEST_LEADERBOARD = _TOP3 + """
 SELECT sensor_id AS sensor_name, score AS vehicle_count FROM top3
 WHERE sample_time = (SELECT make_timestamp(last_s * 1000000) FROM bounds)
 """
+
+SENSOR_DATA_QUALITY = _PREFIX + """,
+outcomes AS (
+  SELECT d.msg_id, d.broker_time, d.sensor_id,
+    CASE
+      WHEN d.sensor_id IS NULL AND d."timestamp" IS NULL AND d.vehicle_count IS NULL
+           AND d.average_speed IS NULL AND d.congestion_level IS NULL THEN 'undecodable'
+      WHEN NOT coalesce(d.sensor_id IS NOT NULL AND d."timestamp" IS NOT NULL AND d.vehicle_count >= 0
+           AND d.average_speed > 0 AND NOT isnan(d.average_speed), FALSE) THEN 'invalid'
+      WHEN c.msg_id IS NULL THEN 'duplicate'
+      WHEN d.event_time IS NULL THEN 'untimed'
+      WHEN a.counted THEN 'counted_5m'
+      ELSE 'late_5m' END AS outcome
+  FROM decoded_t d
+  LEFT JOIN clean c ON c.msg_id = d.msg_id
+  LEFT JOIN (SELECT msg_id, counted FROM counted_all WHERE window_minutes = 5) a ON a.msg_id = d.msg_id
+)
+SELECT CAST(broker_time AS DATE) AS arrival_date, sensor_id, count(*) AS messages,
+  count(*) FILTER (WHERE outcome = 'undecodable') AS undecodable,
+  count(*) FILTER (WHERE outcome = 'invalid') AS invalid,
+  count(*) FILTER (WHERE outcome = 'duplicate') AS duplicate,
+  count(*) FILTER (WHERE outcome = 'untimed') AS untimed,
+  count(*) FILTER (WHERE outcome = 'late_5m') AS late_5m,
+  count(*) FILTER (WHERE outcome = 'counted_5m') AS counted_5m
+FROM outcomes GROUP BY ALL
+"""

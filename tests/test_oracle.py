@@ -17,7 +17,7 @@ CASES = [
         "traffic_decode", "traffic_validate", "traffic_dedup", "traffic_late_rows", "volume_5m",
         "avg_speed_10m", "congestion_5m", "speed_range_2m", "speed_drop_alert", "busiest_30m",
         "window_metrics_backfill", "sensor_latest_window", "gauge_change_log", "sensor_gauge_state",
-        "traffic_monitor_stream",
+        "traffic_monitor_stream", "sensor_data_quality",
     )
 ] + [
     (matches, matches_sql, n)
@@ -29,11 +29,12 @@ CASES = [
               "watchlist_missing_history", "ticker_history_collect", "ticker_profile", "ticker_describe")
 ] + [
     (activity, activity_sql, n)
-    for n in ("activity_day_paths", "activity_profile", "activity_missing_content", "content_latest_snapshot")
+    for n in ("activity_day_paths", "activity_profile", "activity_missing_content", "content_latest_snapshot",
+              "content_engagement_daily")
 ] + [
     (posts, posts_sql, n)
     for n in ("post_normalize", "post_keyword_matches", "top_posts_per_keyword", "post_strip_urls",
-              "post_term_counts", "post_profile")
+              "post_term_counts", "post_profile", "post_keyword_collect")
 ]
 
 
@@ -74,3 +75,13 @@ def test_published_messages_parse_back_to_clean_readings(spark, odd):
         "average_speed, congestion_level FROM clean WHERE event_time IS NOT NULL",
     )
     assert assert_matches_sql(parsed, sql, odd) > 0
+
+
+def test_every_message_has_exactly_one_outcome(spark, odd):
+    from pyspark.sql import functions as F
+
+    quality = traffic.sensor_data_quality(spark, odd)
+    parts = sum(F.col(c) for c in traffic.OUTCOMES)
+    assert quality.where(F.col("messages") != parts).count() == 0
+    total = quality.agg(F.sum("messages")).first()[0]
+    assert total == traffic.messages(spark, odd).count()
