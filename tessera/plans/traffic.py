@@ -53,18 +53,6 @@ METRICS = (
     ("busiest_30m", 30, False),
 )
 
-READING_COLUMNS = (
-    "msg_id",
-    "broker_time",
-    "sensor_id",
-    "timestamp",
-    "vehicle_count",
-    "average_speed",
-    "congestion_level",
-    "event_time",
-)
-
-
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landed messages; only the columns the jobs use are read."""
     raw = read_table(spark, base_dir, "traffic_messages").select("msg_id", "broker_time", "value")
