@@ -29,7 +29,7 @@ ACTIVITY_PROFILE = profile_sql(
     ("count", "unique", "top", "freq", "mean", "std", "min", "p25", "p50", "p75", "max"),
 )
 
-CONTENT_ENGAGEMENT_DAILY = """
+CONTENT_ENGAGEMENT_DAILY = r"""
 WITH a AS (
   SELECT content_id, user_id, lower(trim(action)) AS act,
          CAST(CASE WHEN regexp_full_match("timestamp", '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
