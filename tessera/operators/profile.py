@@ -46,6 +46,12 @@ def _long_form(df: DataFrame, groups: Sequence[str], columns: Sequence[str], cas
     return wide.unpivot(list(groups), list(columns), "column_name", "value")
 
 
+def _every_column(df: DataFrame, columns: Sequence[str], stats: DataFrame) -> DataFrame:
+    """Keep one row per profiled column even when the table has no rows."""
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(stats, "column_name", "left")
+
+
 def exact_quantiles(
     long: DataFrame,
     keys: Sequence[str],
@@ -157,10 +163,12 @@ def numeric_profile(
     else:
         quartiles = exact_quantiles(long, [*groups, "column_name"])
         agg = agg.join(quartiles, [*groups, "column_name"], "left")
+    if not groups:
+        agg = _every_column(df, columns, agg)
     return agg.select(
         *groups,
         "column_name",
-        "count",
+        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
         "mean",
         "std",
         "min",
@@ -186,11 +194,13 @@ def text_profile(df: DataFrame, columns: Sequence[str], groups: Sequence[str] =
         F.count(F.col("value")).cast("long").alias("unique"),
         best.alias("_best"),
     )
+    if not groups:
+        agg = _every_column(df, columns, agg)
     return agg.select(
         *groups,
         "column_name",
-        "count",
-        "unique",
+        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
+        F.coalesce(F.col("unique"), F.lit(0)).cast("long").alias("unique"),
         F.col("_best.v").alias("top"),
         (-F.col("_best.neg")).cast("long").alias("freq"),
     )
