@@ -116,3 +116,23 @@ def test_clean_table_survives_restart_and_batch_retry(spark):
     again = clean_table.read_clean_table(spark, os.path.join(root, "job", "clean_readings"))
     assert sorted(r.msg_id for r in again.collect()) == got
     assert again.groupBy("msg_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_monitor_resumes_from_checkpoints_after_a_stop(spark):
+    items = _sequence()[:10]
+    root = tempfile.mkdtemp(prefix="run-restart-")
+    src = os.path.join(root, "messages")
+    job = os.path.join(root, "job")
+    _write_files(src, items[:6])
+    for q in monitor.start_monitor(spark, monitor.message_stream(spark, src, max_files_per_trigger=1), job,
+                                   trigger={"availableNow": True}):
+        q.awaitTermination()
+    _write_files(src, items[6:], start=6)
+    for q in monitor.start_monitor(spark, monitor.message_stream(spark, src, max_files_per_trigger=1), job,
+                                   trigger={"availableNow": True}):
+        q.awaitTermination()
+    log = monitor.read_change_log(spark, job)
+    raw = _batch_messages(spark, items)
+    got = sorted((r.msg_id, r.metric, round(r.value, 9)) for r in log.collect())
+    want = sorted((r.msg_id, r.metric, round(r.value, 9)) for r in traffic.change_log(raw).collect())
+    assert got == want
