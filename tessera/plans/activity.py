@@ -97,3 +97,28 @@ def content_engagement(log: DataFrame, cat: DataFrame) -> DataFrame:
 def content_engagement_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily engagement per content item with its current catalog entry."""
     return content_engagement(activity(spark, base_dir), catalog(spark, base_dir))
+
+
+def sessions(log: DataFrame) -> DataFrame:
+    """One row per user and playback session id: first and last parsed event
+    time, events by action, distinct content items and devices.  Rows without a
+    session id are left out; unparseable timestamps count as events but not as
+    times."""
+    action = F.lower(F.trim(F.col("action")))
+    event = parse_event_time(F.col("timestamp"), DISPLAY_TIME_FORMAT, DISPLAY_TIME_SHAPE)
+    rows = log.where(F.col("session_id").isNotNull()).select(
+        "user_id", "session_id", "content_id", "device", action.alias("_action"), event.alias("_t")
+    )
+    return rows.groupBy("user_id", "session_id").agg(
+        F.min("_t").alias("started_at"),
+        F.max("_t").alias("ended_at"),
+        F.count(F.lit(1)).alias("events"),
+        *[F.count(F.when(F.col("_action") == a, 1)).alias(f"{a}s") for a in ACTIONS],
+        F.countDistinct("content_id").alias("contents"),
+        F.countDistinct("device").alias("devices"),
+    )
+
+
+def activity_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Playback sessions per user from the activity log."""
+    return sessions(activity(spark, base_dir))

@@ -48,3 +48,19 @@ counts AS (
 )
 SELECT c.*, s.title, s.category FROM counts c LEFT JOIN (""" + CONTENT_LATEST_SNAPSHOT + """) s USING (content_id)
 """
+
+ACTIVITY_SESSIONS = r"""
+WITH a AS (
+  SELECT user_id, session_id, content_id, device, lower(trim(action)) AS act,
+         CASE WHEN regexp_full_match("timestamp", '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+              THEN try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') END AS t
+  FROM activity_log WHERE session_id IS NOT NULL
+)
+SELECT user_id, session_id, min(t) AS started_at, max(t) AS ended_at, count(*) AS events,
+  count(*) FILTER (WHERE act = 'play') AS plays,
+  count(*) FILTER (WHERE act = 'pause') AS pauses,
+  count(*) FILTER (WHERE act = 'skip') AS skips,
+  count(*) FILTER (WHERE act = 'forward') AS forwards,
+  count(DISTINCT content_id) AS contents, count(DISTINCT device) AS devices
+FROM a GROUP BY user_id, session_id
+"""

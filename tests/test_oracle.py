@@ -30,7 +30,7 @@ CASES = [
 ] + [
     (activity, activity_sql, n)
     for n in ("activity_day_paths", "activity_profile", "activity_missing_content", "content_latest_snapshot",
-              "content_engagement_daily")
+              "content_engagement_daily", "activity_sessions")
 ] + [
     (posts, posts_sql, n)
     for n in ("post_normalize", "post_keyword_matches", "top_posts_per_keyword", "post_strip_urls",
