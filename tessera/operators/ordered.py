@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep, for each key, the first row by ``order`` (ascending).
+    """Keep, for each key, the first row by ``order`` (ascending; ties in
+    ``order`` must not occur, e.g. end it with a unique id).
 
-    ``row_number() = 1`` lets Spark insert a partial group limit before the
-    shuffle, so repeated keys are thinned on the map side.
+    An aggregate (``min_by``) rather than a ranking window: Spark combines
+    repeated keys map-side before the shuffle, and a key holding many rows is
+    reduced to one long before it reaches a single task.
     """
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() for c in order])
-    return df.withColumn("_first_rank", F.row_number().over(w)).where("_first_rank = 1").drop(
-        "_first_rank"
+    rest = [c for c in df.columns if c not in keys]
+    picked = F.min_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order]))
+    return df.groupBy(*keys).agg(picked.alias("_first")).select(
+        *[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c) for c in df.columns]
     )
 
 

@@ -41,7 +41,7 @@ NORMALIZED_SCHEMA = T.StructType(
 def posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw posts; a file that arrives as one split is spread over the cores,
     since tokenising long bodies is the heavy per-row work."""
-    return spread(read_table(spark, base_dir, "forum_posts"), spark)
+    return spread(read_table(spark, base_dir, "forum_posts"), spark, "post_id")
 
 
 def terms(spark: SparkSession, base_dir: str) -> DataFrame:

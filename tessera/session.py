@@ -43,12 +43,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
+def spread(df: DataFrame, spark: SparkSession, key: str) -> DataFrame:
     """Repartition a scan that arrived in fewer splits than the cluster has
     cores (one large row group, say), so per-row work such as JSON decoding
     runs in parallel.  Scans that are already split are left alone: on a big
-    input this adds no shuffle."""
+    input this adds no shuffle.
+
+    Rows are hash-partitioned on ``key`` (a row id): deterministic on task
+    retries without the local sort a round-robin repartition needs.
+    """
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, key)
     return df
