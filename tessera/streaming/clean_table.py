@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.ordered import first_per_key
+from tessera.session import spread
 from tessera.plans.traffic import STREAM_ORDER, decode, validity
 from tessera.streaming.monitor import message_stream
 
@@ -41,7 +42,7 @@ COLUMNS = ("msg_id", "sensor_id", "event_time", "vehicle_count", "average_speed"
 
 def _writer(spark: SparkSession, table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        readings = decode(batch).where(validity() & F.col("event_time").isNotNull())
+        readings = decode(spread(batch, spark, "msg_id")).where(validity() & F.col("event_time").isNotNull())
         first = first_per_key(readings, ["sensor_id", "timestamp"], STREAM_ORDER)
         first = first.withColumn("event_date", F.to_date("event_time")).persist()
         try:
