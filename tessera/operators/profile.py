@@ -211,8 +211,17 @@ def describe_columns(
     columns: Sequence[str] | None = None,
     groups: Sequence[str] = (),
     approx: bool = False,
+    materialize: bool = False,
 ) -> DataFrame:
-    """All eleven statistics per (group and) column; inapplicable ones are null."""
+    """All eleven statistics per (group and) column; inapplicable ones are null.
+
+    The input is read by up to three aggregations; ``materialize=True`` first
+    writes it to the shared checkpoint folder, worth it when the input is an
+    expensive derived table rather than a plain scan.
+    """
+    if materialize:
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     numeric, text = split_columns(df, columns)
     parts = []
     if numeric:

@@ -148,7 +148,7 @@ def post_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Summary statistics of the seven normalised columns, under display names."""
     norm = normalize(posts(spark, base_dir)).drop("post_id")
     shown = norm.select(*[F.col(c).alias(name) for c, name in DISPLAY_NAMES.items()])
-    return describe_columns(shown)
+    return describe_columns(shown, materialize=True)
 
 
 def reload_posts(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:

@@ -639,7 +639,7 @@ def traffic_profile(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("average_speed").cast("double").alias("average_speed"),
         "congestion_level",
     )
-    return describe_columns(clean)
+    return describe_columns(clean, materialize=True)
 
 
 def sensor_speed_profile_approx(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
