@@ -6,6 +6,8 @@ whole stream order instead of the bucketed running maximum, DuckDB's JSON
 functions instead of Spark's parser.  Timestamps are naive UTC.
 """
 
+from tessera.plans.matches_sql import profile_sql
+
 # Decoded messages: JSON fields checked by type, event time parsed strictly.
 _DECODED = r"""
 raw AS (
@@ -290,3 +292,16 @@ SELECT CAST(broker_time AS DATE) AS arrival_date, sensor_id, count(*) AS message
   count(*) FILTER (WHERE outcome = 'counted_5m') AS counted_5m
 FROM outcomes GROUP BY ALL
 """
+
+_CLEAN_PROFILED = (
+    "("
+    + _PREFIX
+    + 'SELECT sensor_id, vehicle_count, CAST(average_speed AS DOUBLE) AS average_speed, congestion_level FROM clean)'
+)
+
+TRAFFIC_PROFILE = profile_sql(
+    _CLEAN_PROFILED,
+    ["vehicle_count", "average_speed"],
+    ["sensor_id", "congestion_level"],
+    ("count", "unique", "top", "freq", "mean", "std", "min", "p25", "p50", "p75", "max"),
+)

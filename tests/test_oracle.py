@@ -17,7 +17,7 @@ CASES = [
         "traffic_decode", "traffic_validate", "traffic_dedup", "traffic_late_rows", "volume_5m",
         "avg_speed_10m", "congestion_5m", "speed_range_2m", "speed_drop_alert", "busiest_30m",
         "window_metrics_backfill", "sensor_latest_window", "gauge_change_log", "sensor_gauge_state",
-        "traffic_monitor_stream", "sensor_data_quality",
+        "traffic_monitor_stream", "sensor_data_quality", "traffic_profile",
     )
 ] + [
     (matches, matches_sql, n)
