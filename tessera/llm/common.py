@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,3 +45,8 @@ def words(text: Column) -> Column:
 def let(value: Column, then: Callable[[Column], Column]) -> Column:
     """``then(value)``, with ``value`` computed once per row however often ``then`` uses it."""
     return F.transform(F.array(value), then)[0]
+
+
+def constant(values: Iterable[object], kind: str) -> Column:
+    """Numbers as one array constant, however many."""
+    return F.split(F.lit(" ".join(map(str, values))), " ").cast(f"array<{kind}>")

@@ -14,7 +14,7 @@ from math import ceil, log, log2, sqrt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import written
+from tessera.llm.common import constant, written
 from tessera.session import read_table
 
 #: What is allowed or blocked; a rule also holds for subdomains and for longer paths.
@@ -48,8 +48,7 @@ class Level:
         one = F.expr("shiftleft(1L, cast(bit % 64 as int))")
         set_bits = keys.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word")).agg(F.bit_or(one))
         found = dict(set_bits.collect())  # at most MOST_WORDS rows
-        text = " ".join(str(found.get(k, 0)) for k in range(self.words))
-        self.bits = F.split(F.lit(text), " ").cast("array<long>")  # folded to one constant
+        self.bits = constant((found.get(k, 0) for k in range(self.words)), "long")
 
     def passes(self, key: Column) -> Column:
         """Whether all bits of a key are set."""
