@@ -1,28 +1,23 @@
-"""What the corpus operators share: word rules, table loading and written intermediate results."""
+"""What the corpus operators share: word rules and written intermediate results."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import read_table, scratch_path
+from tessera.session import scratch_path
 
 #: Characters between words: space, tab, line feed, vertical tab, form feed and carriage return,
 #: the same that ``bytes.split()`` takes.
 SPACES = " \t\n\x0b\x0c\r"
 
 
-def read_for_python(spark: SparkSession, base_dir: str, name: str = "documents") -> DataFrame:
-    """A table for operators that hand texts to Python."""
-    bound_batches(spark)
-    return read_table(spark, base_dir, name)
-
-
-def bound_batches(spark: SparkSession) -> None:
-    """Keep Arrow batches small enough that a run of very long texts fits a Python worker."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+def for_python(frame: DataFrame) -> DataFrame:
+    """``frame``, with its session set to hand Python so few rows at once that very long texts fit a worker."""
+    frame.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return frame
 
 
 def written(frame: DataFrame, label: str) -> DataFrame:

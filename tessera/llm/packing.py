@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read_for_python
+from tessera.llm.common import for_python
+from tessera.session import read_table
 
 LONGEST = 2048
 TIERS = (256, 512, 1024, LONGEST)
@@ -177,7 +178,7 @@ def packed(docs: DataFrame, tokenizer: str) -> DataFrame:
         if ready:
             yield emit()
 
-    return docs.select("doc_id", "text").mapInArrow(work, SCHEMA)
+    return for_python(docs).select("doc_id", "text").mapInArrow(work, SCHEMA)
 
 
 def default_tokenizer() -> str:
@@ -186,7 +187,7 @@ def default_tokenizer() -> str:
 
 def document_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The pieces of all documents in token windows, with a digest of each piece's ids."""
-    found = packed(read_for_python(spark, base_dir), default_tokenizer())
+    found = packed(read_table(spark, base_dir, "documents"), default_tokenizer())
     return found.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "window", "step_group"
     )

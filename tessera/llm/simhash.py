@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.cells import links_of
-from tessera.llm.common import read_for_python, written
+from tessera.llm.common import for_python, written
 from tessera.llm.components import components
+from tessera.session import read_table
 
 BITS = 64
 _LANES = np.uint64(0x0101010101010101)
@@ -164,7 +165,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     null ``component_id``.
     """
     key = F.xxhash64("text").alias("text_key")
-    prints = written(docs.select("doc_id", key, fingerprints(F.col("text"), shingle).alias("node")), "fingerprints")
+    prints = written(for_python(docs).select("doc_id", key, fingerprints(F.col("text"), shingle).alias("node")), "fingerprints")
     distinct = written(prints.groupBy("node").agg(F.min("doc_id").alias("first")), "fingerprints")
     roots = distinct.join(groups(distinct, distance), "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = roots.groupBy("root").agg(F.min("first").alias("component_id"))
@@ -184,5 +185,5 @@ def one_per_group(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataF
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
-    found = near_duplicates(read_for_python(spark, base_dir))
+    found = near_duplicates(read_table(spark, base_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("node"), 16, "0")).alias("fingerprint"), "component_id")

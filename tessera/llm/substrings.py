@@ -21,7 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read_for_python, words, written
+from tessera.llm.common import for_python, words, written
+from tessera.session import read_table
 
 #: After the two rounds, words that a symbol has at most, and words next to it that its name may depend on.
 LONGEST = REACH = 4
@@ -174,7 +175,7 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     an earlier ``n_removed`` is replaced.
     """
     place, key = F.coalesce("doc_id", F.lit(_LAST)), F.coalesce(F.xxhash64("text"), F.lit(0))
-    found = repeated_words(docs.select(place.alias("place"), key.alias("text_key"), "text"), window)
+    found = repeated_words(for_python(docs).select(place.alias("place"), key.alias("text_key"), "text"), window)
     cuts = found.groupBy("place", "text_key").agg(F.collect_list("start").alias("starts"), F.collect_list("words").alias("lengths"))
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), place.alias("place"), key.alias("text_key"))
     joined = rows.join(cuts, ["place", "text_key"], "left")
@@ -193,7 +194,7 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
 def document_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document repeat passages of earlier ones, and a digest of the words that stay."""
-    left = without_repeats(read_for_python(spark, base_dir).select("doc_id", "text"))
+    left = without_repeats(read_table(spark, base_dir, "documents").select("doc_id", "text"))
     kept = left.select("doc_id", "n_removed", words(F.col("text")).alias("kept"))
     return kept.select(
         "doc_id",

@@ -19,7 +19,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import constant, read_for_python, written
+from tessera.llm.common import constant, for_python, written
 from tessera.session import read_table
 
 #: Labelled documents to draw terms from, and terms to keep, at most.
@@ -157,7 +157,7 @@ def with_scores(docs: DataFrame, labels: DataFrame, keep: list[str]) -> DataFram
     """
     labels = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("long").alias("toxic")).dropDuplicates(["doc_id"])
     some = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    terms = lexicon(written(docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("text", "toxic"), "labelled"))
+    terms = lexicon(written(for_python(docs).select("doc_id", "text").join(F.broadcast(some), "doc_id").select("text", "toxic"), "labelled"))
     row = F.struct(*(docs[c] for c in keep)).alias("row")
     if not terms:
         return docs.select(row).select("row.*", F.lit(0.0).alias("score"))
@@ -180,7 +180,7 @@ def passing(docs: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """How likely each document is toxic, learnt from four fifths of the labels."""
-    docs = read_for_python(spark, base_dir)
+    docs = read_table(spark, base_dir, "documents")
     labels = read_table(spark, base_dir, "labels").where(~held_out(F.col("doc_id")))
     scores = with_scores(docs, labels, ["doc_id"])
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.cells import links_of
-from tessera.llm.common import read_for_python, written
+from tessera.llm.common import for_python, written
 from tessera.llm.components import components
+from tessera.session import read_table
 
 #: Lines on which collisions are counted, and half the width of a window on them.
 LINES, REACH = 32, 1.0
@@ -136,7 +137,7 @@ def near_duplicates(rows: DataFrame, cosine: float = 0.9, recall: float = 0.99)
         F.lit(False),
     )
     key = F.when(good, F.xxhash64("embedding"))
-    rows = rows.select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"))
+    rows = for_python(rows).select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"))
     members = written(rows.select("vec_id", key.alias("node")), "vectors")
     distinct = rows.select(key.alias("node"), "embedding", "vec_id").where("node IS NOT NULL").groupBy("node")
     distinct = distinct.agg(F.any_value("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("first"))
@@ -160,4 +161,4 @@ def near_duplicates(rows: DataFrame, cosine: float = 0.9, recall: float = 0.99)
 
 def embedding_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links, group and verdict of every vector of the corpus."""
-    return near_duplicates(read_for_python(spark, base_dir, "embeddings"))
+    return near_duplicates(read_table(spark, base_dir, "embeddings"))
