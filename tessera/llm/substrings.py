@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 from tessera.llm.common import for_python, words, written
 from tessera.session import read_table
 
-#: After the two rounds, words that a symbol has at most, and words next to it that its name may depend on.
-LONGEST = REACH = 4
+#: After the two rounds, whether a symbol starts at a word depends on so many words before it, and on fewer than COVERED after it.
+REACH = 4
+#: Words from its start that a symbol is told apart by; so long a match is rare by chance.
+COVERED = 12
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-_NONE = np.uint64(2**64 - 1)
+_NONE = np.uint64(2**64 - 1)  # stands after every symbol
 #: Rows without an id count as the last.
 _LAST = 2**63 - 1
 
@@ -48,42 +50,38 @@ def word_names(tokens: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
 
 
-def symbols(names: np.ndarray) -> np.ndarray:
-    """At each word where a symbol starts its name, elsewhere the largest number."""
+def window_names(names: np.ndarray, window: int) -> np.ndarray:
+    """The name of each window of words."""
+    have = 1
+    while 2 * have <= window:
+        names, have = named(names[:-have], names[have:]), 2 * have
+    return named(names[: len(names) - window + have], names[window - have :])
+
+
+def symbol_starts(names: np.ndarray) -> np.ndarray:
+    """Whether a symbol starts at each word."""
     # Runs: exactly two equal words are one symbol; in longer runs each word stays one.
     same = np.r_[False, names[1:] == names[:-1], False]  # same[i]: word i equals the one before it
     twice = same[1:-1] & ~same[:-2] & ~same[2:]
-    first = np.r_[twice, False]
     starts = np.flatnonzero(~np.r_[False, twice])
-    runs = np.where(first, named(names, names), names)[starts]
+    runs = np.where(np.r_[twice, False], named(names, names), names)[starts]
     # Pairs: a symbol of the left half of all names joins one of the right half after it.
     right = (mixed(runs) & np.uint64(1)).astype(bool)
-    joined = ~right[:-1] & right[1:]
-    pairs = runs.copy()
-    pairs[:-1][joined] = named(runs[:-1], runs[1:])[joined]
-    stay = ~np.r_[False, joined]
-    found = np.full(len(names), _NONE)
-    found[starts[stay]] = np.minimum(mixed(pairs[stay]), _NONE - np.uint64(1))
+    found = np.zeros(len(names), dtype=bool)
+    found[starts[np.r_[True, right[:-1] | ~right[1:]]]] = True
     return found
 
 
 def chosen_symbols(names: np.ndarray, window: int) -> np.ndarray:
-    """For each window of words the least symbol whose surroundings lie in the window too."""
-    least = symbols(names)[REACH : len(names) - REACH - LONGEST + 1]
-    width, have = window - 2 * REACH - LONGEST + 1, 1
+    """For each window of words the least symbol whose words and surroundings lie in the window too."""
+    long = mixed(window_names(names, COVERED))
+    least = np.where(symbol_starts(names)[: len(long)], long, _NONE)[REACH:]
+    width, have = window - REACH - COVERED + 1, 1
     while 2 * have <= width:
         least, have = np.minimum(least[:-have], least[have:]), 2 * have
     return np.minimum(least[: len(least) - width + have], least[width - have :])
 
 
-def window_names(names: np.ndarray, window: int) -> np.ndarray:
-    """The name of each window of words."""
-    have = 1
-    while 2 * have <= window:
-        names, have = named(names[:-have], names[have:]), 2 * have
-    return named(names[: len(names) - window + have], names[window - have :])
-
-
 def spans_of(text: str | None, window: int) -> tuple[np.ndarray, ...]:
     """Symbol, name, first window and number of windows of each span of a text."""
     names = word_names((text or "").encode().split())
@@ -132,7 +130,7 @@ def _windows(rows: DataFrame, window: int) -> DataFrame:
 def repeated_words(docs: DataFrame, window: int = 50) -> DataFrame:
     """Where documents repeat windows of words that also start in a document with a smaller id.
 
-    ``docs`` has ``place`` (the id), ``text_key`` (a hash of the text) and ``text``. Returns ``place``, ``text_key``,
+    ``window`` is 24 at least. ``docs`` has ``place`` (the id), ``text_key`` (a hash of the text) and ``text``. Returns ``place``, ``text_key``,
     ``start`` and ``words``: stretches of words, which may overlap.
     """
     spans = written(_spans(docs, window), "spans")
