@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import os
+from array import array
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -28,8 +29,8 @@ TIERS = (256, 512, 1024, LONGEST)
 END = np.array([1], dtype="<u4").tobytes()
 #: Tokens packed at once, and tokens of a step group.
 CHUNK, STEP = 1 << 20, 1 << 16
-#: Words whose ids a worker keeps; others are encoded again.
-KNOWN_WORDS = 200_000
+#: Words whose ids a worker keeps, about 200 bytes each, before it starts anew.
+KNOWN_WORDS = 800_000
 
 SCHEMA = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -38,7 +39,10 @@ SCHEMA = (
 
 
 class WordEncoder:
-    """Token ids of texts, encoded by the word, for tokenizers that drop white space."""
+    """Token ids of texts, encoded by the word.
+
+    It is for tokenizers that put all into lower case, drop white space and never join letters and punctuation in a token.
+    """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
@@ -47,28 +51,28 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
 
+    @staticmethod
+    def parts(word: bytes) -> tuple[bytes, ...]:
+        """A word in lower case, apart from punctuation after it, so that fewer words differ."""
+        if b"<|" in word:  # may be a special token, which is matched as written
+            return (word,)
+        bare = word.rstrip(b".,!?;:")
+        return (bare.lower(), word[len(bare) :]) if bare != word and bare[-1:].isalpha() else (word.lower(),)
+
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """Per text its ids as little-endian 32-bit numbers."""
-        split = [(t or "").encode().split() for t in texts]
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {}
         known = self.known
-        new = list({w for words in split for w in words if w not in known})
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        ids = {w: np.array(e.ids, dtype="<u4").tobytes() for w, e in zip(new, found)}
-        if len(known) < KNOWN_WORDS:
-            known |= ids
-        ids = _Either(known, ids)
-        return [b"".join([ids[w] for w in words]) for words in split]
-
-
-class _Either(dict):
-    """The second table, and for what it lacks the first."""
-
-    def __init__(self, first: dict, second: dict) -> None:
-        super().__init__(second)
-        self.first = first
-
-    def __missing__(self, key: bytes) -> bytes:
-        return self.first[key]
+        split = [(t or "").encode().split() for t in texts]
+        found = [list(map(known.get, words)) for words in split]
+        new = {w: self.parts(w) for w in {w for words, ids in zip(split, found) if None in ids for w, i in zip(words, ids) if i is None}}
+        rare = list({p for parts in new.values() for p in parts if p not in known})
+        encoded = self.tokenizer.encode_batch_fast([p.decode() for p in rare], add_special_tokens=False)
+        known.update((p, array("I", e.ids).tobytes()) for p, e in zip(rare, encoded))
+        new = {w: b"".join([known[p] for p in parts]) for w, parts in new.items()}
+        known.update(new)
+        return [b"".join([new[w] if i is None else i for w, i in zip(words, ids)] if None in ids else ids) for words, ids in zip(split, found)]
 
 
 class Piece(NamedTuple):

@@ -150,7 +150,7 @@ def classifier(rows: DataFrame, labels: DataFrame, terms: int) -> tuple[float, l
 
 
 def with_scores(docs: DataFrame, labels: DataFrame, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of ``docs`` with ``score``, the chance that ``text`` is toxic.
+    """The columns ``keep`` of ``docs`` as the struct ``row``, with ``score``, the chance that ``text`` is toxic.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0) of documents to learn from; null labels are left out. A null or empty text is
     scored like one without terms, repeated rows each get their score, and without a toxic label all scores are 0.
@@ -160,12 +160,12 @@ def with_scores(docs: DataFrame, labels: DataFrame, keep: list[str]) -> DataFram
     terms = lexicon(written(for_python(docs).select("doc_id", "text").join(F.broadcast(some), "doc_id").select("text", "toxic"), "labelled"))
     row = F.struct(*(docs[c] for c in keep)).alias("row")
     if not terms:
-        return docs.select(row).select("row.*", F.lit(0.0).alias("score"))
+        return docs.select(row, F.lit(0.0).alias("score"))
     rows = written(featured(docs.select(row, "doc_id", "text"), terms).select("row", "doc_id", "found.*"), "terms")
     intercept, weights = classifier(rows.select("doc_id", "terms", "votes"), labels, len(terms))
     table = constant(weights, "double")
     total = F.aggregate("terms", F.lit(intercept), lambda t, k: t + F.get(table, k))
-    return rows.select("row.*", (1 / (1 + F.exp(-total))).alias("score"))
+    return rows.select("row", (1 / (1 + F.exp(-total))).alias("score"))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -175,7 +175,7 @@ def held_out(doc_id: Column) -> Column:
 
 def passing(docs: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
     """The documents that score under ``limit``, with the columns they came with."""
-    return with_scores(docs, labels.where(~held_out(F.col("doc_id"))), docs.columns).where(F.col("score") < limit).select(*docs.columns)
+    return with_scores(docs, labels.where(~held_out(F.col("doc_id"))), docs.columns).where(F.col("score") < limit).select("row.*")
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -183,4 +183,4 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     labels = read_table(spark, base_dir, "labels").where(~held_out(F.col("doc_id")))
     scores = with_scores(docs, labels, ["doc_id"])
-    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return scores.select("row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
