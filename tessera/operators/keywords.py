@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Keyword lists up to this many rows are broadcast to every task.
-BROADCAST_KEYWORDS = 10_000
+# Letters of a keyword that pick the texts to test it on.
 GRAM = 3
 
 
@@ -29,35 +28,18 @@ def keyword_matches(
     """Every (keyword row, text row) pair where the lower-cased keyword is a
     substring of one of the lower-cased ``text_cols`` (null texts never match).
 
-    A keyword list of proven small size (counted first) is broadcast and tested
-    against every text in place.  Larger lists are joined through an index of
-    character trigrams: a text can contain a keyword only if it contains the
-    keyword's first trigram, so candidates come from an equi-join and are
-    then verified; keywords shorter than a trigram are broadcast separately.
+    A text can hold a keyword only if it holds the keyword's first letters, so
+    an equi-join on these finds candidates, which are then verified.  Spark
+    broadcasts the keywords when their size allows and shuffles them otherwise.
     """
-    kws = keywords.withColumn("_kw", F.col(keyword_col))
-    if kws.count() <= BROADCAST_KEYWORDS:
-        return texts.join(F.broadcast(kws), _contains_any(text_cols), "inner").drop("_kw")
-
-    short = kws.where(F.length("_kw") < GRAM)
-    long_ = kws.where(F.length("_kw") >= GRAM).withColumn("_gram", F.substring(F.lower("_kw"), 1, GRAM))
-    with_id = texts.withColumn("_text_row", F.monotonically_increasing_id())
+    start = F.substring(F.lower(F.col(keyword_col)), 1, GRAM)
+    kws = keywords.withColumn("_kw", F.col(keyword_col)).withColumn("_gram", start)
     lowered = F.concat_ws("\u0000", *[F.coalesce(F.lower(F.col(c)), F.lit("")) for c in text_cols])
-    grams = with_id.select(
-        "_text_row",
-        F.explode(
-            F.array_distinct(
-                F.transform(
-                    F.sequence(F.lit(1), F.greatest(F.length(lowered) - GRAM + 1, F.lit(1))),
-                    lambda i: F.substring(lowered, i, GRAM),
-                )
-            )
-        ).alias("_gram"),
-    )
-    candidates = grams.join(long_, "_gram").select("_text_row", *[c for c in long_.columns if c != "_gram"])
-    long_hits = with_id.join(candidates, "_text_row").where(_contains_any(text_cols))
-    short_hits = with_id.join(F.broadcast(short), _contains_any(text_cols), "inner")
-    return long_hits.unionByName(short_hits).drop("_kw", "_text_row")
+    # Every stretch of one to GRAM letters, and the empty one for an empty keyword.
+    grams = [F.regexp_extract_all(lowered, F.lit(f"(?s)(?=(.{{{n}}}))"), F.lit(1)) for n in range(1, GRAM + 1)]
+    every = F.array_distinct(F.concat(F.array(F.lit("")), *grams))
+    candidates = texts.withColumn("_gram", F.explode(every)).join(kws, "_gram")
+    return candidates.where(_contains_any(text_cols)).drop("_kw", "_gram")
 
 
 def top_k_per_group(

@@ -31,7 +31,7 @@ def semi_join(rows: DataFrame, parents: DataFrame, row_key: str, parent_key: str
 
 def missing_keys(wanted: DataFrame, present: DataFrame, key: str) -> DataFrame:
     """Rows of ``wanted`` whose key never occurs in ``present``."""
-    return wanted.join(present.select(key), key, "left_anti")
+    return wanted.join(present.select(key).distinct(), key, "left_anti")
 
 
 def first_rows(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:

@@ -7,9 +7,9 @@ formed only inside one text.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,13 +19,10 @@ from tessera.session import checkpoint_root
 COLLOCATION_THRESHOLD = 30.0
 TOP_TERMS = 200
 
-_STOP_FILE = os.path.join(os.path.dirname(os.path.dirname(__file__)), "functions", "stopwords_en.txt")
-
 
 def english_stop_words() -> list[str]:
-    """The default English stop-word list shipped with the library."""
-    with open(_STOP_FILE, encoding="utf-8") as fh:
-        return [w.strip() for w in fh if w.strip() and not w.startswith("#")]
+    """Spark's own English stop words."""
+    return StopWordsRemover.loadDefaultStopWords("english")
 
 
 def term_counts(tokenised: DataFrame, tokens: str = "tokens") -> DataFrame:
@@ -41,10 +38,10 @@ def term_counts(tokenised: DataFrame, tokens: str = "tokens") -> DataFrame:
 
 
 def _cloud_words(texts: DataFrame, stop_words: Sequence[str] | None) -> DataFrame:
+    """Each text's words in order, with null in the place of a stop word."""
     stops = list(stop_words if stop_words is not None else english_stop_words())
     # A long IN list is planned as a hash-set lookup.
-    words = F.filter(word_tokens("text", CLOUD_WORD_PATTERN), lambda w: ~w.isin(stops)) if stops else \
-        word_tokens("text", CLOUD_WORD_PATTERN)
+    words = F.transform(word_tokens("text", CLOUD_WORD_PATTERN), lambda w: F.when(~w.isin(stops), w) if stops else w)
     return texts.select(words.alias("words")).where(F.size("words") > 0)
 
 
@@ -70,7 +67,7 @@ def _llr(c12, c1, c2, n) -> F.Column:
 
     p = c2 / n
     p1 = c12 / c1
-    p2 = (c2 - c12) / (n - c1)
+    p2 = (c2 - c12) / F.greatest(n - c1, F.lit(1.0))  # a corpus may hold one word only
     return -2 * (ll(c12, c1, p) + ll(c2 - c12, n - c1, p) - ll(c12, c1, p1) - ll(c2 - c12, n - c1, p2))
 
 
@@ -83,15 +80,15 @@ def _pair_stats(spark: SparkSession, texts: DataFrame, stop_words, threshold: fl
     """
     words = _cloud_words(texts, stop_words)
     w = F.col("words")
-    singles = F.transform(w, lambda x: F.struct(x.alias("first"), F.lit(None).cast("string").alias("second")))
+    singles = F.transform(w, lambda x: F.struct(x.alias("first"), F.lit(None).cast("string").alias("second"), F.lit(False).alias("pair")))
     pairs = F.transform(
         F.arrays_zip(F.slice(w, 1, F.size(w) - 1).alias("a"), F.slice(w, 2, F.size(w) - 1).alias("b")),
-        lambda p: F.struct(p["a"].alias("first"), p["b"].alias("second")),
+        lambda p: F.struct(p["a"].alias("first"), p["b"].alias("second"), F.lit(True).alias("pair")),
     )
     items = F.when(F.size(w) >= 2, F.concat(singles, pairs)).otherwise(singles)
-    counts = words.select(F.explode(items).alias("i")).groupBy("i.first", "i.second").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    # Null marks both a stop word and "no second word", so pairs say which they are.
+    found = words.select(F.explode(items).alias("i")).where("i.first IS NOT NULL AND (i.second IS NOT NULL OR NOT i.pair)")
+    counts = found.groupBy("i.first", "i.second").agg(F.count(F.lit(1)).alias("n"))
     # The counts feed several branches and a scalar total: write them once to
     # the shared checkpoint folder instead of re-reading every text per branch.
     checkpoint_root(spark)

@@ -405,7 +405,7 @@ def last_sample_second(raw: DataFrame, step: int = SAMPLE_SECONDS) -> int:
     One scalar aggregate; the only value brought to the driver.
     """
     micros = F.max(F.unix_micros("broker_time"))
-    return int(raw.agg(F.floor(micros / F.lit(step * 1_000_000)) * step).first()[0])
+    return int(raw.agg(F.floor(micros / F.lit(step * 1_000_000)) * step).first()[0] or 0)  # 0 without messages
 
 
 def scrape_samples(log: DataFrame, last_second: int, step: int = SAMPLE_SECONDS) -> DataFrame:
@@ -674,28 +674,27 @@ def traffic_publish_json(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish_json(timed_readings(messages(spark, base_dir))).select("msg_id", "value")
 
 
-# Log-line labels of the five gauges.
-LOG_LABELS = {
-    "volume_5m": "Volume",
-    "avg_speed_10m": "AvgSpeed",
-    "congestion_5m": "Congestion",
-    "speed_drop_alert": "SpeedDrop",
-    "busiest_30m": "Busiest",
+# What a log line says about a gauge's value.
+LOG_TEXTS = {
+    "volume_5m": "%s vehicles in 5 minutes",
+    "avg_speed_10m": "mean speed %s over 10 minutes",
+    "congestion_5m": "%s vehicles in heavy traffic within 5 minutes",
+    "speed_drop_alert": "speeds differ by %s percent within 2 minutes",
+    "busiest_30m": "%s vehicles in 30 minutes",
 }
 
 
 def log_lines(log: DataFrame) -> DataFrame:
-    """One text line per gauge update; speed drops only when non-zero, as a
-    percentage with one decimal."""
-    label = F.create_map(*[F.lit(x) for kv in LOG_LABELS.items() for x in kv])[F.col("metric")]
-    drop = F.format_string("[%s] Sensor %s: Drop = %.1f%%", label, F.col("sensor_id"), F.col("value") * 100)
-    plain = F.format_string("[%s] Sensor %s: %s", label, F.col("sensor_id"),
-                            F.when(F.col("metric").isin("avg_speed_10m"), F.col("value").cast("string"))
-                            .otherwise(F.col("value").cast("long").cast("string")))
-    shown = log.where((F.col("metric") != "speed_drop_alert") | (F.col("value") != 0))
-    return shown.select(
-        "msg_id", "metric", "sensor_id", "updated_at",
-        F.when(F.col("metric") == "speed_drop_alert", drop).otherwise(plain).alias("line"),
+    """One readable line per gauge update; alerts only when the value isn't zero."""
+    metric, value = F.col("metric"), F.col("value")
+    shown = F.when(metric == "avg_speed_10m", value.cast("string")).when(
+        metric == "speed_drop_alert", F.format_string("%.1f", value * 100)
+    ).otherwise(value.cast("long").cast("string"))
+    text = F.lit(None).cast("string")
+    for name, words in LOG_TEXTS.items():
+        text = F.when(metric == name, F.format_string(words, shown)).otherwise(text)
+    return log.where((metric != "speed_drop_alert") | (value != 0)).select(
+        "msg_id", "metric", "sensor_id", "updated_at", F.concat_ws(": ", "sensor_id", text).alias("line")
     )
 
 
