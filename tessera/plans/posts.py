@@ -17,7 +17,7 @@ from tessera.functions.text import strip_urls, word_tokens
 from tessera.operators.keywords import keyword_matches, top_k_per_group
 from tessera.operators.profile import describe_columns
 from tessera.operators.terms import collocations, term_counts, word_weights
-from tessera.session import read_table, spread
+from tessera.session import read_table, scratch_path, spread
 from tessera.sources.csv import NULL_TOKENS, read_csv, write_csv
 
 # Display headers of the seven normalised post columns.
@@ -109,11 +109,11 @@ def collect(raw: DataFrame, search: DataFrame) -> DataFrame:
 
 
 def post_keyword_collect(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
-    """Top posts per keyword in seven columns; optionally written as one CSV."""
+    """Top posts per keyword in seven columns, written as one CSV to ``out_path`` or else under the shared
+    scratch folder."""
     rows = collect(posts(spark, base_dir), terms(spark, base_dir))
-    if out_path is not None:
-        write_csv(rows.drop("term_id", "post_rank", "post_id", "keyword"), out_path, headers=DISPLAY_NAMES,
-                  single_file=True)
+    write_csv(rows.drop("term_id", "post_rank", "post_id", "keyword"), out_path or scratch_path(spark, "keyword-posts"),
+              headers=DISPLAY_NAMES, single_file=True)
     return rows
 
 

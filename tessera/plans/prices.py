@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.profile import numeric_profile, select_statistics
 from tessera.operators.relational import merge_override, missing_keys
-from tessera.session import read_table
+from tessera.session import read_table, scratch_path
 from tessera.sources.csv import write_csv
 
 SECTORS = ("consumer-cyclical", "technology")
@@ -114,8 +114,12 @@ def collect_history(spark: SparkSession, base_dir: str, out_path: str | None = N
 
 
 def ticker_history_collect(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The exported watchlist price rows."""
-    return collect_history(spark, base_dir)[0]
+    """The exported watchlist price rows; the CSV and, beside it, the tickers without history are written
+    under the shared scratch folder."""
+    folder = scratch_path(spark, "ticker-history")
+    rows, missing = collect_history(spark, base_dir, f"{folder}/prices")
+    write_csv(missing, f"{folder}/missing", single_file=True)
+    return rows
 
 
 def _long_prices(spark: SparkSession, base_dir: str) -> DataFrame:

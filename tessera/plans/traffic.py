@@ -26,7 +26,8 @@ from tessera.functions.scalars import (
 )
 from tessera.operators.ordered import exclusive_running_max, first_per_key, latest_per_key
 from tessera.operators.profile import describe_columns
-from tessera.session import checkpoint_root, read_table, spread
+from tessera.session import checkpoint_root, read_table, scratch_path, spread
+from tessera.sources.messages import write_messages
 
 # The five fields of a sensor message.
 MESSAGE_SCHEMA = (
@@ -69,7 +70,7 @@ def decode(raw: DataFrame) -> DataFrame:
     null fields; a field of the wrong JSON type is null on its own.
     """
     text = F.col("value").cast("string")
-    data = F.when(F.is_valid_utf8(text), F.from_json(text, MESSAGE_SCHEMA))
+    data = F.when(F.is_valid_utf8(text), F.from_json(text, MESSAGE_SCHEMA, {"allowSingleQuotes": "false"}))
     # Exploding a one-element array makes the parsed struct a generator output:
     # filters on its fields then stay above it instead of being inlined as one
     # JSON parse per referenced field, so each payload is parsed exactly once.
@@ -670,8 +671,10 @@ def publish_json(readings: DataFrame) -> DataFrame:
 
 
 def traffic_publish_json(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean readings as JSON messages, ready for a topic or text sink."""
-    return publish_json(timed_readings(messages(spark, base_dir))).select("msg_id", "value")
+    """Clean readings as JSON messages, published to a text folder under the shared scratch folder."""
+    found = publish_json(timed_readings(messages(spark, base_dir)))
+    write_messages(found, scratch_path(spark, "published"))
+    return found.select("msg_id", "value")
 
 
 # What a log line says about a gauge's value.

@@ -54,3 +54,31 @@ def test_log_lines(spark):
     log = [(1, "volume_5m", "S1", now, 7.0), (2, "speed_drop_alert", "S1", now, 0.0), (3, "speed_drop_alert", "S2", now, 0.625)]
     lines = log_lines(spark.createDataFrame(log, "msg_id long, metric string, sensor_id string, updated_at timestamp, value double"))
     assert [r.line for r in lines.orderBy("msg_id").collect()] == ["S1: 7 vehicles in 5 minutes", "S2: speeds differ by 62.5 percent within 2 minutes"]
+
+
+def test_collected_rows_are_written(spark, sf0001):
+    """The publishing and collecting jobs leave what they return in the shared scratch folder."""
+    import glob
+
+    from tessera.plans import posts, prices, traffic
+    from tessera.session import checkpoint_root
+
+    root = checkpoint_root(spark).removeprefix("file:")
+    newest = lambda name: max(glob.glob(f"{root}/{name}-*"))
+    for old in ("published", "ticker-history", "keyword-posts"):
+        assert not glob.glob(f"{root}/{old}-*")
+    sent = traffic.traffic_publish_json(spark, sf0001)
+    assert spark.read.text(newest("published")).count() == sent.count() > 0
+    rows = prices.ticker_history_collect(spark, sf0001)
+    folder = newest("ticker-history")
+    assert spark.read.option("header", True).csv(f"{folder}/prices").count() == rows.count() > 0
+    assert spark.read.option("header", True).csv(f"{folder}/missing").count() == prices.watchlist_missing_history(spark, sf0001).count()
+    rows = posts.post_keyword_collect(spark, sf0001)
+    assert spark.read.options(header=True, multiLine=True, escape='"').csv(newest("keyword-posts")).count() == rows.count()
+
+
+def test_single_quotes_are_no_json(spark):
+    from tessera.plans.traffic import decode
+
+    raw = spark.sql("SELECT 1L msg_id, timestamp'2024-03-04' broker_time, cast(\"{'sensor_id': 'S1'}\" AS binary) value")
+    assert decode(raw).first().sensor_id is None
