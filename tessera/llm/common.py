@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import scratch_path
+from tessera.session import checkpoint_root, scratch_path
 
 #: Characters between words: space, tab, line feed, vertical tab, form feed and carriage return,
 #: the same that ``bytes.split()`` takes.
@@ -30,6 +30,15 @@ def written(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def held(frame: DataFrame) -> DataFrame:
+    """``frame`` computed once and kept in the checkpoint folder until nothing refers to it.
+
+    It is for whole texts, which would fill the folder if they stayed as tables.
+    """
+    checkpoint_root(frame.sparkSession)
+    return frame.checkpoint()
+
+
 def words(text: Column) -> Column:
     """The words of a text as an array, empty for null."""
     for space in SPACES[1:]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import SPACES, let, words, written
+from tessera.llm.common import SPACES, held, let, words, written
 from tessera.session import read_table
 
 #: A text passes with so many words, of which at most this share lies in repeated word triples.
@@ -95,7 +95,7 @@ def judged(rows: DataFrame, host: str = "source") -> DataFrame:
 def passing(docs: DataFrame) -> DataFrame:
     """The documents that the rules keep, with the columns they came with."""
     rows = docs.select(F.struct("*").alias("row"), "text", "source")
-    rows = written(measured(rows).select("row", "source", "base_failed"), "measured")
+    rows = held(measured(rows).select("row", "source", "base_failed"))
     return judged(rows).where("kept").select("row.*")
 
 

@@ -19,7 +19,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import constant, for_python, written
+from tessera.llm.common import constant, for_python, held, written
 from tessera.session import read_table
 
 #: Labelled documents to draw terms from, and terms to keep, at most.
@@ -161,7 +161,7 @@ def with_scores(docs: DataFrame, labels: DataFrame, keep: list[str]) -> DataFram
     row = F.struct(*(docs[c] for c in keep)).alias("row")
     if not terms:
         return docs.select(row, F.lit(0.0).alias("score"))
-    rows = written(featured(docs.select(row, "doc_id", "text"), terms).select("row", "doc_id", "found.*"), "terms")
+    rows = held(featured(docs.select(row, "doc_id", "text"), terms).select("row", "doc_id", "found.*"))
     intercept, weights = classifier(rows.select("doc_id", "terms", "votes"), labels, len(terms))
     table = constant(weights, "double")
     total = F.aggregate("terms", F.lit(intercept), lambda t, k: t + F.get(table, k))
