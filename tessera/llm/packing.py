@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,20 +60,26 @@ class WordEncoder:
         bare = word.rstrip(b".,!?;:")
         return (bare.lower(), word[len(bare) :]) if bare != word and bare[-1:].isalpha() else (word.lower(),)
 
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
+    def __call__(self, texts: pa.Array) -> list[bytes]:
         """Per text its ids as little-endian 32-bit numbers."""
         if len(self.known) > KNOWN_WORDS:
             self.known = {}
         known = self.known
-        split = [(t or "").encode().split() for t in texts]
-        found = [list(map(known.get, words)) for words in split]
-        new = {w: self.parts(w) for w in {w for words, ids in zip(split, found) if None in ids for w, i in zip(words, ids) if i is None}}
+        # Arrow splits the texts and tells words apart, so that Python sees each distinct word of a call once.
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.cast(pa.binary()).to_pylist()
+        new = {w: self.parts(w) for w in distinct if w not in known}
         rare = list({p for parts in new.values() for p in parts if p not in known})
         encoded = self.tokenizer.encode_batch_fast([p.decode() for p in rare], add_special_tokens=False)
         known.update((p, array("I", e.ids).tobytes()) for p, e in zip(rare, encoded))
-        new = {w: b"".join([known[p] for p in parts]) for w, parts in new.items()}
-        known.update(new)
-        return [b"".join([new[w] if i is None else i for w, i in zip(words, ids)] if None in ids else ids) for words, ids in zip(split, found)]
+        known.update((w, b"".join([known[p] for p in parts])) for w, parts in new.items())
+        # Taken in the order of the texts, the words' ids lie in one buffer, which is cut where texts end.
+        ids = pa.array([known[w] for w in distinct], pa.large_binary()).take(words.indices)
+        _, ends, data = ids.buffers()
+        bounds = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(texts) + 1)
+        view = memoryview(data or b"")
+        return [bytes(view[a:b]) for a, b in zip(bounds, bounds[1:])]
 
 
 class Piece(NamedTuple):
@@ -168,7 +175,7 @@ def packed(docs: DataFrame, tokenizer: str) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
         for batch in batches:
-            for key, data in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist())):
+            for key, data in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
                 ids[seen] = key, data + END
                 ready += packer.add(seen, len(data) // 4 + 1)
                 taken += len(data) // 4 + 1
