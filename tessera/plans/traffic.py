@@ -67,10 +67,13 @@ def decode(raw: DataFrame) -> DataFrame:
     """Decode each message's bytes into the five fields and a parsed event time.
 
     Bytes that are not valid UTF-8, or text that is not one JSON object, give
-    null fields; a field of the wrong JSON type is null on its own.
+    null fields; a number of the wrong JSON type, or an infinite one, is null on its own.
     """
     text = F.col("value").cast("string")
-    data = F.when(F.is_valid_utf8(text), F.from_json(text, MESSAGE_SCHEMA, {"allowSingleQuotes": "false"}))
+    # As the member of an object, a payload with anything after its own object is malformed.
+    whole = F.concat(F.lit('{"message":'), text, F.lit("}"))
+    parsed = F.from_json(whole, T.StructType().add("message", MESSAGE_SCHEMA), {"allowSingleQuotes": "false"})
+    data = F.when(F.is_valid_utf8(text), parsed["message"])
     # Exploding a one-element array makes the parsed struct a generator output:
     # filters on its fields then stay above it instead of being inlined as one
     # JSON parse per referenced field, so each payload is parsed exactly once.
@@ -81,7 +84,7 @@ def decode(raw: DataFrame) -> DataFrame:
         "_m.sensor_id",
         "_m.timestamp",
         "_m.vehicle_count",
-        "_m.average_speed",
+        F.when(~F.col("_m.average_speed").isin(float("inf"), float("-inf")), F.col("_m.average_speed")).alias("average_speed"),
         "_m.congestion_level",
         parse_event_time(F.col("_m.timestamp"), EVENT_TIME_FORMAT).alias("event_time"),
     )
@@ -162,10 +165,10 @@ def _window_cols(minutes_col: str) -> list[F.Column]:
     ]
 
 
-def window_assignments(watermarked: DataFrame) -> DataFrame:
+def window_assignments(watermarked: DataFrame, minutes: tuple[int, ...] = WINDOW_LENGTHS) -> DataFrame:
     """One row per reading and window length, with its window and whether the
     window was still open when the reading arrived (``counted``)."""
-    lengths = F.array(*[F.lit(m) for m in WINDOW_LENGTHS])
+    lengths = F.array(*[F.lit(m) for m in minutes])
     d = watermarked.withColumn("window_minutes", F.explode(lengths))
     d = d.select("*", *_window_cols("window_minutes"))
     counted = F.col("watermark").isNull() | (F.col("window_end") > F.col("watermark"))
@@ -215,8 +218,7 @@ def traffic_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def counted_rows(raw: DataFrame, minutes: int) -> DataFrame:
     """Readings counted for window length ``minutes``, with their window."""
-    a = window_assignments(with_watermark(timed_readings(raw)))
-    return a.where((F.col("window_minutes") == minutes) & F.col("counted"))
+    return window_assignments(with_watermark(timed_readings(raw)), (minutes,)).where("counted")
 
 
 # ---------------------------------------------------------------- window metrics
@@ -452,34 +454,27 @@ def trailing(series: DataFrame, seconds: int, how: str, step: int = SAMPLE_SECON
     """Per sensor, ``how`` ('sum' or 'avg') of its samples in ``(t - seconds, t]``.
 
     Gauge series have a sample at every ``step`` from their first instant on,
-    without gaps, so the window is the last ``seconds // step`` samples.  It is
-    computed as a running sum minus the running sum that many samples back:
-    linear in the series length, where a sliding frame would re-aggregate
-    every window.
+    without gaps, so the window is the last ``n = seconds // step`` samples.
+    Series are cut into blocks of ``n``; a window is the end of one block and
+    the start of the next. Each task thus sees two blocks at a time, and an
+    extreme value touches only the windows that hold it.
     """
     n = seconds // step
-    order = Window.partitionBy("sensor_id").orderBy("sample_time")
-    running_frame = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Each value is split into a multiple of 2^-16 (summed exactly as a long)
-    # and a small remainder, so the difference of two running sums carries no
-    # more rounding than summing the window directly.
-    scale = float(1 << 16)
-    coarse = F.floor(F.col("value") * scale).cast("long")
-    fine = F.col("value") - coarse / scale
-    running = series.select(
-        "sensor_id",
-        "sample_time",
-        F.sum(coarse).over(running_frame).alias("_cum_hi"),
-        F.sum(fine).over(running_frame).alias("_cum_lo"),
-        F.row_number().over(order).alias("_pos"),
-    )
-
-    def back(c: str, zero) -> F.Column:
-        return F.col(c) - F.coalesce(F.lag(c, n).over(order), zero)
-
-    window_sum = back("_cum_hi", F.lit(0)) / scale + back("_cum_lo", F.lit(0.0))
-    value = window_sum if how == "sum" else window_sum / F.least(F.col("_pos"), F.lit(n))
-    return running.select("sensor_id", "sample_time", value.alias("value"))
+    own = F.floor(F.unix_seconds("sample_time") / seconds)
+    # Each sample serves its own block and, as ``past``, the next one.
+    places = F.array(*[F.struct((own + k).alias("block"), F.lit(bool(k)).alias("past")) for k in (0, 1)])
+    rows = series.select("sensor_id", "sample_time", "value", F.explode(places).alias("_p")).select("*", "_p.*").drop("_p")
+    block = Window.partitionBy("sensor_id", "block")
+    order = block.orderBy("sample_time")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    past, now = (F.when(F.col("past") == side, F.col("value")).otherwise(0.0) for side in (True, False))
+    to_end = block.orderBy(F.desc("sample_time")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_rest", F.sum(past).over(to_end))
+    before = F.coalesce(F.lag("_rest", n - 1).over(order), F.first("_rest").over(so_far))
+    value = F.sum(now).over(so_far) + before
+    if how == "avg":
+        value = value / F.least(F.row_number().over(order), F.lit(n))
+    return rows.select("sensor_id", "sample_time", value.alias("value"), "past").where(~F.col("past")).drop("past")
 
 
 def trailing_range(series: DataFrame, seconds: int, how: str) -> DataFrame:
@@ -600,8 +595,7 @@ def message_outcomes(raw: DataFrame) -> DataFrame:
         empty = empty & F.col(c).isNull()
     clean_ids = clean_readings(raw).select("msg_id", F.lit(True).alias("_first"))
     late = (
-        window_assignments(with_watermark(timed_readings(raw)))
-        .where(F.col("window_minutes") == 5)
+        window_assignments(with_watermark(timed_readings(raw)), (5,))
         .select("msg_id", F.col("counted").alias("_counted"))
     )
     joined = decoded.join(clean_ids, "msg_id", "left").join(late, "msg_id", "left")

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tessera.operators.keywords import keyword_matches
 from tessera.operators.terms import collocations, word_weights
+from tessera.plans import traffic
 from tessera.plans.traffic import log_lines
 from tessera.sources.landing import ACTIVITY_SCHEMA, land_day, land_day_by_event_date, read_landed
 
@@ -82,3 +85,38 @@ def test_single_quotes_are_no_json(spark):
 
     raw = spark.sql("SELECT 1L msg_id, timestamp'2024-03-04' broker_time, cast(\"{'sensor_id': 'S1'}\" AS binary) value")
     assert decode(raw).first().sensor_id is None
+
+
+def test_only_one_whole_json_object_is_decoded(spark):
+    # Payloads made up for the test.
+    payloads = {
+        '{"sensor_id":"a","average_speed":NaN}': "a",
+        ' {"sensor_id":"a"}\n': "a",
+        '{"sensor_id":"a"}{"sensor_id":"b"}': None,
+        '{"sensor_id":"a"},{"sensor_id":"b"}': None,
+        '{"sensor_id":"a"} x': None,
+        '{"sensor_id":"a"': None,
+        "[]": None,
+        "": None,
+    }
+    raw = spark.createDataFrame([(k, p.encode()) for k, p in enumerate(payloads)], "msg_id long, value binary").withColumn("broker_time", F.current_timestamp())
+    found = {r.msg_id: r.sensor_id for r in traffic.decode(raw).collect()}
+    assert found == dict(enumerate(payloads.values()))
+
+
+def test_infinite_speeds_are_no_speeds(spark):
+    payloads = ['{"average_speed":"Infinity"}', '{"average_speed":1e39}', '{"average_speed":-1e39}']
+    raw = spark.createDataFrame([(k, p.encode()) for k, p in enumerate(payloads)], "msg_id long, value binary").withColumn("broker_time", F.current_timestamp())
+    assert [r.average_speed for r in traffic.decode(raw).collect()] == [None] * 3
+
+
+def test_extreme_samples_touch_only_their_own_windows(spark):
+    values = [float(k % 7) for k in range(100)]
+    values[33] = 1e300
+    # The series starts within a block.
+    series = spark.createDataFrame([("S", 1_709_510_400 + 15 * (k + 13), v) for k, v in enumerate(values)], "sensor_id string, t long, value double")
+    series = series.select("sensor_id", F.timestamp_seconds("t").alias("sample_time"), "value")
+    for how in ("sum", "avg"):
+        found = [r.value for r in traffic.trailing(series, 300, how).orderBy("sample_time").collect()]
+        frames = [values[max(0, k - 19) : k + 1] for k in range(100)]
+        assert found == [sum(f) if how == "sum" else sum(f) / len(f) for f in frames]
