@@ -8,6 +8,7 @@ read from zipped CSV exports and written back as CSV.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators.profile import describe_columns, numeric_profile, text_profile
@@ -119,3 +120,38 @@ def head_to_head_extract(
     write_csv(pair, f"{out_dir}/matches")
     write_csv(pair_balls, f"{out_dir}/deliveries")
     return pair, pair_balls
+
+
+# Dismissals that count for the bowler.
+BOWLER_WICKETS = ("caught", "caught and bowled", "bowled", "lbw", "stumped", "hit wicket")
+
+
+def career_stats(balls: DataFrame) -> DataFrame:
+    """Batting and bowling figures per player and team, in one pass over the balls."""
+    no, one = F.lit(0), F.lit(1)
+
+    def part(player: str, team: str, **figures: F.Column) -> F.Column:
+        names = ("runs", "balls_faced", "dismissals", "balls_bowled", "runs_conceded", "wickets")
+        return F.struct(F.col(player).alias("player"), F.col(team).alias("team"), *[figures.get(n, no).cast("long").alias(n) for n in names])
+
+    wicket = F.coalesce(F.col("wicket_type").isin(*BOWLER_WICKETS), F.lit(False)).cast("int")
+    parts = F.array(
+        part("striker", "batting_team", runs=F.col("runs_off_bat"), balls_faced=one),
+        part("player_dismissed", "batting_team", dismissals=one),
+        part("bowler", "bowling_team", balls_bowled=one, runs_conceded=F.col("runs_off_bat") + F.col("extras"), wickets=wicket),
+    )
+    sums = balls.select(F.explode(parts).alias("p")).select("p.*").where("player IS NOT NULL").groupBy("player", "team").agg(
+        *[F.sum(n).alias(n) for n in ("runs", "balls_faced", "dismissals", "balls_bowled", "runs_conceded", "wickets")]
+    )
+    return sums.select(
+        "player", "team", "runs", "balls_faced", "dismissals",
+        F.try_divide("runs", "dismissals").alias("batting_average"),
+        F.try_divide(100 * F.col("runs"), "balls_faced").alias("strike_rate"),
+        "balls_bowled", "runs_conceded", "wickets",
+        F.try_divide(6 * F.col("runs_conceded"), "balls_bowled").alias("economy"),
+    )
+
+
+def player_career_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Career figures of every player from the ball-by-ball records."""
+    return career_stats(deliveries(spark, base_dir))

@@ -54,3 +54,23 @@ MATCH_PROFILE = profile_sql("match_info", _NUMERIC, _TEXT, _ALL_STATS)
 MATCH_NUMERIC_PROFILE = profile_sql("match_info", _NUMERIC, [],
                                     ("count", "mean", "std", "min", "p25", "p50", "p75", "max"))
 MATCH_CATEGORICAL_PROFILE = profile_sql("match_info", [], _TEXT, ("count", "unique", "top", "freq"))
+
+PLAYER_CAREER_STATS = """
+WITH batting AS (
+  SELECT striker AS player, batting_team AS team, sum(runs_off_bat) AS runs, count(*) AS balls_faced FROM deliveries GROUP BY ALL
+),
+outs AS (
+  SELECT player_dismissed AS player, batting_team AS team, count(*) AS dismissals FROM deliveries
+  WHERE player_dismissed IS NOT NULL GROUP BY ALL
+),
+bowling AS (
+  SELECT bowler AS player, bowling_team AS team, count(*) AS balls_bowled, sum(runs_off_bat + extras) AS runs_conceded,
+         count(*) FILTER (wicket_type IN ('caught', 'caught and bowled', 'bowled', 'lbw', 'stumped', 'hit wicket')) AS wickets
+  FROM deliveries GROUP BY ALL
+)
+SELECT player, team, coalesce(runs, 0) AS runs, coalesce(balls_faced, 0) AS balls_faced, coalesce(dismissals, 0) AS dismissals,
+       runs / dismissals AS batting_average, 100 * runs / balls_faced AS strike_rate,
+       coalesce(balls_bowled, 0) AS balls_bowled, coalesce(runs_conceded, 0) AS runs_conceded, coalesce(wickets, 0) AS wickets,
+       6 * runs_conceded / balls_bowled AS economy
+FROM batting FULL JOIN outs USING (player, team) FULL JOIN bowling USING (player, team)
+"""

@@ -156,3 +156,19 @@ def reload_posts(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     headers = {"post_id": "post_id", **DISPLAY_NAMES}
     write_csv(rows.select(*[f.name for f in NORMALIZED_SCHEMA.fields]), path, headers=headers)
     return read_csv(spark, path, NORMALIZED_SCHEMA, null_tokens=("",) + NULL_TOKENS, headers=headers)
+
+
+def keyword_trend(raw: DataFrame, search: DataFrame) -> DataFrame:
+    """Per search row and month: matching posts, their upvotes and their share of all posts of the month."""
+    month = F.to_date(F.date_trunc("month", F.timestamp_seconds(F.min("created_utc"))))
+    dated = raw.groupBy("post_id").agg(month.alias("month"), F.max("score").alias("score"))
+    totals = dated.groupBy("month").agg(F.count(F.lit(1)).alias("all_posts"))
+    found = matches(raw, search).join(dated, "post_id").groupBy("term_id", "month", "keyword").agg(
+        F.count(F.lit(1)).alias("posts"), F.sum("score").alias("upvotes")
+    )
+    return found.join(totals, "month").select("term_id", "month", "keyword", "posts", "upvotes", (F.col("posts") / F.col("all_posts")).alias("share"))
+
+
+def keyword_trend_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly interest in each search keyword."""
+    return keyword_trend(posts(spark, base_dir), terms(spark, base_dir))

@@ -76,3 +76,13 @@ SELECT t.term_id, t.keyword, t.post_rank, t.post_id, b.title, b.post_text, b.sub
        b.date_posted, b.upvotes, b.subreddit_name
 FROM top t JOIN best b USING (post_id)
 """
+
+KEYWORD_TREND_MONTHLY = f"""
+WITH dated AS (
+  SELECT post_id, CAST(date_trunc('month', make_timestamp(CAST(floor(min(created_utc)) AS BIGINT) * 1000000)) AS DATE) AS month, max(score) AS score
+  FROM forum_posts GROUP BY post_id
+)
+SELECT m.term_id, d.month, m.keyword, count(*) AS posts, sum(d.score) AS upvotes,
+       count(*) / (SELECT count(*) FROM dated a WHERE a.month = d.month) AS share
+FROM ({POST_KEYWORD_MATCHES}) m JOIN dated d USING (post_id) GROUP BY m.term_id, d.month, m.keyword
+"""

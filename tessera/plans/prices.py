@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.profile import numeric_profile, select_statistics
@@ -157,3 +157,53 @@ def ticker_profile_approx(spark: SparkSession, base_dir: str, accuracy: int = 10
 def selected_ticker_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """The profiling notebook's view: mean, min, max and std of the full profile."""
     return select_statistics(ticker_describe(spark, base_dir), ["mean", "min", "max", "std"], ["ticker"])
+
+
+def daily_returns(prices: DataFrame) -> DataFrame:
+    """One row per ticker and day with a usable close, with the close before it (``since``, null for the first) and ``gain``."""
+    closes = prices.where((F.col("close") > 0) & (F.col("close") < float("inf"))).dropDuplicates(["ticker", "trade_date"])
+    order = Window.partitionBy("ticker").orderBy("trade_date")
+    return closes.withColumn("since", F.lag("trade_date").over(order)).withColumn("gain", F.col("close") / F.lag("close").over(order) - 1)
+
+
+def performance(prices: DataFrame) -> DataFrame:
+    """Total return, volatility of daily returns and deepest fall from a peak of each ticker in enriched ``prices``."""
+    so_far = Window.partitionBy("ticker").orderBy("trade_date")
+    rows = daily_returns(prices).withColumn("fall", 1 - F.col("close") / F.max("close").over(so_far))
+    return rows.groupBy("ticker", "description", "sector").agg(
+        F.min("trade_date").alias("first_date"),
+        F.max("trade_date").alias("last_date"),
+        F.count(F.lit(1)).alias("days"),
+        (F.max_by("close", "trade_date") / F.min_by("close", "trade_date") - 1).alias("total_return"),
+        F.stddev_samp("gain").alias("volatility"),
+        F.max("fall").alias("max_drawdown"),
+    )
+
+
+def watchlist_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How every watchlist ticker did over the two collected years."""
+    return performance(price_enrich(spark, base_dir))
+
+
+def match_reaction(prices: DataFrame, tickers: DataFrame, matches: DataFrame) -> DataFrame:
+    """Mean return of each ticker over the matches of each team pairing, and over all its other returns.
+
+    A return covers the days after the close before it. Matches meet returns on the day, not by a range.
+    """
+    day = F.when(F.col("date").rlike(r"^\d{4}/\d{2}/\d{2}\z"), F.to_date(F.try_to_timestamp("date", F.lit("yyyy/MM/dd"))))
+    played = matches.select(day.alias("day"), F.least("team1", "team2").alias("team_a"), F.greatest("team1", "team2").alias("team_b")).where("day IS NOT NULL").distinct()
+    gains = daily_returns(prices.join(tickers.select("ticker").distinct(), "ticker", "left_semi")).where("since IS NOT NULL")
+    totals = gains.groupBy("ticker").agg(F.count(F.lit(1)).alias("all_returns"), F.sum("gain").alias("all_gain"))
+    days = gains.select("ticker", "trade_date", "gain", F.explode(F.sequence(F.date_add("since", 1), "trade_date")).alias("day"))
+    hits = days.join(played, "day").select("ticker", "team_a", "team_b", "trade_date", "gain").distinct()
+    found = hits.groupBy("ticker", "team_a", "team_b").agg(F.count(F.lit(1)).alias("match_returns"), F.sum("gain").alias("gain")).join(totals, "ticker")
+    others = F.col("all_returns") - F.col("match_returns")
+    return found.select(
+        "ticker", "team_a", "team_b", "match_returns", (F.col("gain") / F.col("match_returns")).alias("match_mean"),
+        F.when(others > 0, (F.col("all_gain") - F.col("gain")) / others).alias("other_mean"),
+    )
+
+
+def match_price_reaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How sponsors' share prices move when two teams meet."""
+    return match_reaction(*(_t(spark, base_dir, name) for name in ("price_history", "sponsor_tickers", "match_info")))

@@ -59,3 +59,37 @@ SELECT ticker, column_name, avg(value) AS mean, min(value) AS min, max(value) AS
        stddev_samp(value) AS std
 FROM ({_LONG}) GROUP BY ticker, column_name
 """
+
+WATCHLIST_PERFORMANCE = f"""
+WITH closes AS (SELECT DISTINCT ticker, description, sector, trade_date, close FROM ({PRICE_ENRICH}) WHERE close > 0 AND isfinite(close)),
+steps AS (
+  SELECT *, close / lag(close) OVER w - 1 AS gain, 1 - close / max(close) OVER w AS fall FROM closes
+  WINDOW w AS (PARTITION BY ticker ORDER BY trade_date)
+)
+SELECT ticker, description, sector, min(trade_date) AS first_date, max(trade_date) AS last_date, count(*) AS days,
+       arg_max(close, trade_date) / arg_min(close, trade_date) - 1 AS total_return, stddev_samp(gain) AS volatility, max(fall) AS max_drawdown
+FROM steps GROUP BY ticker, description, sector
+"""
+
+MATCH_PRICE_REACTION = r"""
+WITH closes AS (
+  SELECT DISTINCT ticker, trade_date, close FROM price_history
+  WHERE close > 0 AND isfinite(close) AND ticker IN (SELECT ticker FROM sponsor_tickers)
+),
+gains AS (
+  SELECT * FROM (
+    SELECT ticker, trade_date, lag(trade_date) OVER w AS since, close / lag(close) OVER w - 1 AS gain
+    FROM closes WINDOW w AS (PARTITION BY ticker ORDER BY trade_date)
+  ) WHERE since IS NOT NULL
+),
+played AS (
+  SELECT DISTINCT least(team1, team2) AS team_a, greatest(team1, team2) AS team_b, CAST(try_strptime(date, '%Y/%m/%d') AS DATE) AS day
+  FROM match_info WHERE regexp_full_match(date, '\d{4}/\d{2}/\d{2}')
+),
+flagged AS (
+  SELECT g.ticker, p.team_a, p.team_b, g.gain, bool_or(p.day > g.since AND p.day <= g.trade_date) AS hit
+  FROM gains g CROSS JOIN played p GROUP BY g.ticker, p.team_a, p.team_b, g.trade_date, g.gain
+)
+SELECT ticker, team_a, team_b, count(*) FILTER (hit) AS match_returns, avg(gain) FILTER (hit) AS match_mean, avg(gain) FILTER (NOT hit) AS other_mean
+FROM flagged GROUP BY ticker, team_a, team_b HAVING bool_or(hit)
+"""

@@ -9,7 +9,7 @@ import pytest
 
 from oracle import assert_matches_sql
 from tessera.plans import activity, activity_sql, matches, matches_sql, posts, posts_sql, prices, prices_sql
-from tessera.plans import traffic, traffic_sql
+from tessera.plans import playback, playback_sql, sensors, sensors_sql, traffic, traffic_sql
 
 CASES = [
     (traffic, traffic_sql, n)
@@ -22,11 +22,12 @@ CASES = [
 ] + [
     (matches, matches_sql, n)
     for n in ("match_pair_filter", "match_pair_ids", "delivery_pair_semijoin", "match_preview", "match_profile",
-              "match_numeric_profile", "match_categorical_profile")
+              "match_numeric_profile", "match_categorical_profile", "player_career_stats")
 ] + [
     (prices, prices_sql, n)
     for n in ("sector_top_funds", "watchlist_merge", "price_trailing_two_years", "price_enrich",
-              "watchlist_missing_history", "ticker_history_collect", "ticker_profile", "ticker_describe")
+              "watchlist_missing_history", "ticker_history_collect", "ticker_profile", "ticker_describe",
+              "watchlist_performance", "match_price_reaction")
 ] + [
     (activity, activity_sql, n)
     for n in ("activity_day_paths", "activity_profile", "activity_missing_content", "content_latest_snapshot",
@@ -34,7 +35,11 @@ CASES = [
 ] + [
     (posts, posts_sql, n)
     for n in ("post_normalize", "post_keyword_matches", "top_posts_per_keyword", "post_strip_urls",
-              "post_term_counts", "post_profile", "post_keyword_collect")
+              "post_term_counts", "post_profile", "post_keyword_collect", "keyword_trend_monthly")
+] + [
+    (playback, playback_sql, n) for n in ("playback_fact_build", "content_history", "content_also_played")
+] + [
+    (sensors, sensors_sql, n) for n in ("sensor_gap_report", "congestion_episodes")
 ]
 
 
