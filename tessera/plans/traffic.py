@@ -13,6 +13,8 @@ Stream order is ascending ``broker_time``, ties by ``msg_id``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -297,10 +299,11 @@ def _metric_value(metric_rows: DataFrame) -> DataFrame:
         F.min(speed).alias("_min"),
         F.count(F.lit(1)).alias("events"),
     )
-    return agg.select("metric", *_KEY, _value_expr().alias("value"), "events")
+    return agg.select("metric", *_KEY, metric_value().alias("value"), "events")
 
 
-def _value_expr() -> F.Column:
+def metric_value() -> F.Column:
+    """The value of the row's ``metric`` from its sum, mean, maximum and minimum."""
     drop = threshold_or_zero(relative_drop("_max", "_min"), DROP_THRESHOLD)
     return (
         F.when(F.col("metric") == "avg_speed_10m", F.col("_avg"))
@@ -360,7 +363,7 @@ def change_log(raw: DataFrame) -> DataFrame:
     )
     return running.select(
         "msg_id", "metric", "sensor_id", "window_start", "window_end",
-        _value_expr().alias("value"), "updated_at",
+        metric_value().alias("value"), "updated_at",
     )
 
 
@@ -394,12 +397,10 @@ def sensor_gauge_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def traffic_monitor_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Final gauge state of the monitoring job over the whole topic.
+    """Final gauge state of the monitoring job, run as a stream over the landed topic."""
+    from tessera.streaming.monitor import landed_gauge_state
 
-    Equals the state table the streaming job (``tessera.streaming.monitor``)
-    maintains when fed one message per trigger in stream order.
-    """
-    return gauge_state(messages(spark, base_dir))
+    return landed_gauge_state(spark, os.path.join(base_dir, "traffic_messages.parque[t]"))
 
 
 def last_sample_second(raw: DataFrame, step: int = SAMPLE_SECONDS) -> int:

@@ -1,19 +1,21 @@
 """The live traffic monitor as Structured Streaming queries.
 
 ``message_stream`` subscribes to the sensor topic (or replays landed message
-files); ``start_monitor`` runs the five window metrics as separate update-mode
-queries, each with its own checkpoint, all started together.  Every trigger's
-gauge updates go to a change log through ``foreachBatch``: one Parquet
-partition per (metric, batch id), written with dynamic partition overwrite,
-so a retried batch replaces its own entries and never duplicates them.  The
-current gauge state and the sampled series are derived from that log.
-
-Rules, in order: decode, validate, deduplicate on (sensor_id, timestamp text)
-with unbounded state (a late first copy still suppresses later copies), then
-a 10-minute event-time watermark that every metric shares.  The congestion
-filter references the event time so Catalyst keeps it above the watermark:
-lateness is judged against all clean readings, not only HIGH ones.  For very
-large key spaces, configure the RocksDB state store provider.
+files); ``start_monitor`` runs the five window metrics as separate queries,
+each with its own checkpoint, all started together.  Every reading that a
+metric counts is one gauge update in a change log, however many messages a
+trigger carries.  The log has one Parquet partition per (metric, batch id),
+written with dynamic partition overwrite, so a retried batch replaces its own
+entries and never duplicates them.  The current gauge state and the sampled
+series are derived from that log.
+
+Rules, in order: decode, validate, keep the first reading per (sensor_id,
+timestamp text) with unbounded state (a late first copy still suppresses later
+copies), then judge lateness reading by reading: against the greatest event
+time of all clean readings before it, not only HIGH ones, minus 10 minutes.
+Between triggers each metric keeps that event time and the running values of
+its open windows.  For very large key spaces, configure the RocksDB state
+store provider.
 """
 
 from __future__ import annotations
@@ -21,14 +23,24 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.scalars import relative_drop, threshold_or_zero
-from tessera.operators.ordered import latest_per_key
-from tessera.plans.traffic import DROP_THRESHOLD, LATENESS_MINUTES, METRICS, decode, validity
+from tessera.operators.ordered import exclusive_running_max, latest_per_key
+from tessera.plans.traffic import (
+    DROP_THRESHOLD,
+    LATENESS_MINUTES,
+    METRICS,
+    STREAM_ORDER,
+    decode,
+    metric_assignments,
+    metric_value,
+    validity,
+)
+from tessera.session import scratch_path, use_utc
 
 # Columns of landed sensor messages.
 MESSAGE_TABLE_SCHEMA = T.StructType(
@@ -55,6 +67,13 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
+# What a metric keeps between triggers: a row per open window, and one without a sensor for the greatest event time.
+STATE_SCHEMA = (
+    "sensor_id string, window_start timestamp, window_end timestamp, vehicles long, readings long, speeds double, "
+    "top double, low double, seen long, batch_id long, slot int"
+)
+_WINDOW = ("sensor_id", "window_start", "window_end")
+
 
 def message_stream(
     spark: SparkSession,
@@ -85,7 +104,7 @@ def message_stream(
 
 
 def clean_stream(messages: DataFrame, bounded_state: bool = False) -> DataFrame:
-    """Decoded, validated, deduplicated readings with the shared watermark.
+    """Decoded, validated, deduplicated readings with a watermark, as input of ``metric_stream``.
 
     By default deduplication precedes the watermark, so its state holds every
     key ever seen and a late first copy still suppresses later copies.
@@ -103,8 +122,9 @@ def clean_stream(messages: DataFrame, bounded_state: bool = False) -> DataFrame:
 
 
 def metric_stream(clean: DataFrame, metric: str, minutes: int, high_only: bool) -> DataFrame:
-    """Windowed aggregate of one metric; also carries the last reading (stream
-    order) of each window so log entries can name the trigger's message."""
+    """Windowed aggregate of one metric, with the last reading (stream order) of
+    each window.  It gives one value per window and trigger and judges lateness
+    per trigger; the monitor's change log has every update."""
     rows = clean
     if high_only:
         is_high = F.when(F.col("event_time").isNotNull(), F.col("congestion_level") == F.lit("HIGH"))
@@ -133,24 +153,87 @@ def metric_stream(clean: DataFrame, metric: str, minutes: int, high_only: bool)
     )
 
 
-def log_writer(log_root: str, metric: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink: per sensor, the updated window with the greatest end
-    becomes this trigger's gauge update, written idempotently by batch id."""
+def first_readings(messages: DataFrame, bounded_state: bool = False) -> DataFrame:
+    """Clean readings with an event time, each in the trigger that brings its key first.
+
+    Of copies in one trigger the first in stream order stays.  By default the
+    state holds every key ever seen; ``bounded_state=True`` evicts keys behind
+    the watermark, but drops readings that are older than it.
+    """
+    readings = decode(messages).where(validity() & F.col("event_time").isNotNull())
+    if bounded_state:
+        readings = readings.withWatermark("event_time", f"{LATENESS_MINUTES} minutes")
+    # The event time follows from the text; as part of the key it lets the watermark evict.
+    keys = ["sensor_id", "timestamp", "event_time"]
+    first = F.min(F.struct(*STREAM_ORDER, "vehicle_count", "average_speed", "congestion_level"))
+    # The timestamp is one value per trigger, also when it is retried.
+    found = readings.withColumn("_trigger", F.current_timestamp()).groupBy(*keys).agg(
+        first.alias("_first"), F.min("_trigger").alias("_from"), F.max("_trigger").alias("_to")
+    )
+    return found.where(F.col("_from") == F.col("_to")).select(*keys, "_first.*")
+
+
+def _running(rows: DataFrame, metric: str) -> DataFrame:
+    """The gauge update of each reading in ``rows``; rows without ``msg_id`` are what earlier triggers add to a window."""
+    so_far = Window.partitionBy(*_WINDOW).orderBy("updated_at", "msg_id").rowsBetween(Window.unboundedPreceding, 0)
+    running = rows.select(
+        "msg_id", *_WINDOW, "updated_at", F.lit(metric).alias("metric"),
+        F.sum("vehicles").over(so_far).cast("double").alias("_sum"),
+        (F.sum("speeds").over(so_far) / F.sum("readings").over(so_far)).alias("_avg"),
+        F.max("top").over(so_far).alias("_max"),
+        F.min("low").over(so_far).alias("_min"),
+    )
+    return running.where(F.col("msg_id").isNotNull()).select(
+        "msg_id", *_WINDOW, metric_value().alias("value"), "updated_at", "metric"
+    )
+
+
+def log_writer(root: str, metric: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink: each counted reading becomes a gauge update in ``root/log``.
+
+    The state for the next trigger goes to ``root/state``, in two slots taken in
+    turn: a retried batch finds the state it started from untouched.
+    """
+    log_root, state_root = os.path.join(root, "log"), os.path.join(root, "state", metric)
+
+    def append(rows: DataFrame, path: str, *parts: str) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_per_key(
-            batch, ["sensor_id"], "window_end", ["msg_id", "window_start", "window_end", "value", "updated_at"]
-        )
-        entries = latest.select(
-            "msg_id", "sensor_id", "window_start", "window_end", "value", "updated_at",
-            F.lit(metric).alias("metric"), F.lit(batch_id).cast("long").alias("batch_id"),
-        )
-        (
-            entries.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("metric", "batch_id")
-            .parquet(log_root)
+        spark = batch.sparkSession
+        if batch_id:
+            before = spark.read.schema(STATE_SCHEMA).parquet(state_root)
+            before = before.where((F.col("slot") == (batch_id - 1) % 2) & (F.col("batch_id") < batch_id))
+        else:
+            before = spark.createDataFrame([], STATE_SCHEMA)
+        before = before.drop("slot", "batch_id")
+        batch = batch.persist()
+        seen = before.agg(F.max("seen")).first()[0]
+        newest = batch.agg(F.greatest(F.max(F.unix_micros("event_time")), F.lit(seen).cast("long"))).first()[0]
+        lateness = F.expr(f"INTERVAL {LATENESS_MINUTES} MINUTES")
+        instant = lambda micros: F.timestamp_micros(F.lit(micros).cast("long"))
+
+        ordered = exclusive_running_max(batch, "event_time", *STREAM_ORDER, "_seen")
+        ordered = ordered.withColumn("watermark", F.greatest("_seen", instant(seen)) - lateness)
+        speed = F.col("average_speed").cast("double")
+        counted = metric_assignments(ordered).where(F.col("metric") == metric).select(
+            "msg_id", *_WINDOW, F.col("broker_time").alias("updated_at"),
+            F.col("vehicle_count").cast("long").alias("vehicles"), F.lit(1).cast("long").alias("readings"),
+            speed.alias("speeds"), speed.alias("top"), speed.alias("low"),
         )
+        carried = before.where(F.col("sensor_id").isNotNull()).drop("seen")
+        rows = counted.unionByName(carried, allowMissingColumns=True).persist()
+        try:
+            append(_running(rows, metric).withColumn("batch_id", F.lit(batch_id).cast("long")), log_root, "metric", "batch_id")
+            sums = [F.sum(c).alias(c) for c in ("vehicles", "readings", "speeds")]
+            windows = rows.groupBy(*_WINDOW).agg(*sums, F.max("top").alias("top"), F.min("low").alias("low"))
+            windows = windows.where(F.col("window_end") > instant(newest) - lateness)
+            state = windows.unionByName(spark.createDataFrame([(newest,)], "seen long"), allowMissingColumns=True)
+            state = state.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("slot", F.lit(batch_id % 2))
+            append(state.coalesce(1), state_root, "slot")
+        finally:
+            rows.unpersist()
+            batch.unpersist()
 
     return write
 
@@ -163,16 +246,14 @@ def start_monitor(
     bounded_state: bool = False,
 ) -> list[StreamingQuery]:
     """Start the five metric queries; the change log goes to ``root/log``."""
-    clean = clean_stream(messages, bounded_state)
-    log_root = os.path.join(root, "log")
+    readings = first_readings(messages, bounded_state)
     queries = []
-    for metric, minutes, high in METRICS:
+    for metric, _, _ in METRICS:
         writer = (
-            metric_stream(clean, metric, minutes, high)
-            .writeStream.outputMode("update")
+            readings.writeStream.outputMode("update")
             .queryName(f"gauge_{metric}")
             .option("checkpointLocation", os.path.join(root, "checkpoints", metric))
-            .foreachBatch(log_writer(log_root, metric))
+            .foreachBatch(log_writer(root, metric))
         )
         if trigger:
             writer = writer.trigger(**trigger)
@@ -186,6 +267,23 @@ def read_change_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gauge_state_from_log(log: DataFrame) -> DataFrame:
-    """Current gauge per metric and sensor: the last trigger's update."""
-    ordered = log.withColumn("_order", F.struct("batch_id", "window_end"))
+    """Current gauge per metric and sensor: the last update in stream order of the last trigger."""
+    ordered = log.withColumn("_order", F.struct("batch_id", "updated_at", "msg_id"))
     return latest_per_key(ordered, ["metric", "sensor_id"], "_order", ["window_start", "window_end", "value"])
+
+
+def landed_gauge_state(spark: SparkSession, source: str) -> DataFrame:
+    """Gauge state after the monitor has read the landed messages at ``source`` as a stream,
+    from the change log it wrote to a folder under the shared checkpoint directory."""
+    use_utc(spark)
+    root = scratch_path(spark, "traffic-monitor")
+    # Each metric commits one state file per shuffle partition, so one pass takes as many as run at once.
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    try:
+        queries = start_monitor(spark, message_stream(spark, source), root, trigger={"availableNow": True})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    for query in queries:
+        query.awaitTermination()
+    return gauge_state_from_log(read_change_log(spark, root))

@@ -12,6 +12,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import traffic
@@ -79,6 +80,24 @@ def test_monitor_one_message_per_trigger_equals_batch_state(spark):
     assert got_log == want_log
 
 
+@pytest.mark.parametrize("per_trigger", [7, None])
+def test_monitor_logs_every_update_whatever_a_trigger_carries(spark, per_trigger):
+    items = _sequence()
+    items.insert(5, (items[4][0] + 1, _payload("S1", 4, 0, 50, 90.0, "HIGH")))  # a copy right after its first reading
+    root = tempfile.mkdtemp(prefix="run-busy-")
+    src, job = os.path.join(root, "messages"), os.path.join(root, "job")
+    for start, stop in ((0, 10), (10, len(items))):
+        _write_files(src, items[start:stop], start=start)
+        stream = monitor.message_stream(spark, src, max_files_per_trigger=per_trigger)
+        for q in monitor.start_monitor(spark, stream, job, trigger={"availableNow": True}):
+            q.awaitTermination()
+    log, raw = monitor.read_change_log(spark, job), _batch_messages(spark, items)
+    entries = lambda rows: sorted((r.metric, r.msg_id, r.sensor_id, r.window_start, round(r.value, 9)) for r in rows.collect())
+    assert entries(log) == entries(traffic.change_log(raw))
+    gauges = lambda rows: sorted((r.metric, r.sensor_id, r.window_start, round(r.value, 9)) for r in rows.collect())
+    assert gauges(monitor.gauge_state_from_log(log)) == gauges(traffic.gauge_state(raw))
+
+
 def test_congestion_filter_stays_above_the_watermark(spark):
     root = tempfile.mkdtemp(prefix="run-plan-")
     src = os.path.join(root, "messages")
