@@ -156,7 +156,9 @@ def with_scores(docs: DataFrame, labels: DataFrame, keep: list[str]) -> DataFram
     scored like one without terms, repeated rows each get their score, and without a toxic label all scores are 0.
     """
     labels = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("long").alias("toxic")).dropDuplicates(["doc_id"])
-    some = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
+    # Labels may cover far more than these documents; the sample is drawn from those that have one here.
+    here = labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    some = here.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
     terms = lexicon(written(for_python(docs).select("doc_id", "text").join(F.broadcast(some), "doc_id").select("text", "toxic"), "labelled"))
     row = F.struct(*(docs[c] for c in keep)).alias("row")
     if not terms:

@@ -171,3 +171,13 @@ def test_toxicity_learns_from_labels(spark, docs, no_docs):
     assert len(scores) == 400 and all((r.score >= 0.5) == (r.row.toxic == 1) for r in scores)
     assert toxicity.passing(docs, labels.limit(0)).count() == docs.count()
     assert toxicity.passing(no_docs, labels).count() == 0
+
+
+def test_toxicity_learns_where_labels_cover_many_other_documents(spark, monkeypatch):
+    """Made-up insults mark the toxic texts."""
+    monkeypatch.setattr(toxicity, "SAMPLE", 400)
+    plain = [(k, f"plain words number{k % 7} {'grumblo' * (k % 4 == 0)}", int(k % 4 == 0)) for k in range(400)]
+    rows = spark.createDataFrame(plain, "doc_id long, text string, toxic int")
+    others = spark.range(1000, 400_000).select(F.col("id").alias("doc_id"), F.lit(0).alias("toxic"))
+    scores = toxicity.with_scores(rows, rows.select("doc_id", "toxic").union(others), ["toxic"]).collect()
+    assert len(scores) == 400 and all((r.score >= 0.5) == (r.row.toxic == 1) for r in scores)
