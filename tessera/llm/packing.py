@@ -9,19 +9,17 @@ Each partition packs what it reads, in bounded chunks, so nothing is shuffled.
 from __future__ import annotations
 
 import heapq
-import os
-from array import array
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import for_python
+from tessera.llm.tokens import default_tokenizer, gathered, word_encoder
 from tessera.session import read_table
 
 LONGEST = 2048
@@ -30,8 +28,6 @@ TIERS = (256, 512, 1024, LONGEST)
 END = np.array([1], dtype="<u4").tobytes()
 #: Tokens packed at once, and tokens of a step group.
 CHUNK, STEP = 1 << 20, 1 << 16
-#: Words whose ids a worker keeps, about 200 bytes each, before it starts anew.
-KNOWN_WORDS = 800_000
 
 SCHEMA = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -39,49 +35,6 @@ SCHEMA = (
 )
 
 
-class WordEncoder:
-    """Token ids of texts, encoded by the word.
-
-    It is for tokenizers that put all into lower case, drop white space and never join letters and punctuation in a token.
-    """
-
-    def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-
-    @staticmethod
-    def parts(word: bytes) -> tuple[bytes, ...]:
-        """A word in lower case, apart from punctuation after it, so that fewer words differ."""
-        if b"<|" in word:  # may be a special token, which is matched as written
-            return (word,)
-        bare = word.rstrip(b".,!?;:")
-        return (bare.lower(), word[len(bare) :]) if bare != word and bare[-1:].isalpha() else (word.lower(),)
-
-    def __call__(self, texts: pa.Array) -> list[bytes]:
-        """Per text its ids as little-endian 32-bit numbers."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        known = self.known
-        # Arrow splits the texts and tells words apart, so that Python sees each distinct word of a call once.
-        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-        words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.cast(pa.binary()).to_pylist()
-        new = {w: self.parts(w) for w in distinct if w not in known}
-        rare = list({p for parts in new.values() for p in parts if p not in known})
-        encoded = self.tokenizer.encode_batch_fast([p.decode() for p in rare], add_special_tokens=False)
-        known.update((p, array("I", e.ids).tobytes()) for p, e in zip(rare, encoded))
-        known.update((w, b"".join([known[p] for p in parts])) for w, parts in new.items())
-        # Taken in the order of the texts, the words' ids lie in one buffer, which is cut where texts end.
-        ids = pa.array([known[w] for w in distinct], pa.large_binary()).take(words.indices)
-        _, ends, data = ids.buffers()
-        bounds = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(texts) + 1)
-        view = memoryview(data or b"")
-        return [bytes(view[a:b]) for a, b in zip(bounds, bounds[1:])]
-
-
 class Piece(NamedTuple):
     """Tokens of a document; sorts by length."""
 
@@ -153,7 +106,7 @@ def packed(docs: DataFrame, tokenizer: str) -> DataFrame:
         from pyspark import TaskContext
 
         first = TaskContext.get().partitionId() << 33
-        encode, packer = WordEncoder(tokenizer), Packer()
+        encode, packer = word_encoder(tokenizer), Packer()
         ids: dict[int, tuple[int | None, bytes]] = {}  # of documents with tokens in the pool
         ready: list[list[Piece]] = []
         taken = written = steps = seen = 0
@@ -174,8 +127,8 @@ def packed(docs: DataFrame, tokenizer: str) -> DataFrame:
             names = [c.split()[0] for c in SCHEMA.split(", ")]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
-        for batch in batches:
-            for key, data in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
+        for table in gathered(batches, "text"):
+            for key, data in zip(table["doc_id"].to_pylist(), encode(table["text"].combine_chunks())):
                 ids[seen] = key, data + END
                 ready += packer.add(seen, len(data) // 4 + 1)
                 taken += len(data) // 4 + 1
@@ -192,10 +145,6 @@ def packed(docs: DataFrame, tokenizer: str) -> DataFrame:
     return for_python(docs).select("doc_id", "text").mapInArrow(work, SCHEMA)
 
 
-def default_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-
-
 def document_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The pieces of all documents in token windows, with a digest of each piece's ids."""
     found = packed(read_table(spark, base_dir, "documents"), default_tokenizer())

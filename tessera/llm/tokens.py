@@ -12,9 +12,9 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are split and encoded together: more share more words.
-TOGETHER = 16 << 20
+TOGETHER = 8 << 20
 #: Words whose ids a worker keeps, about 200 bytes each, before it starts anew.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 600_000
 #: Words encoded as one text.
 JOINED = 2000
 
