@@ -1,8 +1,9 @@
 """Phrases whose words keep together, mined from a sample first and then counted exactly.
 
-A sample proposes phrases that may be frequent. One pass over all texts then counts these and their negative border: phrases
-that are not proposed, though everything inside them is. If all of the border is rare, nothing frequent was missed. If a phrase of
-the border turns out frequent, longer phrases around it were never counted, and a further pass counts those.
+A sample proposes phrases that may be frequent. One pass over all texts counts these and their negative border: phrases
+that are not proposed, though everything inside them is. It counts hashes, which are smaller than texts. A second pass counts
+the texts of what was frequent, which settles hashes that phrases share. Where a phrase of the border was frequent, longer phrases
+around it were never counted; the second pass counts all of these too, of any length, so that nothing is left for a third.
 
 What is proposed or known to be frequent reaches the tasks as a bitmap of hashes, whose size is fixed. Phrases that share
 a bit by chance are counted without need, so a full bitmap costs time and never changes a count.
@@ -29,6 +30,8 @@ LONGEST = 5
 SAMPLE, CAUTION = 0.1, 2.0
 #: Bits of a bitmap, a multiple of 32,768.
 BITS = 1 << 26
+#: Bytes of text that a task counts at once.
+TOGETHER = 4 << 20
 
 #: What a byte is: part of a word, white space inside a piece of text, or the end of a piece.
 WORD, SPACE, BREAK = range(3)
@@ -36,26 +39,24 @@ KIND = np.full(256, WORD, dtype=np.uint8)
 KIND[list(b" \t")] = SPACE
 KIND[list(b".,;:!?\n\x0b\x0c\r")] = BREAK
 
-COUNTS = "lang string, phrase string, n long, slot int, proposed boolean"
-
-
 class Bitmap:
     """A set of phrases, of which only the places of their hashes are kept."""
 
-    def __init__(self, slots: DataFrame) -> None:
-        """``slots`` has a column ``slot``."""
-        number, place = F.expr("bitmap_bucket_number(slot)"), F.expr("bitmap_bit_position(slot)")
-        parts = slots.select(number.alias("k"), place.alias("place")).groupBy("k").agg(F.bitmap_construct_agg("place").alias("bits"))
-        self.bits = np.zeros(BITS // 8 + 4096, dtype=np.uint8)
-        for k, bits in parts.toLocalIterator():  # 4 KB each, for ``BITS`` in all
-            self.bits[4096 * (k - 1) : 4096 * k] = np.frombuffer(bits, np.uint8)
+    def __init__(self, keys: DataFrame | None = None) -> None:
+        """``keys`` has a column ``key``, as ``hashed`` gives it."""
+        self.bits = np.zeros(BITS // 8, dtype=np.uint8)
+        if keys is not None:
+            rows = keys.select((F.col("key") % BITS + 1).alias("slot"))
+            rows = rows.selectExpr("bitmap_bucket_number(slot) AS k", "bitmap_bit_position(slot) AS place")
+            for k, bits in rows.groupBy("k").agg(F.bitmap_construct_agg("place")).toLocalIterator():  # 4 KB each, for ``BITS`` in all
+                self.bits[4096 * (k - 1) : 4096 * k] = np.frombuffer(bits, np.uint8)
 
-    def __call__(self, slots: np.ndarray) -> np.ndarray:
-        place = slots - 1  # bucket 1 starts with slot 1
-        return (self.bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        slots = keys % (8 * len(self.bits))
+        return (self.bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 > 0
 
 
-def _hashed(texts: pa.Array) -> np.ndarray:
+def _hashes(texts: pa.Array) -> np.ndarray:
     return pd.util.hash_array(texts.to_numpy(zero_copy_only=False), categorize=False)
 
 
@@ -79,88 +80,90 @@ def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]
     return cut(LOWER[data], keep, starts).cast(pa.string()).dictionary_encode(), follows, np.diff(np.searchsorted(starts, ends))
 
 
-def _count(table: pa.Table, proposed: Bitmap | None, frequent: Bitmap | None) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases in ``table`` that are to be counted, as ``COUNTS``; the empty phrase counts all words."""
+def _phrases(table: pa.Table, proposed: Bitmap, frequent: Bitmap | None, texts: bool) -> Iterator[pa.RecordBatch]:
+    """The phrases in ``table`` that ``hashed`` or ``exact`` counts: their keys or their texts, each once with ``n``."""
     words, follows, sizes = _words(table["text"].combine_chunks())
     if not len(words):
         return
     langs = table["lang"].combine_chunks().dictionary_encode()
     lang = np.repeat(langs.indices.to_numpy(), sizes).astype(np.int64)
     word, many = words.indices.to_numpy().astype(np.int64), len(words.dictionary)
-    salt, hashes = _hashed(langs.dictionary), _hashed(words.dictionary)
+    hashes, value = _hashes(words.dictionary), _hashes(langs.dictionary)
 
-    def batch(which: np.ndarray, texts: pa.Array, n: np.ndarray, slot: np.ndarray, hit: np.ndarray) -> pa.RecordBatch:
-        columns = [langs.dictionary.take(pa.array(which)), texts, pa.array(n), pa.array(slot.astype(np.int32)), pa.array(hit)]
-        return pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in COUNTS.split(", ")])
+    def batch(which: np.ndarray, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(which)), phrases, pa.array(n)], names=["lang", "phrase", "n"])
 
-    if frequent is None:
+    if texts:
         total = np.bincount(lang)
         some = np.flatnonzero(total)
-        yield batch(some, pa.array([""] * len(some)), total[some], np.zeros(len(some)), np.zeros(len(some), dtype=bool))
+        yield batch(some, pa.array([""] * len(some)), total[some])
 
-    size = len(word)
-    at = np.arange(size)  # where phrases of this length start that are to be looked at
-    code = np.zeros(size, dtype=np.int64)  # which phrase of the length before starts there
-    value = np.zeros(1, dtype=np.uint64)  # those phrases' hashes
-    listed = np.ones(size, dtype=bool)  # whether that phrase was proposed
+    at = np.arange(len(word))  # where phrases of this length start that are to be looked at
+    code = lang  # which phrase of the length before starts there
+    listed = np.ones(len(word) + 1, dtype=bool)  # whether that one was proposed, and so were its parts
     for length in range(1, LONGEST + 1):
-        last = word[at + length - 1]
-        key = (lang[at] if length == 1 else code[at]) * many + last
-        own, distinct = pd.factorize(key)
-        n = np.bincount(own, minlength=len(distinct))
+        own, distinct = pd.factorize(code[at] * many + word[at + length - 1])
         first = np.empty(len(distinct), dtype=np.int64)
         first[own[::-1]] = at[::-1]
-        before = salt[lang[first]] if length == 1 else value[code[first]]
-        value = (before ^ (before >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + hashes[word[first + length - 1]]
+        value = value[code[first]]
+        value = (value ^ (value >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + hashes[word[first + length - 1]]
         value ^= value >> np.uint64(32)
-        slot = (value % np.uint64(BITS)).astype(np.int64) + 1
-        hit = np.ones(len(distinct), dtype=bool) if proposed is None else proposed(slot)
-        # Phrases of which all parts were proposed are counted in the first pass over all texts.
-        counted = np.full(len(distinct), length == 1) if length == 1 else listed[first] & listed[first + 1]
-        some = np.flatnonzero(~counted) if frequent is not None else np.arange(len(distinct))
-        if len(some):
+        key = (value >> np.uint64(16)).astype(np.int64)
+        hit = proposed(key)
+        # Words, and phrases of which all parts were proposed, are counted in the first pass over all texts.
+        early = listed[first] & listed[first + 1] if length > 1 else np.ones(len(distinct), dtype=bool)
+        may_be = hit if frequent is None else ~early | frequent(key)
+        some = np.flatnonzero(early if frequent is None else may_be)
+        n = np.bincount(own, minlength=len(distinct))[some]
+        if texts and len(some):
             parts = [words.dictionary.take(pa.array(word[first[some] + k])) for k in range(length)]
-            yield batch(lang[first[some]], pc.binary_join_element_wise(*parts, " ") if length > 1 else parts[0], n[some], slot[some], hit[some])
-        may_grow = hit if frequent is None else np.where(counted, frequent(slot), True)
-        grows = np.zeros(size + 1, dtype=bool)
-        grows[at] = may_grow[own]
-        new_code, new_listed = np.zeros(size, dtype=np.int64), np.zeros(size + 1, dtype=bool)
-        new_code[at], new_listed[at] = own, hit[own]
-        code, listed = new_code, new_listed
+            yield batch(lang[first[some]], pc.binary_join_element_wise(*parts, " ") if length > 1 else parts[0], n)
+        elif len(some):
+            yield pa.RecordBatch.from_arrays([pa.array(key[some]), pa.array(n)], names=["key", "n"])
+        grows, listed = np.zeros(len(word) + 1, dtype=bool), np.zeros(len(word) + 1, dtype=bool)
+        grows[at], listed[at] = may_be[own], (hit & early)[own]
+        code = np.zeros(len(word), dtype=np.int64)
+        code[at] = own
         at = at[grows[at] & grows[at + 1] & follows[at + length - 1]]
         if not len(at):
             return
 
 
-def counts(docs: DataFrame, proposed: Bitmap | None = None, frequent: Bitmap | None = None) -> DataFrame:
-    """How often phrases occur per language, with the ``slot`` of their hash and whether they were ``proposed``.
+def _counted(docs: DataFrame, schema: str, *how: object) -> DataFrame:
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in gathered(batches, "text", TOGETHER):
+            yield from _phrases(table, *how)
 
-    Without bitmaps all phrases are counted. With ``proposed`` these are, and those of which all parts are. With both, what
-    is left: phrases around a frequent one that was not proposed, unless a part is known to be rare.
-    """
+    found = for_python(docs).select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(work, schema)
+    return found.groupBy(found.columns[:-1]).agg(F.sum("n").alias("n"))
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in gathered(batches, "text"):
-            yield from _count(table, proposed, frequent)
 
-    found = for_python(docs).select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(work, COUNTS)
-    return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.any_value("slot").alias("slot"), F.any_value("proposed").alias("proposed"))
+def hashed(docs: DataFrame, proposed: Bitmap, frequent: Bitmap | None = None) -> DataFrame:
+    """``n`` per ``key``, a hash of 48 bits, of words, of proposed phrases and of those of which all parts are proposed.
 
+    With ``frequent`` it is instead for the phrases that ``exact`` counts.
+    """
+    return _counted(docs, "key long, n long", proposed, frequent, False)
 
-def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
-    """``lang``, ``phrase`` and ``n`` of all phrases of up to ``LONGEST`` words with ``n`` occurrences, ``least`` or more.
 
-    The empty phrase stands for all words of the language.
+def exact(docs: DataFrame, proposed: Bitmap, frequent: Bitmap) -> DataFrame:
+    """``n`` per ``lang`` and ``phrase`` of all phrases that may be frequent; the empty phrase counts all words.
+
+    ``frequent`` holds those that ``hashed`` found so. Around the ones among them that weren't proposed it left longer phrases
+    uncounted; these count here unless a part is known to be rare.
     """
+    return _counted(docs, "lang string, phrase string, n long", proposed, frequent, True)
+
+
+def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
+    """``lang``, ``phrase`` and ``n`` of all phrases of up to ``LONGEST`` words with ``n`` occurrences, ``least`` or more."""
     expected = least * SAMPLE
-    sampled = counts(docs.sample(SAMPLE, seed=1)).where(F.col("n") >= max(1, round(expected - CAUTION * expected**0.5)))
-    proposed = Bitmap(sampled.where("phrase <> ''"))
-    found = written(counts(docs, proposed).where(F.col("n") >= least), "phrases")
-    if found.where("NOT proposed AND phrase <> ''").isEmpty():
-        return found.select("lang", "phrase", "n")
-    # Everything that may be frequent around the border's failures is counted at once, so this pass is the last.
-    more = counts(docs, proposed, Bitmap(found.where("phrase <> ''"))).where(F.col("n") >= least)
-    return found.select("lang", "phrase", "n").union(written(more, "phrases").select("lang", "phrase", "n"))
+    enough = F.col("n") >= max(1, round(expected - CAUTION * expected**0.5))
+    sample, nothing = docs.sample(fraction=SAMPLE, seed=1), Bitmap()
+    words = Bitmap(hashed(sample, nothing).where(enough))
+    proposed = Bitmap(hashed(sample, nothing, words).where(enough))
+    frequent = Bitmap(hashed(docs, proposed).where(F.col("n") >= least))
+    return exact(docs, proposed, frequent).where(F.col("n") >= least)
 
 
 def _joined(words: Column, start: Column, length: Column) -> Column:

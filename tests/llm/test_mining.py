@@ -37,10 +37,11 @@ def collocations_by_hand(rows, least, top):
     return sorted(found)
 
 
-@pytest.mark.parametrize("sample", [0.5, 1e-9])
-def test_collocations(spark, docs, no_docs, monkeypatch, sample):
-    """With next to no sample all frequent phrases are failures of the border."""
+@pytest.mark.parametrize(("sample", "bits"), [(0.5, phrases.BITS), (1e-9, phrases.BITS), (0.3, 1 << 15)])
+def test_collocations(spark, docs, no_docs, monkeypatch, sample, bits):
+    """With next to no sample all frequent phrases are failures of the border; in a small bitmap many phrases share bits."""
     monkeypatch.setattr(phrases, "SAMPLE", sample)
+    monkeypatch.setattr(phrases, "BITS", bits)
     rng = random.Random(2)
     word = lambda: rng.choice(["New", "new", "york", "tea", "a", "ü", "of", "le"])
     mark = lambda: rng.choice([" ", " ", " ", "  ", "\t", ", ", "\n", ". "])
