@@ -53,6 +53,7 @@ def n_best(edges: list[list[Edge]], n: int) -> list[tuple[float, list[object]]]:
     found: list[tuple[float, list[object]]] = []
     heap = [(-ahead[-1], 0, len(edges) - 1, 0.0, None)]
     count = 0
+    passed = [0] * len(edges)  # paths that went on from a position; the n best need no more than n of them
     while heap and len(found) < n:
         total, _, at, behind, path = heapq.heappop(heap)
         if at == 0:
@@ -62,6 +63,9 @@ def n_best(edges: list[list[Edge]], n: int) -> list[tuple[float, list[object]]]:
                 path = path[1]
             found.append((-total, items))
             continue
+        if passed[at] == n:
+            continue
+        passed[at] += 1
         for start, score, item in edges[at]:
             count += 1
             heapq.heappush(heap, (-(ahead[start] + score + behind), count, start, score + behind, (item, path)))

@@ -162,6 +162,14 @@ def test_segmentations_are_the_best_and_decode_to_the_text(docs):
     assert Counter((known(r.doc_id), r.text) for r in read) == Counter((known(i), t or "") for i, t in texts(docs))
 
 
+def test_long_runs_of_one_letter_are_cut_in_time():
+    """Nearly all ways to cut such a run score the same as others."""
+    edges = [[(k - n, -float(n % 3), n) for n in range(1, min(k, 12) + 1)] for k in range(100_001)]
+    found = segmentation.n_best(edges, 4)
+    assert [score for score, _ in found] == [-1.0] * 4  # 100,000 isn't a multiple of three
+    assert len({tuple(items) for _, items in found}) == 4 and all(sum(items) == 100_000 for _, items in found)
+
+
 def test_toxicity_learns_from_labels(spark, docs, no_docs):
     """Made-up insults mark the toxic texts."""
     plain = [(k, f"plain words number{k % 7} and more of them {'grumblo' * (k % 4 == 0)}", int(k % 4 == 0)) for k in range(400)]
