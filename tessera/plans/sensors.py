@@ -57,7 +57,7 @@ def episodes(timed: DataFrame, minutes: int = EPISODE_MINUTES) -> DataFrame:
 
 def congestion_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Congestion episodes per sensor, made of five-minute windows; late readings count."""
-    return episodes(traffic.timed_readings(traffic.messages(spark, base_dir)))
+    return episodes(traffic.timed_readings(traffic.readings(spark, base_dir)))
 
 
 def forecast(volumes: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def forecast(volumes: DataFrame) -> DataFrame:
 
 def traffic_volume_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Half-hourly vehicles of each sensor on the latest day, as forecast and as counted."""
-    timed = traffic.timed_readings(traffic.messages(spark, base_dir))
+    timed = traffic.timed_readings(traffic.readings(spark, base_dir))
     volumes = timed.groupBy("sensor_id", tumbling_start("event_time", 30).alias("window_start")).agg(F.sum("vehicle_count").cast("double").alias("value"))
     traffic.checkpoint_root(spark)
     return forecast(volumes.checkpoint())

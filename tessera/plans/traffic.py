@@ -28,7 +28,7 @@ from tessera.functions.scalars import (
 )
 from tessera.operators.ordered import exclusive_running_max, first_per_key, latest_per_key
 from tessera.operators.profile import describe_columns
-from tessera.session import checkpoint_root, read_table, scratch_path, spread
+from tessera.session import checkpoint_root, exists, read_table, scratch_path, spread, use_utc
 from tessera.sources.messages import write_messages
 
 # The five fields of a sensor message.
@@ -41,6 +41,12 @@ MESSAGE_SCHEMA = (
     .add("congestion_level", T.StringType())
 )
 
+# Sensor id that no message has; it proves that a payload ended where it should.
+END_MARK = "end of payload 7f3a1c9e52d84b06"
+
+# Folder beside the landed messages for their clean readings, written once for all metrics.
+CLEAN_TABLE = "clean_readings"
+
 STREAM_ORDER = ("broker_time", "msg_id")
 LATENESS_MINUTES = 10
 WINDOW_LENGTHS = (2, 5, 10, 30)
@@ -62,6 +68,16 @@ def messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return spread(raw, spark, "msg_id")
 
 
+def readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the metrics start from: the table of clean readings if ``base_dir``
+    holds one, else the landed messages."""
+    table = os.path.join(base_dir, CLEAN_TABLE)
+    if not exists(spark, table):
+        return messages(spark, base_dir)
+    use_utc(spark)
+    return spark.read.parquet(table).drop("event_date", "batch_id")
+
+
 # ---------------------------------------------------------------- cleaning
 
 
@@ -72,14 +88,15 @@ def decode(raw: DataFrame) -> DataFrame:
     null fields; a number of the wrong JSON type, or an infinite one, is null on its own.
     """
     text = F.col("value").cast("string")
-    # As the member of an object, a payload with anything after its own object is malformed.
-    whole = F.concat(F.lit('{"message":'), text, F.lit("}"))
-    parsed = F.from_json(whole, T.StructType().add("message", MESSAGE_SCHEMA), {"allowSingleQuotes": "false"})
-    data = F.when(F.is_valid_utf8(text), parsed["message"])
+    # Parsed as a list with one more message at its end, a payload that isn't exactly one object loses that end or its place.
+    ended = F.concat(F.lit("["), text, F.lit(f',{{"sensor_id":"{END_MARK}"}}]'))
+    parsed = F.from_json(ended, T.ArrayType(MESSAGE_SCHEMA), {"allowSingleQuotes": "false"})
+    whole = lambda found: (F.size(found) == 2) & (found[1]["sensor_id"] == END_MARK)
+    data = F.transform(F.array(parsed), lambda found: F.when(F.is_valid_utf8(text) & whole(found), found[0]))
     # Exploding a one-element array makes the parsed struct a generator output:
     # filters on its fields then stay above it instead of being inlined as one
     # JSON parse per referenced field, so each payload is parsed exactly once.
-    parsed = raw.select("msg_id", "broker_time", F.explode(F.array(data)).alias("_m"))
+    parsed = raw.select("msg_id", "broker_time", F.explode(data).alias("_m"))
     return parsed.select(
         "msg_id",
         "broker_time",
@@ -118,7 +135,10 @@ def clean_readings(raw: DataFrame) -> DataFrame:
 
 
 def timed_readings(raw: DataFrame) -> DataFrame:
-    """Clean readings with a parsed event time; the input of every metric."""
+    """Clean readings with a parsed event time; the input of every metric.
+    Rows of the table of clean readings are that already."""
+    if "value" not in raw.columns:
+        return raw
     return clean_readings(raw).where(F.col("event_time").isNotNull())
 
 
@@ -140,17 +160,18 @@ def traffic_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- lateness
 
 
-def with_watermark(timed: DataFrame) -> DataFrame:
-    """Add ``watermark``: the greatest event time among earlier readings in
-    stream order, minus the allowed lateness (null for the first reading).
+def with_watermark(raw: DataFrame) -> DataFrame:
+    """Timed readings with ``watermark``: the greatest event time among earlier ones
+    in stream order, minus the allowed lateness (null for the first reading).
 
     The running maximum reads its input three times (rows, per-second and
-    per-hour summaries), so the readings are first written once to the shared
-    checkpoint folder, as the clean-readings table would be, instead of being
-    decoded and deduplicated three times.
+    per-hour summaries), so readings that come from messages are first written
+    once to the shared checkpoint folder instead of being decoded three times.
     """
-    checkpoint_root(timed.sparkSession)
-    timed = timed.checkpoint(eager=True)
+    timed = timed_readings(raw)
+    if timed is not raw:
+        checkpoint_root(raw.sparkSession)
+        timed = timed.checkpoint(eager=True)
     d = exclusive_running_max(timed, "event_time", "broker_time", "msg_id", "_max_seen")
     return d.withColumn(
         "watermark", F.col("_max_seen") - F.expr(f"INTERVAL {LATENESS_MINUTES} MINUTES")
@@ -202,7 +223,7 @@ def metric_assignments(watermarked: DataFrame, only_counted: bool = True) -> Dat
 
 def late_rows(raw: DataFrame) -> DataFrame:
     """Readings the 10-minute watermark excludes, per window length."""
-    a = window_assignments(with_watermark(timed_readings(raw)))
+    a = window_assignments(with_watermark(raw))
     return a.where(~F.col("counted")).select(
         "msg_id",
         F.col("window_minutes").cast("int").alias("window_minutes"),
@@ -215,12 +236,12 @@ def late_rows(raw: DataFrame) -> DataFrame:
 
 def traffic_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean readings excluded as late, per window length."""
-    return late_rows(messages(spark, base_dir))
+    return late_rows(readings(spark, base_dir))
 
 
 def counted_rows(raw: DataFrame, minutes: int) -> DataFrame:
     """Readings counted for window length ``minutes``, with their window."""
-    return window_assignments(with_watermark(timed_readings(raw)), (minutes,)).where("counted")
+    return window_assignments(with_watermark(raw), (minutes,)).where("counted")
 
 
 # ---------------------------------------------------------------- window metrics
@@ -261,32 +282,32 @@ def speed_drop(ranges: DataFrame) -> DataFrame:
 
 def volume_5m(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total vehicles per sensor in each five-minute tumbling window."""
-    return volume(counted_rows(messages(spark, base_dir), 5))
+    return volume(counted_rows(readings(spark, base_dir), 5))
 
 
 def avg_speed_10m(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean reported speed per sensor in each ten-minute window."""
-    return avg_speed(counted_rows(messages(spark, base_dir), 10))
+    return avg_speed(counted_rows(readings(spark, base_dir), 10))
 
 
 def congestion_5m(spark: SparkSession, base_dir: str) -> DataFrame:
     """Vehicles on HIGH readings per sensor and five-minute window, and how many."""
-    return congestion(counted_rows(messages(spark, base_dir), 5))
+    return congestion(counted_rows(readings(spark, base_dir), 5))
 
 
 def speed_range_2m(spark: SparkSession, base_dir: str) -> DataFrame:
     """Highest and lowest speed per sensor in each two-minute window."""
-    return speed_range(counted_rows(messages(spark, base_dir), 2))
+    return speed_range(counted_rows(readings(spark, base_dir), 2))
 
 
 def speed_drop_alert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two-minute windows whose speed spread reaches half the top speed."""
-    return speed_drop(speed_range(counted_rows(messages(spark, base_dir), 2)))
+    return speed_drop(speed_range(counted_rows(readings(spark, base_dir), 2)))
 
 
 def busiest_30m(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total vehicles per sensor in each thirty-minute window."""
-    return volume(counted_rows(messages(spark, base_dir), 30))
+    return volume(counted_rows(readings(spark, base_dir), 30))
 
 
 def _metric_value(metric_rows: DataFrame) -> DataFrame:
@@ -314,19 +335,19 @@ def metric_value() -> F.Column:
 
 def window_metrics_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """All five metrics over the full history, every timed reading counted."""
-    rows = metric_assignments(timed_readings(messages(spark, base_dir)))
+    rows = metric_assignments(timed_readings(readings(spark, base_dir)))
     return _metric_value(rows)
 
 
 def window_metric_results(raw: DataFrame) -> DataFrame:
     """All five metrics over the readings the stream counts, long format."""
-    rows = metric_assignments(with_watermark(timed_readings(raw)))
+    rows = metric_assignments(with_watermark(raw))
     return _metric_value(rows)
 
 
 def sensor_latest_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per metric and sensor, the value of the window with the greatest end."""
-    results = window_metric_results(messages(spark, base_dir))
+    results = window_metric_results(readings(spark, base_dir))
     return latest_per_key(
         results, ["metric", "sensor_id"], "window_end", ["window_start", "window_end", "value"]
     )
@@ -342,7 +363,7 @@ def change_log(raw: DataFrame) -> DataFrame:
     up to and including it, i.e. what the live gauge showed after the trigger
     that carried the reading.
     """
-    rows = metric_assignments(with_watermark(timed_readings(raw)))
+    rows = metric_assignments(with_watermark(raw))
     w = (
         Window.partitionBy("metric", "sensor_id", "window_start")
         .orderBy(*STREAM_ORDER)
@@ -368,8 +389,12 @@ def change_log(raw: DataFrame) -> DataFrame:
 
 
 def gauge_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The log of gauge updates, one entry per update."""
-    return change_log(messages(spark, base_dir))
+    """The log of gauge updates that the monitor writes as it reads the landed topic, one entry per update."""
+    from tessera.streaming.monitor import landed_change_log
+
+    return landed_change_log(spark, os.path.join(base_dir, "traffic_messages.parque[t]")).drop("batch_id").select(
+        "msg_id", "metric", "sensor_id", "window_start", "window_end", "value", "updated_at"
+    )
 
 
 def gauge_state(raw: DataFrame) -> DataFrame:
@@ -380,7 +405,7 @@ def gauge_state(raw: DataFrame) -> DataFrame:
     the window's final metric: take the window of the last reading per gauge
     (an aggregate, no ranking window over a whole gauge) and join the metric.
     """
-    rows = metric_assignments(with_watermark(timed_readings(raw)))
+    rows = metric_assignments(with_watermark(raw))
     order = F.struct(*[F.col(c) for c in STREAM_ORDER])
     last = rows.groupBy("metric", "sensor_id").agg(
         F.max_by(F.col("window_start"), order).alias("window_start")
@@ -392,8 +417,8 @@ def gauge_state(raw: DataFrame) -> DataFrame:
 
 
 def sensor_gauge_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each sensor's current value of the five gauges."""
-    return gauge_state(messages(spark, base_dir))
+    """Each sensor's current value of the five gauges, from the monitor's log."""
+    return traffic_monitor_stream(spark, base_dir)
 
 
 def traffic_monitor_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -439,13 +464,13 @@ def scrape_samples(log: DataFrame, last_second: int, step: int = SAMPLE_SECONDS)
     )
 
 
-def samples(raw: DataFrame) -> DataFrame:
-    return scrape_samples(change_log(raw), last_sample_second(raw))
+def samples(spark: SparkSession, base_dir: str) -> DataFrame:
+    return scrape_samples(change_log(readings(spark, base_dir)), last_sample_second(messages(spark, base_dir)))
 
 
 def gauge_scrape_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every gauge sampled every 15 seconds of arrival time."""
-    return samples(messages(spark, base_dir))
+    return samples(spark, base_dir)
 
 
 # ---------------------------------------------------------------- dashboard
@@ -478,34 +503,23 @@ def trailing(series: DataFrame, seconds: int, how: str, step: int = SAMPLE_SECON
     return rows.select("sensor_id", "sample_time", value.alias("value"), "past").where(~F.col("past")).drop("past")
 
 
-def trailing_range(series: DataFrame, seconds: int, how: str) -> DataFrame:
-    """As ``trailing`` for series with irregular instants, by a range frame."""
-    w = (
-        Window.partitionBy("sensor_id")
-        .orderBy(F.unix_seconds("sample_time"))
-        .rangeBetween(-(seconds - 1), 0)
-    )
-    fn = F.sum if how == "sum" else F.avg
-    return series.select("sensor_id", "sample_time", fn("value").over(w).alias("value"))
-
-
-def _series(raw: DataFrame, metric: str) -> DataFrame:
-    return samples(raw).where(F.col("metric") == metric).drop("metric")
+def _series(spark: SparkSession, base_dir: str, metric: str) -> DataFrame:
+    return samples(spark, base_dir).where(F.col("metric") == metric).drop("metric")
 
 
 def dashboard_volume_5m(spark: SparkSession, base_dir: str) -> DataFrame:
     """Volume panel: trailing five-minute sum of the sampled volume gauge."""
-    return trailing(_series(messages(spark, base_dir), "volume_5m"), 300, "sum")
+    return trailing(_series(spark, base_dir, "volume_5m"), 300, "sum")
 
 
 def dashboard_congestion_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Heatmap panel: trailing five-minute sum of the sampled congestion gauge."""
-    return trailing(_series(messages(spark, base_dir), "congestion_5m"), 300, "sum")
+    return trailing(_series(spark, base_dir, "congestion_5m"), 300, "sum")
 
 
 def dashboard_speed_10m(spark: SparkSession, base_dir: str) -> DataFrame:
     """Speed panel: trailing ten-minute mean of the sampled speed gauge."""
-    return trailing(_series(messages(spark, base_dir), "avg_speed_10m"), 600, "avg")
+    return trailing(_series(spark, base_dir, "avg_speed_10m"), 600, "avg")
 
 
 def top_per_instant(scores: DataFrame, k: int = 3) -> DataFrame:
@@ -515,42 +529,27 @@ def top_per_instant(scores: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("sample_time", F.col("rank").cast("int"), "sensor_id", "score")
 
 
-def busiest_top3(raw: DataFrame) -> DataFrame:
-    sums = trailing(_series(raw, "busiest_30m"), 1800, "sum").withColumnRenamed("value", "score")
-    return top_per_instant(sums, 3)
-
-
 def dashboard_busiest_top3(spark: SparkSession, base_dir: str) -> DataFrame:
     """Leaderboard panel: the three busiest sensors at every sample instant."""
-    return busiest_top3(messages(spark, base_dir))
-
-
-def leaderboard(top3: DataFrame, instant_second: int) -> DataFrame:
-    at = top3.where(F.col("sample_time") == F.timestamp_seconds(F.lit(instant_second)))
-    return at.select(F.col("sensor_id").alias("sensor_name"), F.col("score").alias("vehicle_count"))
+    sums = trailing(_series(spark, base_dir, "busiest_30m"), 1800, "sum").withColumnRenamed("value", "score")
+    return top_per_instant(sums, 3)
 
 
 def busiest_leaderboard(spark: SparkSession, base_dir: str, instant_second: int | None = None) -> DataFrame:
-    """The leaderboard table at one instant, by default the last sample instant."""
-    raw = messages(spark, base_dir)
-    if instant_second is None:
-        instant_second = last_sample_second(raw)
-    return leaderboard(busiest_top3(raw), instant_second)
-
+    """The leaderboard table at one instant, by default the last sample instant.
 
-DISPLAY_HEADERS = {"sensor_name": "Sensor Name", "vehicle_count": "Vehicle Count"}
-
-
-def leaderboard_display(board: DataFrame) -> DataFrame:
-    """The leaderboard with its display headers, as the table panel shows it."""
-    return board.select(*[F.col(c).alias(h) for c, h in DISPLAY_HEADERS.items()])
-
-
-def aggregate_by_label(series: DataFrame, labels: list[str], how: str = "sum") -> DataFrame:
-    """Sum or average series at each instant per label set, dropping other
-    labels (a gauge keyed by sensor alone is left as it is)."""
-    fn = F.sum if how == "sum" else F.avg
-    return series.groupBy("sample_time", *labels).agg(fn("value").alias("value"))
+    A gauge is sampled at every instant from its first one on, so the sensors
+    shown are those with a sample in the 30 minutes before the instant, and only
+    these samples are summed.
+    """
+    if instant_second is None:
+        instant_second = last_sample_second(messages(spark, base_dir))
+    log = change_log(readings(spark, base_dir)).where("metric = 'busiest_30m'")
+    log = log.where(F.col("updated_at") <= F.timestamp_seconds(F.lit(instant_second)))
+    recent = scrape_samples(log, instant_second).where(F.col("sample_time") > F.timestamp_seconds(F.lit(instant_second - 1800)))
+    sums = recent.groupBy("sensor_id").agg(F.sum("value").alias("vehicle_count"))
+    top = sums.orderBy(F.desc("vehicle_count"), "sensor_id").limit(3)
+    return top.select(F.col("sensor_id").alias("sensor_name"), "vehicle_count")
 
 
 def traffic_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -559,7 +558,7 @@ def traffic_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     # The four panels share one change log: write it once to the shared
     # checkpoint folder rather than recomputing the stream rules per panel.
     checkpoint_root(spark)
-    log = change_log(raw).checkpoint(eager=True)
+    log = change_log(readings(spark, base_dir)).checkpoint(eager=True)
     s = scrape_samples(log, last_sample_second(raw))
     volume_panel = trailing(s.where("metric = 'volume_5m'").drop("metric"), 300, "sum")
     heat_panel = trailing(s.where("metric = 'congestion_5m'").drop("metric"), 300, "sum")
@@ -596,7 +595,7 @@ def message_outcomes(raw: DataFrame) -> DataFrame:
         empty = empty & F.col(c).isNull()
     clean_ids = clean_readings(raw).select("msg_id", F.lit(True).alias("_first"))
     late = (
-        window_assignments(with_watermark(timed_readings(raw)), (5,))
+        window_assignments(with_watermark(raw), (5,))
         .select("msg_id", F.col("counted").alias("_counted"))
     )
     joined = decoded.join(clean_ids, "msg_id", "left").join(late, "msg_id", "left")
@@ -667,7 +666,7 @@ def publish_json(readings: DataFrame) -> DataFrame:
 
 def traffic_publish_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean readings as JSON messages, published to a text folder under the shared scratch folder."""
-    found = publish_json(timed_readings(messages(spark, base_dir)))
+    found = publish_json(timed_readings(readings(spark, base_dir)))
     write_messages(found, scratch_path(spark, "published"))
     return found.select("msg_id", "value")
 
@@ -698,4 +697,4 @@ def log_lines(log: DataFrame) -> DataFrame:
 
 def metric_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The job's console lines for every gauge update."""
-    return log_lines(change_log(messages(spark, base_dir)))
+    return log_lines(change_log(readings(spark, base_dir)))

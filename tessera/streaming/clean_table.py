@@ -8,6 +8,9 @@ touches are read, by partition pruning), and writes its rows under
 after a failure rewrites exactly its own partitions and ignores its own
 earlier partial output, so the table holds every clean reading exactly once
 whatever stops and restarts happen.
+
+Written beside the landed messages, as ``clean_readings``, the table is what the
+traffic metrics read instead of the messages.
 """
 
 from __future__ import annotations
@@ -20,13 +23,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.ordered import first_per_key
-from tessera.session import spread
-from tessera.plans.traffic import STREAM_ORDER, decode, validity
+from tessera.session import exists, scratch_path, spread, use_utc
+from tessera.plans.traffic import CLEAN_TABLE, STREAM_ORDER, decode, validity
 from tessera.streaming.monitor import message_stream
 
 CLEAN_SCHEMA = T.StructType(
     [
         T.StructField("msg_id", T.LongType()),
+        T.StructField("broker_time", T.TimestampType()),
         T.StructField("sensor_id", T.StringType()),
         T.StructField("event_time", T.TimestampType()),
         T.StructField("vehicle_count", T.IntegerType()),
@@ -50,7 +54,7 @@ def _writer(spark: SparkSession, table: str):
             if not dates:
                 return
             fresh = first
-            if _exists(spark, table):
+            if exists(spark, table):
                 seen = (
                     spark.read.schema(CLEAN_SCHEMA)
                     .parquet(table)
@@ -59,7 +63,7 @@ def _writer(spark: SparkSession, table: str):
                 )
                 fresh = first.join(seen, ["sensor_id", "event_time"], "left_anti")
             (
-                fresh.select(*COLUMNS, F.lit(batch_id).cast("long").alias("batch_id"))
+                fresh.select("broker_time", *COLUMNS, F.lit(batch_id).cast("long").alias("batch_id"))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("event_date", "batch_id")
@@ -71,13 +75,6 @@ def _writer(spark: SparkSession, table: str):
     return write
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def start_clean_table(
     spark: SparkSession,
     messages: DataFrame,
@@ -102,7 +99,7 @@ def read_clean_table(spark: SparkSession, table: str) -> DataFrame:
 def write_clean_table(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the clean-table stream over the landed messages at ``source`` until
     all available input is processed, and return the table."""
-    table = os.path.join(root, "clean_readings")
+    table = os.path.join(root, CLEAN_TABLE)
     query = start_clean_table(
         spark,
         message_stream(spark, source, max_files_per_trigger=max_files_per_trigger),
@@ -116,8 +113,6 @@ def write_clean_table(spark: SparkSession, source: str, root: str, max_files_per
 def traffic_clean_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean readings of the landed topic, written once by the restartable
     stream into a folder under the shared checkpoint directory."""
-    from tessera.session import scratch_path, use_utc
-
     use_utc(spark)
     source = os.path.join(base_dir, "traffic_messages.parque[t]")
     return write_clean_table(spark, source, scratch_path(spark, "clean-readings"))

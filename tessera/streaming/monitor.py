@@ -1,8 +1,8 @@
 """The live traffic monitor as Structured Streaming queries.
 
 ``message_stream`` subscribes to the sensor topic (or replays landed message
-files); ``start_monitor`` runs the five window metrics as separate queries,
-each with its own checkpoint, all started together.  Every reading that a
+files); ``start_monitor`` keeps the five window metrics in one query, so a
+message is decoded and deduplicated once.  Every reading that a
 metric counts is one gauge update in a change log, however many messages a
 trigger carries.  The log has one Parquet partition per (metric, batch id),
 written with dynamic partition overwrite, so a retried batch replaces its own
@@ -13,8 +13,8 @@ Rules, in order: decode, validate, keep the first reading per (sensor_id,
 timestamp text) with unbounded state (a late first copy still suppresses later
 copies), then judge lateness reading by reading: against the greatest event
 time of all clean readings before it, not only HIGH ones, minus 10 minutes.
-Between triggers each metric keeps that event time and the running values of
-its open windows.  For very large key spaces, configure the RocksDB state
+Between triggers the monitor keeps that event time and the running values of
+open windows.  For very large key spaces, configure the RocksDB state
 store provider.
 """
 
@@ -28,12 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.functions.scalars import relative_drop, threshold_or_zero
 from tessera.operators.ordered import exclusive_running_max, latest_per_key
 from tessera.plans.traffic import (
-    DROP_THRESHOLD,
     LATENESS_MINUTES,
-    METRICS,
     STREAM_ORDER,
     decode,
     metric_assignments,
@@ -69,10 +66,10 @@ LOG_SCHEMA = T.StructType(
 
 # What a metric keeps between triggers: a row per open window, and one without a sensor for the greatest event time.
 STATE_SCHEMA = (
-    "sensor_id string, window_start timestamp, window_end timestamp, vehicles long, readings long, speeds double, "
+    "metric string, sensor_id string, window_start timestamp, window_end timestamp, vehicles long, readings long, speeds double, "
     "top double, low double, seen long, batch_id long, slot int"
 )
-_WINDOW = ("sensor_id", "window_start", "window_end")
+_WINDOW = ("metric", "sensor_id", "window_start", "window_end")
 
 
 def message_stream(
@@ -103,56 +100,6 @@ def message_stream(
     return reader.format(fmt).load(source).select("msg_id", "broker_time", "value")
 
 
-def clean_stream(messages: DataFrame, bounded_state: bool = False) -> DataFrame:
-    """Decoded, validated, deduplicated readings with a watermark, as input of ``metric_stream``.
-
-    By default deduplication precedes the watermark, so its state holds every
-    key ever seen and a late first copy still suppresses later copies.
-    ``bounded_state=True`` applies the watermark first and deduplicates within
-    it, which evicts old keys but drops late readings before deduplication.
-    """
-    readings = decode(messages).where(validity())
-    if bounded_state:
-        timed = readings.where(F.col("event_time").isNotNull())
-        timed = timed.withWatermark("event_time", f"{LATENESS_MINUTES} minutes")
-        return timed.dropDuplicatesWithinWatermark(["sensor_id", "timestamp"])
-    deduped = readings.dropDuplicates(["sensor_id", "timestamp"])
-    timed = deduped.where(F.col("event_time").isNotNull())
-    return timed.withWatermark("event_time", f"{LATENESS_MINUTES} minutes")
-
-
-def metric_stream(clean: DataFrame, metric: str, minutes: int, high_only: bool) -> DataFrame:
-    """Windowed aggregate of one metric, with the last reading (stream order) of
-    each window.  It gives one value per window and trigger and judges lateness
-    per trigger; the monitor's change log has every update."""
-    rows = clean
-    if high_only:
-        is_high = F.when(F.col("event_time").isNotNull(), F.col("congestion_level") == F.lit("HIGH"))
-        rows = rows.where(F.coalesce(is_high, F.lit(False)))
-    speed = F.col("average_speed").cast("double")
-    agg = rows.groupBy(F.window("event_time", f"{minutes} minutes"), "sensor_id").agg(
-        F.sum("vehicle_count").cast("double").alias("_sum"),
-        F.avg(speed).alias("_avg"),
-        F.max(speed).alias("_max"),
-        F.min(speed).alias("_min"),
-        F.max(F.struct("broker_time", "msg_id")).alias("_last"),
-    )
-    if metric == "avg_speed_10m":
-        value = F.col("_avg")
-    elif metric == "speed_drop_alert":
-        value = threshold_or_zero(relative_drop("_max", "_min"), DROP_THRESHOLD)
-    else:
-        value = F.col("_sum")
-    return agg.select(
-        F.col("_last.msg_id").alias("msg_id"),
-        "sensor_id",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        value.alias("value"),
-        F.col("_last.broker_time").alias("updated_at"),
-    )
-
-
 def first_readings(messages: DataFrame, bounded_state: bool = False) -> DataFrame:
     """Clean readings with an event time, each in the trigger that brings its key first.
 
@@ -173,28 +120,28 @@ def first_readings(messages: DataFrame, bounded_state: bool = False) -> DataFram
     return found.where(F.col("_from") == F.col("_to")).select(*keys, "_first.*")
 
 
-def _running(rows: DataFrame, metric: str) -> DataFrame:
+def _running(rows: DataFrame) -> DataFrame:
     """The gauge update of each reading in ``rows``; rows without ``msg_id`` are what earlier triggers add to a window."""
     so_far = Window.partitionBy(*_WINDOW).orderBy("updated_at", "msg_id").rowsBetween(Window.unboundedPreceding, 0)
     running = rows.select(
-        "msg_id", *_WINDOW, "updated_at", F.lit(metric).alias("metric"),
+        "msg_id", *_WINDOW, "updated_at",
         F.sum("vehicles").over(so_far).cast("double").alias("_sum"),
         (F.sum("speeds").over(so_far) / F.sum("readings").over(so_far)).alias("_avg"),
         F.max("top").over(so_far).alias("_max"),
         F.min("low").over(so_far).alias("_min"),
     )
     return running.where(F.col("msg_id").isNotNull()).select(
-        "msg_id", *_WINDOW, metric_value().alias("value"), "updated_at", "metric"
+        "msg_id", *_WINDOW, metric_value().alias("value"), "updated_at"
     )
 
 
-def log_writer(root: str, metric: str) -> Callable[[DataFrame, int], None]:
+def log_writer(root: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink: each counted reading becomes a gauge update in ``root/log``.
 
     The state for the next trigger goes to ``root/state``, in two slots taken in
     turn: a retried batch finds the state it started from untouched.
     """
-    log_root, state_root = os.path.join(root, "log"), os.path.join(root, "state", metric)
+    log_root, state_root = os.path.join(root, "log"), os.path.join(root, "state")
 
     def append(rows: DataFrame, path: str, *parts: str) -> None:
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
@@ -216,7 +163,7 @@ def log_writer(root: str, metric: str) -> Callable[[DataFrame, int], None]:
         ordered = exclusive_running_max(batch, "event_time", *STREAM_ORDER, "_seen")
         ordered = ordered.withColumn("watermark", F.greatest("_seen", instant(seen)) - lateness)
         speed = F.col("average_speed").cast("double")
-        counted = metric_assignments(ordered).where(F.col("metric") == metric).select(
+        counted = metric_assignments(ordered).select(
             "msg_id", *_WINDOW, F.col("broker_time").alias("updated_at"),
             F.col("vehicle_count").cast("long").alias("vehicles"), F.lit(1).cast("long").alias("readings"),
             speed.alias("speeds"), speed.alias("top"), speed.alias("low"),
@@ -224,7 +171,7 @@ def log_writer(root: str, metric: str) -> Callable[[DataFrame, int], None]:
         carried = before.where(F.col("sensor_id").isNotNull()).drop("seen")
         rows = counted.unionByName(carried, allowMissingColumns=True).persist()
         try:
-            append(_running(rows, metric).withColumn("batch_id", F.lit(batch_id).cast("long")), log_root, "metric", "batch_id")
+            append(_running(rows).withColumn("batch_id", F.lit(batch_id).cast("long")), log_root, "metric", "batch_id")
             sums = [F.sum(c).alias(c) for c in ("vehicles", "readings", "speeds")]
             windows = rows.groupBy(*_WINDOW).agg(*sums, F.max("top").alias("top"), F.min("low").alias("low"))
             windows = windows.where(F.col("window_end") > instant(newest) - lateness)
@@ -244,21 +191,20 @@ def start_monitor(
     root: str,
     trigger: dict | None = None,
     bounded_state: bool = False,
-) -> list[StreamingQuery]:
-    """Start the five metric queries; the change log goes to ``root/log``."""
-    readings = first_readings(messages, bounded_state)
-    queries = []
-    for metric, _, _ in METRICS:
-        writer = (
-            readings.writeStream.outputMode("update")
-            .queryName(f"gauge_{metric}")
-            .option("checkpointLocation", os.path.join(root, "checkpoints", metric))
-            .foreachBatch(log_writer(root, metric))
-        )
-        if trigger:
-            writer = writer.trigger(**trigger)
-        queries.append(writer.start())
-    return queries
+) -> StreamingQuery:
+    """Start the monitor; the change log of all five metrics goes to ``root/log``.
+
+    One query decodes and deduplicates each message once for all of them.
+    """
+    writer = (
+        first_readings(messages, bounded_state).writeStream.outputMode("update")
+        .queryName("traffic_gauges")
+        .option("checkpointLocation", os.path.join(root, "checkpoint"))
+        .foreachBatch(log_writer(root))
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
 
 
 def read_change_log(spark: SparkSession, root: str) -> DataFrame:
@@ -272,18 +218,22 @@ def gauge_state_from_log(log: DataFrame) -> DataFrame:
     return latest_per_key(ordered, ["metric", "sensor_id"], "_order", ["window_start", "window_end", "value"])
 
 
-def landed_gauge_state(spark: SparkSession, source: str) -> DataFrame:
-    """Gauge state after the monitor has read the landed messages at ``source`` as a stream,
-    from the change log it wrote to a folder under the shared checkpoint directory."""
+def landed_change_log(spark: SparkSession, source: str) -> DataFrame:
+    """The change log that the monitor writes, to a folder under the shared checkpoint directory, when it has read the
+    landed messages at ``source`` as a stream."""
     use_utc(spark)
     root = scratch_path(spark, "traffic-monitor")
-    # Each metric commits one state file per shuffle partition, so one pass takes as many as run at once.
+    # The state store commits one file per shuffle partition, so one pass takes as many as run at once.
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
     try:
-        queries = start_monitor(spark, message_stream(spark, source), root, trigger={"availableNow": True})
+        query = start_monitor(spark, message_stream(spark, source), root, trigger={"availableNow": True})
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
-    for query in queries:
-        query.awaitTermination()
-    return gauge_state_from_log(read_change_log(spark, root))
+    query.awaitTermination()
+    return read_change_log(spark, root)
+
+
+def landed_gauge_state(spark: SparkSession, source: str) -> DataFrame:
+    """Gauge state after the monitor has read the landed messages at ``source``."""
+    return gauge_state_from_log(landed_change_log(spark, source))

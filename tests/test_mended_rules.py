@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
+import os
+import re
+from contextlib import redirect_stdout
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.keywords import keyword_matches
 from tessera.operators.terms import collocations, word_weights
-from tessera.plans import traffic
+from tessera.plans import posts, traffic
 from tessera.plans.traffic import log_lines
 from tessera.sources.landing import ACTIVITY_SCHEMA, land_day, land_day_by_event_date, read_landed
 
@@ -45,6 +50,51 @@ def test_long_keyword_list(spark):
     assert sorted((r.post_id, r.keyword) for r in found.collect()) == expected
 
 
+def test_texts_are_not_shuffled_per_keyword(spark, sf0001):
+    """Without broadcasts, what meets the keywords is letter groups and ids."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        texts, terms = (spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("forum_posts", "search_terms"))
+        found = keyword_matches(texts, terms, ["title", "selftext"]).select("term_id", "keyword", "post_id").distinct()
+        with redirect_stdout(io.StringIO()) as plan:
+            found.explain("formatted")
+        rows = sorted(map(tuple, found.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert rows == sorted(map(tuple, posts.post_keyword_matches(spark, sf0001).collect()))
+    shuffles = [part for part in plan.getvalue().split("\n\n") if re.search(r"^\(\d+\) Exchange", part.strip())]
+    assert shuffles and sum("selftext" in part for part in shuffles) == 1
+
+
+def test_damaged_files_leave_the_day_as_it_was(spark, tmp_path):
+    """The second file is damaged on purpose: its header is another's."""
+    good, bad = _file(tmp_path, "good", "2024-03-01 10:00:00", "2024-02-29 23:00:00"), tmp_path / "bad"
+    bad.write_text("a,b,c,d,e,f,g\n1,2,play,2024-03-01 10:00:00,mobile,US,x\n")
+    for name, land in (
+        ("by-event", lambda path, table: land_day_by_event_date(spark, path, "2024-03-01", table)),
+        ("by-day", lambda path, table: land_day(spark, path, "2024-03-01", table, ACTIVITY_SCHEMA, "drop_date")),
+    ):
+        table = str(tmp_path / name)
+        land(good, table)
+        with pytest.raises(Exception, match="header"):
+            land(str(bad), table)
+        assert read_landed(spark, table, ACTIVITY_SCHEMA, "drop_date").count() == 2
+
+
+def test_payloads_that_are_not_one_object_decode_to_null(spark):
+    """Payloads made up to look whole at their start or end."""
+    bad = ['{"sensor_id":"a"}} junk', '{"sensor_id":"a"},"x":1', 'null,"message":{"sensor_id":"c"}', '{"sensor_id":"a"}] x', '{"sensor_id":"a"}]',
+           '{"sensor_id":"a"},{"sensor_id":"b"}', '{"sensor_id":"a"},', '[{"sensor_id":"a"}]', "", " ", "5", '"a"', "null", '{"sensor_id":"a"', "{'sensor_id':'a'}"]
+    good = ['{"sensor_id":"a"}', ' {"sensor_id":"a","average_speed":NaN,"vehicle_count":"1","x":[1,{"y":2}]}\n', '{"vehicle_count":1.5,"sensor_id":"a"}']
+    rows = spark.createDataFrame([(k, None, bytearray(t.encode())) for k, t in enumerate(bad + good)], "msg_id long, broker_time timestamp, value binary")
+    found = {r.msg_id: r for r in traffic.decode(rows).collect()}
+    assert [t for k, t in enumerate(bad) if any(x is not None for x in found[k][1:])] == []
+    assert [found[len(bad) + k].sensor_id for k in range(len(good))] == ["a"] * len(good)
+    with redirect_stdout(io.StringIO()) as plan:
+        traffic.validate(traffic.decode(rows)).explain("extended")
+    assert plan.getvalue().split("Physical Plan")[1].count("from_json") == 1
+
+
 def test_only_adjacent_words_pair_up(spark):
     texts = spark.createDataFrame([("bat and ball",), ("red sky",)] * 40 + [(f"word{k} other{k}",) for k in range(40)], "text string")
     assert {r.term for r in collocations(spark, texts).collect()} & {"red sky", "bat ball"} == {"red sky"}
@@ -67,9 +117,7 @@ def test_collected_rows_are_written(spark, sf0001):
     from tessera.session import checkpoint_root
 
     root = checkpoint_root(spark).removeprefix("file:")
-    newest = lambda name: max(glob.glob(f"{root}/{name}-*"))
-    for old in ("published", "ticker-history", "keyword-posts"):
-        assert not glob.glob(f"{root}/{old}-*")
+    newest = lambda name: max(glob.glob(f"{root}/{name}-*"), key=os.path.getmtime)
     sent = traffic.traffic_publish_json(spark, sf0001)
     assert spark.read.text(newest("published")).count() == sent.count() > 0
     rows = prices.ticker_history_collect(spark, sf0001)

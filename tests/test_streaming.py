@@ -6,9 +6,12 @@ The sensor messages are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import io
 import json
 import os
+import shutil
 import tempfile
+from contextlib import redirect_stdout
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -56,6 +59,12 @@ def _write_files(folder, items, start=0):
         os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
 
 
+def plan_of(rows):
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    return plan.getvalue()
+
+
 def _batch_messages(spark, items):
     rows = [(k, BASE + dt.timedelta(seconds=s), b) for k, (s, b) in enumerate(items)]
     return spark.createDataFrame(rows, "msg_id long, broker_time timestamp, value binary")
@@ -67,8 +76,7 @@ def test_monitor_one_message_per_trigger_equals_batch_state(spark):
     src = os.path.join(root, "messages")
     _write_files(src, items)
     stream = monitor.message_stream(spark, src, max_files_per_trigger=1)
-    for q in monitor.start_monitor(spark, stream, os.path.join(root, "job"), trigger={"availableNow": True}):
-        q.awaitTermination()
+    monitor.start_monitor(spark, stream, os.path.join(root, "job"), trigger={"availableNow": True}).awaitTermination()
     log = monitor.read_change_log(spark, os.path.join(root, "job"))
     state = {(r.metric, r.sensor_id): (r.window_start, r.value)
              for r in monitor.gauge_state_from_log(log).collect()}
@@ -89,8 +97,7 @@ def test_monitor_logs_every_update_whatever_a_trigger_carries(spark, per_trigger
     for start, stop in ((0, 10), (10, len(items))):
         _write_files(src, items[start:stop], start=start)
         stream = monitor.message_stream(spark, src, max_files_per_trigger=per_trigger)
-        for q in monitor.start_monitor(spark, stream, job, trigger={"availableNow": True}):
-            q.awaitTermination()
+        monitor.start_monitor(spark, stream, job, trigger={"availableNow": True}).awaitTermination()
     log, raw = monitor.read_change_log(spark, job), _batch_messages(spark, items)
     entries = lambda rows: sorted((r.metric, r.msg_id, r.sensor_id, r.window_start, round(r.value, 9)) for r in rows.collect())
     assert entries(log) == entries(traffic.change_log(raw))
@@ -98,21 +105,16 @@ def test_monitor_logs_every_update_whatever_a_trigger_carries(spark, per_trigger
     assert gauges(monitor.gauge_state_from_log(log)) == gauges(traffic.gauge_state(raw))
 
 
-def test_congestion_filter_stays_above_the_watermark(spark):
-    root = tempfile.mkdtemp(prefix="run-plan-")
-    src = os.path.join(root, "messages")
-    _write_files(src, _sequence()[:2])
-    clean = monitor.clean_stream(monitor.message_stream(spark, src))
-    query = (
-        monitor.metric_stream(clean, "congestion_5m", 5, True)
-        .writeStream.format("memory").queryName("congestion_plan").outputMode("update")
-        .option("checkpointLocation", os.path.join(root, "checkpoint"))
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    plan = query._jsq.explainInternal(True)
-    optimized = plan[plan.index("== Optimized Logical Plan =="):plan.index("== Physical Plan ==")]
-    assert optimized.index("HIGH") < optimized.index("EventTimeWatermark")
+def test_metrics_read_the_clean_table_where_there_is_one(spark, sf0001, tmp_path):
+    base = str(tmp_path)
+    shutil.copy(os.path.join(sf0001, "traffic_messages.parquet"), base)
+    jobs = [traffic.volume_5m, traffic.traffic_late_rows, traffic.sensor_latest_window, traffic.busiest_leaderboard]
+    results = lambda: [sorted(map(str, job(spark, base).collect())) for job in jobs]
+    assert "from_json" in plan_of(traffic.timed_readings(traffic.readings(spark, base)))
+    before = results()
+    clean_table.write_clean_table(spark, os.path.join(base, "traffic_messages.parque[t]"), base)
+    assert "from_json" not in plan_of(traffic.timed_readings(traffic.readings(spark, base)))
+    assert results() == before
 
 
 def test_clean_table_survives_restart_and_batch_retry(spark):
@@ -143,13 +145,11 @@ def test_monitor_resumes_from_checkpoints_after_a_stop(spark):
     src = os.path.join(root, "messages")
     job = os.path.join(root, "job")
     _write_files(src, items[:6])
-    for q in monitor.start_monitor(spark, monitor.message_stream(spark, src, max_files_per_trigger=1), job,
-                                   trigger={"availableNow": True}):
-        q.awaitTermination()
+    monitor.start_monitor(spark, monitor.message_stream(spark, src, max_files_per_trigger=1), job,
+                                   trigger={"availableNow": True}).awaitTermination()
     _write_files(src, items[6:], start=6)
-    for q in monitor.start_monitor(spark, monitor.message_stream(spark, src, max_files_per_trigger=1), job,
-                                   trigger={"availableNow": True}):
-        q.awaitTermination()
+    monitor.start_monitor(spark, monitor.message_stream(spark, src, max_files_per_trigger=1), job,
+                                   trigger={"availableNow": True}).awaitTermination()
     log = monitor.read_change_log(spark, job)
     raw = _batch_messages(spark, items)
     got = sorted((r.msg_id, r.metric, round(r.value, 9)) for r in log.collect())
