@@ -152,10 +152,11 @@ def classifier(rows: DataFrame, labels: DataFrame, terms: int) -> tuple[float, l
 def with_scores(docs: DataFrame, labels: DataFrame, keep: list[str]) -> DataFrame:
     """The columns ``keep`` of ``docs`` as the struct ``row``, with ``score``, the chance that ``text`` is toxic.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (1 or 0) of documents to learn from; null labels are left out. A null or empty text is
+    ``labels`` has ``doc_id`` and ``toxic`` (1 or 0) of documents to learn from; null labels are left out, and
+    a document with both labels counts as toxic. A null or empty text is
     scored like one without terms, repeated rows each get their score, and without a toxic label all scores are 0.
     """
-    labels = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("long").alias("toxic")).dropDuplicates(["doc_id"])
+    labels = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
     # Labels may cover far more than these documents; the sample is drawn from those that have one here.
     here = labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     some = here.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)

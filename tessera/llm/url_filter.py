@@ -105,7 +105,9 @@ def judged(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     host, path = host_and_path(F.col("url"))
     lengths = sorted({len(r) - r.index("/") for r in rules}, reverse=True)
     labels = F.split("host", r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
+    deepest = max((r[: r.index("/")].count(".") + 1 for r in rules), default=1)  # no rule fits more labels of a host
+    first = F.greatest(F.lit(1), F.size(labels) - deepest + 1)
+    hosts = F.transform(F.sequence(first, F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
     starts = F.filter(F.array(*(F.substring("path", 1, n) for n in lengths)), lambda p: p != "")
     keys = F.flatten(F.transform(hosts, lambda h: F.transform(F.array_distinct(starts), lambda p: F.concat(h, p))))
     pages = pages.withColumns({"host": host, "path": path})

@@ -189,3 +189,21 @@ def test_toxicity_learns_where_labels_cover_many_other_documents(spark, monkeypa
     others = spark.range(1000, 400_000).select(F.col("id").alias("doc_id"), F.lit(0).alias("toxic"))
     scores = toxicity.with_scores(rows, rows.select("doc_id", "toxic").union(others), ["toxic"]).collect()
     assert len(scores) == 400 and all((r.score >= 0.5) == (r.row.toxic == 1) for r in scores)
+
+
+def test_of_two_labels_the_toxic_one_counts(spark):
+    """Made-up insults mark the toxic texts, whose ids have both labels."""
+    rows = spark.createDataFrame([(k, f"plain words number{k % 7} {'grumblo' * (k % 4 == 0)}", int(k % 4 == 0)) for k in range(400)], "doc_id long, text string, toxic int")
+    labels = rows.select("doc_id", "toxic").union(rows.where("toxic = 1").select("doc_id", F.lit(0)))
+    assert all((r.score >= 0.5) == (r.row.toxic == 1) for r in toxicity.with_scores(rows, labels, ["toxic"]).collect())
+
+
+def test_passage_stage_returns_the_columns_that_it_got(spark, docs, no_docs):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    rows = docs.drop("n_chars").withColumn("n_removed", F.lit("own"))
+    found = corpus_pipeline.passages(spark, rows, "")
+    assert found.columns == rows.columns
+    assert found.count() == rows.count() == found.where("n_removed = 'own'").count()
+    left = corpus_pipeline.passages(spark, docs, "").where("doc_id = 107").first()
+    assert left.n_chars == len(left.text) < len(docs.where("doc_id = 107").first().text)
+    assert corpus_pipeline.passages(spark, no_docs, "").count() == 0

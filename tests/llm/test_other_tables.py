@@ -47,6 +47,7 @@ def test_longest_rule_wins(spark):
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com": ("example.com", "", None, "allow"),
         "x://b.net/fr/?q://c": ("b.net", "/fr/", "net/fr/", "block"),
+        "http://" + "a." * 8000 + "example.com/en/": ("a." * 8000 + "example.com", "/en/", "example.com/en/", "block"),
         "no url": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
