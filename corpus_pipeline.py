@@ -30,9 +30,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cuts passages of 50 words and more that an earlier document has."""
-    left = substrings.without_repeats(docs).drop("n_removed")
-    return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """Cuts passages of 50 words and more that an earlier document has, and counts ``n_chars`` anew where there is one.
+
+    Null and blank texts, repeated rows and all other columns stay as they are.
+    """
+    own = docs.withColumnRenamed("n_removed", "_n_removed")  # a column that the cut would replace
+    left = substrings.without_repeats(own).drop("n_removed").withColumnRenamed("_n_removed", "n_removed")
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(*docs.columns)
 
 
 def windows(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -237,8 +237,3 @@ def describe_columns(
         "p50": "double", "p75": "double", "max": "double",
     }
     return out.select(*groups, "column_name", *[F.col(s).cast(typed[s]).alias(s) for s in ALL_STATS])
-
-
-def select_statistics(profile: DataFrame, stats: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
-    """Keep some statistics of a profile; Catalyst prunes the unused aggregates."""
-    return profile.select(*groups, "column_name", *stats)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.profile import numeric_profile, select_statistics
+from tessera.operators.profile import numeric_profile
 from tessera.operators.relational import merge_override, missing_keys
 from tessera.session import read_table, scratch_path
 from tessera.sources.csv import write_csv
@@ -154,11 +154,6 @@ def ticker_profile_approx(spark: SparkSession, base_dir: str, accuracy: int = 10
              F.col("_q")[2].alias("p75"), "max")
 
 
-def selected_ticker_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The profiling notebook's view: mean, min, max and std of the full profile."""
-    return select_statistics(ticker_describe(spark, base_dir), ["mean", "min", "max", "std"], ["ticker"])
-
-
 def daily_returns(prices: DataFrame) -> DataFrame:
     """One row per ticker and day with a usable close, with the close before it (``since``, null for the first) and ``gain``."""
     closes = prices.where((F.col("close") > 0) & (F.col("close") < float("inf"))).dropDuplicates(["ticker", "trade_date"])

@@ -21,7 +21,7 @@ def dataset_profile_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("count"),
         F.col("weight"),
     )
-    ticker_part = prices.selected_ticker_stats(spark, base_dir).withColumn("section", F.lit("prices"))
+    ticker_part = prices.ticker_profile(spark, base_dir).withColumn("section", F.lit("prices"))
     pair = matches.pair_matches(matches.matches(spark, base_dir))
     match_part = describe_columns(pair).withColumn("section", F.lit("head_to_head_matches"))
     out = union_all_by_name([post_part, words, ticker_part, match_part])
