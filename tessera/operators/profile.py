@@ -16,9 +16,9 @@ switches to ``percentile_approx`` sketches, one pass and bounded memory.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,58 +80,45 @@ def exact_quantiles(
     ranged = ranged.checkpoint(eager=True)
     per_slice = ranged.groupBy(*keys, "_slice").agg(F.sum("_c").alias("_slice_n"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    per_key = Window.partitionBy(*keys)
-    offsets = per_slice.select(
+    slices = per_slice.select(
         *keys,
         "_slice",
+        "_slice_n",
         F.coalesce(F.sum("_slice_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_slice_n").over(per_key).alias("_n"),
+        F.sum("_slice_n").over(Window.partitionBy(*keys)).alias("_n"),
     )
-    within = Window.partitionBy("_slice", *keys).orderBy("value").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ranks = ranged.withColumn("_upto", F.sum("_c").over(within)).join(offsets, [*keys, "_slice"])
-    ranks = ranks.select(
-        *keys,
-        "value",
-        (F.col("_offset") + F.col("_upto") - F.col("_c")).alias("_first"),
-        (F.col("_offset") + F.col("_upto") - 1).alias("_last"),
-        "_n",
-    )
-    targets = offsets.select(*keys, "_n").distinct().select(
-        *keys,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("qi"),
-                        F.lit(q).alias("q"),
-                        F.floor((F.col("_n") - 1) * q).alias("lo"),
-                        F.ceil((F.col("_n") - 1) * q).alias("hi"),
-                        ((F.col("_n") - 1) * q).alias("pos"),
-                    )
-                    for i, q in enumerate(qs)
-                ]
+    # A quantile lies between two ranks, which are one where its place is whole.
+    place = lambda q: (F.col("_n") - 1) * F.lit(q)
+    ranks = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("i"),
+                F.lit(high).alias("high"),
+                (F.ceil if high else F.floor)(place(q)).alias("rank"),
+                (place(q) - F.floor(place(q))).alias("part"),
             )
-        ).alias("t"),
-    ).select(*keys, "t.*")
-    ends = targets.select(*keys, "qi", "pos", "lo", F.col("lo").alias("rank"), F.lit("lo").alias("end")).unionByName(
-        targets.select(*keys, "qi", "pos", "lo", F.col("hi").alias("rank"), F.lit("hi").alias("end"))
-    )
-    found = ends.join(ranks.drop("_n"), keys).where(
-        (F.col("rank") >= F.col("_first")) & (F.col("rank") <= F.col("_last"))
-    )
-    per_q = found.groupBy(*keys, "qi", "pos", "lo").agg(
-        F.max(F.when(F.col("end") == "lo", F.col("value"))).alias("_lo_v"),
-        F.max(F.when(F.col("end") == "hi", F.col("value"))).alias("_hi_v"),
-    )
-    interp = F.col("_lo_v") + (F.col("pos") - F.col("lo")) * (F.col("_hi_v") - F.col("_lo_v"))
-    value = F.when(F.col("_lo_v") == F.col("_hi_v"), F.col("_lo_v")).otherwise(interp)
-    per_q = per_q.select(*keys, "qi", value.alias("_v"))
-    return per_q.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("qi") == i, F.col("_v"))).alias(f"q{i}") for i in range(len(qs))]
+            for i, q in enumerate(qs)
+            for high in (False, True)
+        ]
     )
 
+    def among(first: Column, count: Column) -> Callable[[Column], Column]:
+        return lambda r: (r["rank"] >= first) & (r["rank"] < first + count)
+
+    # Only the slices that hold such a rank are looked at again, a few for each key.
+    wanted = slices.withColumn("_ranks", F.filter(ranks, among(F.col("_offset"), F.col("_slice_n"))))
+    wanted = wanted.where(F.size("_ranks") > 0).select(*keys, "_slice", "_offset", "_ranks")
+    within = Window.partitionBy(*keys, "_slice").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = ranged.join(wanted, [*keys, "_slice"]).withColumn("_first", F.col("_offset") + F.sum("_c").over(within) - F.col("_c"))
+    found = counts.select(*keys, "value", F.explode(F.filter("_ranks", among(F.col("_first"), F.col("_c")))).alias("_r"))
+
+    def quantile(i: int) -> Column:
+        of = lambda what, high: F.max(F.when((F.col("_r.i") == i) & (F.col("_r.high") == high), F.col(what)))
+        low, high = of("value", False), of("value", True)
+        return F.when(low == high, low).otherwise(low + of("_r.part", False) * (high - low))
+
+    return found.groupBy(*keys).agg(*[quantile(i).alias(f"q{i}") for i in range(len(qs))])
+
 
 def numeric_profile(
     df: DataFrame,

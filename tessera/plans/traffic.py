@@ -14,6 +14,7 @@ Stream order is ascending ``broker_time``, ties by ``msg_id``.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -582,45 +583,39 @@ def traffic_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- data quality
 
 
-def message_outcomes(raw: DataFrame) -> DataFrame:
-    """Every message with what became of it, one outcome each: ``undecodable``
-    (not UTF-8 JSON with any known field), ``invalid`` (failed validation),
-    ``duplicate`` (a later copy of a clean reading), ``untimed`` (event time
-    does not parse), ``late_5m`` (dropped by the watermark for five-minute
-    windows) or ``counted_5m``."""
-    decoded = decode(raw)
-    fields = ["sensor_id", "timestamp", "vehicle_count", "average_speed", "congestion_level"]
-    empty = F.lit(True)
-    for c in fields:
-        empty = empty & F.col(c).isNull()
-    clean_ids = clean_readings(raw).select("msg_id", F.lit(True).alias("_first"))
-    late = (
-        window_assignments(with_watermark(raw), (5,))
-        .select("msg_id", F.col("counted").alias("_counted"))
-    )
-    joined = decoded.join(clean_ids, "msg_id", "left").join(late, "msg_id", "left")
-    outcome = (
-        F.when(empty, "undecodable")
-        .when(~F.coalesce(validity(), F.lit(False)), "invalid")
-        .when(F.col("_first").isNull(), "duplicate")
-        .when(F.col("event_time").isNull(), "untimed")
-        .when(F.col("_counted"), "counted_5m")
-        .otherwise("late_5m")
-    )
-    return joined.select("msg_id", "broker_time", "sensor_id", outcome.alias("outcome"))
+# What becomes of a message: not UTF-8 JSON with any known field, failed validation, a later copy of a clean
+# reading, an event time that doesn't parse, dropped by the watermark for five-minute windows, or counted there.
+OUTCOMES = ("undecodable", "invalid", "duplicate", "untimed", "late_5m", "counted_5m")
 
 
-OUTCOMES = ("undecodable", "invalid", "duplicate", "untimed", "late_5m", "counted_5m")
+def _tally(rows: DataFrame, **amounts: F.Column) -> DataFrame:
+    """Per arrival date and sensor the sums of ``amounts``; the other numbers are zero."""
+    sums = [F.sum(amounts.get(k, F.lit(0)).cast("long")).alias(k) for k in ("messages", *OUTCOMES)]
+    return rows.groupBy(F.to_date("broker_time").alias("arrival_date"), "sensor_id").agg(*sums)
+
+
+def outcome_counts(decoded: DataFrame) -> DataFrame:
+    """Per arrival date and sensor the messages and how many had each outcome.
+
+    ``decoded`` and the clean readings are each read more than once, so both should be written tables. Numbers are added
+    up per sensor and never joined by message: copies are the valid messages that are no clean reading.
+    """
+    valid = F.coalesce(validity(), F.lit(False))
+    fields = [F.col(f).isNull() for f in MESSAGE_SCHEMA.fieldNames()]
+    empty = reduce(lambda a, b: a & b, fields)
+    clean = deduplicate(validate(decoded)).checkpoint()
+    windows = window_assignments(with_watermark(clean.where(F.col("event_time").isNotNull())), (5,))
+    parts = _tally(decoded, messages=F.lit(1), undecodable=empty, invalid=~empty & ~valid, duplicate=valid)
+    parts = parts.union(_tally(clean, duplicate=F.lit(-1), untimed=F.col("event_time").isNull()))
+    parts = parts.union(_tally(windows, late_5m=~F.col("counted"), counted_5m=F.col("counted")))
+    return parts.groupBy("arrival_date", "sensor_id").agg(*[F.sum(k).alias(k) for k in ("messages", *OUTCOMES)])
 
 
 def sensor_data_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per arrival date and decoded sensor id: messages and what became of
     them, so a feed's rejects, copies and lateness show day by day."""
-    o = message_outcomes(messages(spark, base_dir))
-    return o.groupBy(F.to_date("broker_time").alias("arrival_date"), "sensor_id").agg(
-        F.count(F.lit(1)).alias("messages"),
-        *[F.count(F.when(F.col("outcome") == name, 1)).alias(name) for name in OUTCOMES],
-    )
+    checkpoint_root(spark)
+    return outcome_counts(decode(messages(spark, base_dir)).checkpoint())
 
 
 # ---------------------------------------------------------------- outputs

@@ -1,20 +1,21 @@
 """Named CSV members of zip archives, read as tables in parallel across archives.
 
-Archives are listed and loaded by Spark's ``binaryFile`` source (one row per
-archive, at most 2 GB each); a ``mapInPandas`` step opens each archive in the
-task that holds it and parses only the wanted members, streaming them in
-chunks.  Values come back as text and are cast to the declared schema by
+Spark lists the archives and deals them out to tasks.  A task opens its archives
+where they lie, on any file system that pyarrow knows, and reads only the wanted
+members, in chunks, so an archive may be larger than memory.  Values come back as text and are cast to the declared schema by
 Spark, so empty fields are null and quoted commas stay inside their field.
 """
 
 from __future__ import annotations
 
-import io
 import posixpath
 import zipfile
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pandas as pd
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,11 +23,20 @@ from pyspark.sql import types as T
 CHUNK_ROWS = 50_000
 
 
+def _opened(path: str) -> pa.NativeFile:
+    """The file at ``path``, as Spark writes paths: with a scheme and without escapes."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return pa.OSFile("/" + rest.lstrip("/"))
+    system, name = FileSystem.from_uri(f"{scheme}:{quote(rest)}")
+    return system.open_input_file(name)
+
+
 def _member_reader(member: str, columns: list[str]):
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            for path in batch["path"]:
+                with _opened(path) as file, zipfile.ZipFile(file) as archive:
                     for info in archive.infolist():
                         if posixpath.basename(info.filename) != member:
                             continue
@@ -54,6 +64,6 @@ def read_zip_member(spark: SparkSession, archives: str, member: str, schema: T.S
     text_schema = T.StructType(
         [T.StructField(c, T.StringType()) for c in columns] + [T.StructField("_archive", T.StringType())]
     )
-    files = spark.read.format("binaryFile").load(archives).select("path", "content")
+    files = spark.read.format("binaryFile").load(archives).select("path")  # contents stay unread
     text = files.mapInPandas(_member_reader(member, columns), text_schema)
     return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
