@@ -44,31 +44,41 @@ def _segments(turns: Column) -> Column:
 
 
 def windows(turns: DataFrame, budget: int = 1024, history: int = 256) -> DataFrame:
-    """``conv_id``, ``window`` (from 0, may have gaps), ``n_repeated`` and ``segments`` of each training window.
+    """``conv_id``, ``window`` (from 0), ``n_repeated`` and ``segments`` of each training window.
 
-    Running sums of tokens cut a conversation at turns: a window's new turns are those that start within its
-    stretch of ``budget - history`` tokens, so only its last turn can pass the budget. A later window first repeats the conversation's
-    first system turn and the turns before it that fit in ``history`` tokens; ``n_repeated`` counts these, and none is under the loss.
-    Turns are ordered by ``turn``, null first, then by role and text; repeated turns stay. A null role or text is
-    taken as empty, and rows with a null ``conv_id`` as one conversation. Other columns are ignored.
+    Running sums of tokens cut a conversation at turns. A later window first repeats the conversation's first system turn and
+    turns of the window before it that fit in ``history`` tokens; ``n_repeated`` counts these, and none is under the loss. All turns
+    of a window together keep to ``budget``; only where one new turn is too long for it beside the system turn, the window
+    passes it, and then holds no history. Turns are ordered by ``turn``, null first, then by role and text; repeated turns stay. A
+    null role or text is taken as empty, and rows with a null ``conv_id`` as one conversation. Other columns are ignored.
     """
     if not 0 <= history <= budget // 2:
         raise ValueError("history may take half the budget at most")
-    step = budget - history
     rows = turns.select("conv_id", "turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
-    talk = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    rows = rows.withColumn("place", F.row_number().over(talk))
-    so_far = Window.partitionBy("conv_id").orderBy("place")
-    end = F.sum(tokens(F.col("text"))).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    system = F.min(F.when(F.col("role") == "system", F.struct("place", "role", "text"))).over(Window.partitionBy("conv_id"))
-    rows = rows.withColumn("start", end - tokens(F.col("text"))).withColumn("system", system)
-    rows = rows.withColumn("window", F.floor(F.col("start") / step))
-    later = Window.partitionBy("conv_id").orderBy("window").rangeBetween(1, Window.unboundedFollowing)
-    rows = rows.withColumn("next", F.min(F.struct("window", "start")).over(later))
+    rows = rows.withColumn("size", tokens(F.concat("role", "text")))
+    talk = Window.partitionBy("conv_id")
+    rows = rows.withColumn("place", F.row_number().over(talk.orderBy("turn", "role", "text")))
+    so_far = talk.orderBy("place")
+    rows = rows.withColumn("end", F.sum("size").over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+    rows = rows.withColumn("system", F.min(F.when(F.col("role") == "system", F.struct("place", "role", "text", "size"))).over(talk))
+
+    # A turn of over half the room stands alone. The others start within stretches that are shorter than the room by the longest of them.
+    beside = F.lit(budget - 1) - F.coalesce("system.size", F.lit(0))
+    rows = rows.withColumn("beside", beside).withColumn("room", F.greatest(F.col("beside") - history, F.lit(1)))
+    rows = rows.withColumn("long", 2 * F.col("size") > F.col("room"))
+    step = F.col("room") - F.coalesce(F.max(F.when(~F.col("long"), F.col("size"))).over(talk), F.lit(0))
+    rows = rows.withColumn("stretch", F.floor((F.col("end") - F.col("size")) / step))
+    before = lambda c: F.lag(c).over(so_far)
+    cut = F.coalesce(F.col("long") | before("long") | (F.col("stretch") != before("stretch")), F.lit(True))
+    rows = rows.withColumn("cut", cut.cast("long"))
+    rows = rows.withColumn("window", F.sum("cut").over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - 1)
+    after = talk.orderBy("window").rangeBetween(1, 1)
+    rows = rows.withColumn("next_start", F.min(F.col("end") - F.col("size")).over(after)).withColumn("next_end", F.max("end").over(after))
 
     own = F.struct("window", (F.col("role") == "assistant").alias("loss"), F.lit(False).alias("again"))
-    repeat = F.struct(F.col("next.window").alias("window"), F.lit(False).alias("loss"), F.lit(True).alias("again"))
-    fits = F.col("next.start") - F.col("start") <= history
+    repeat = F.struct((F.col("window") + 1).alias("window"), F.lit(False).alias("loss"), F.lit(True).alias("again"))
+    since = F.col("end") - F.col("size")
+    fits = (F.col("next_start") - since <= history) & (F.col("next_end") - since <= F.col("beside"))
     uses = F.explode(F.when(fits, F.array(own, repeat)).otherwise(F.array(own)))
     used = rows.select("conv_id", "place", "role", "text", "system", uses.alias("use"))
     grouped = used.groupBy("conv_id", F.col("use.window").alias("window")).agg(

@@ -28,6 +28,8 @@ LINES, REACH = 32, 1.0
 WIDTH = 2.0
 #: Vectors of a cell, other than near ones, to aim at.
 STRANGERS = 64
+#: Pairs whose cosines are computed at once.
+VERIFIED = 1 << 16
 
 
 def same_cell(cosine: float, width: float = WIDTH) -> float:
@@ -70,6 +72,23 @@ class Projections:
         return (keys * np.uint64(0x9E3779B97F4A7C15) + np.arange(len(self.weight), dtype=np.uint64)).view(np.int64)
 
 
+def collisions(places: np.ndarray) -> np.ndarray:
+    """On how many lines (columns) each two rows lie at most ``REACH`` apart, as a square table.
+
+    Each line is sorted; the window centred on a row then is a stretch of the order.
+    """
+    count = len(places)
+    found = np.zeros((count, count), dtype=np.uint8)
+    for line in places.T:
+        order = np.argsort(line)
+        ends = np.searchsorted(line[order], line[order] + REACH, "right")
+        sizes = ends - np.arange(1, count + 1)  # rows after each one that its window reaches
+        first = np.repeat(np.arange(count), sizes)
+        other = np.arange(len(first)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + first + 1
+        found[order[first], order[other]] += 1  # a pair occurs once on a line
+    return found + found.T
+
+
 def _square(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Vectors of equal length as unit rows in double precision."""
     flat = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -108,14 +127,11 @@ def links(vectors: DataFrame, count: int, cosine: float, recall: float) -> DataF
         table, cells = unit["table"][0].as_py(), lines_of.cells(rows)
         for k in range(table):
             pairs &= cells[:, k, None] != cells[None, :, k]
-        places = (rows @ lines_of.counted).astype(np.float32)
-        found = np.zeros(pairs.shape, dtype=np.uint8)
-        for line in places.T:
-            found += np.abs(line[:, None] - line[None, :]) <= REACH
-        i, j = np.nonzero(pairs & (found >= least))
-        close = (rows @ rows.T)[i, j] >= cosine
+        i, j = np.nonzero(pairs & (collisions(rows @ lines_of.counted) >= least))
         pairs[:] = False
-        pairs[i[close], j[close]] = True
+        for k in range(0, len(i), VERIFIED):
+            a, b = i[k : k + VERIFIED], j[k : k + VERIFIED]
+            pairs[a, b] = np.einsum("ij,ij->i", rows[a], rows[b]) >= cosine
         return pairs
 
     schema = "cell long, table int, node long, copies long, embedding array<float>"

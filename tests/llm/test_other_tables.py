@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import chat, components, url_filter, vectors
@@ -71,3 +72,29 @@ def test_conversations_survive_windows(spark):
     later = windows.where("window > 0").collect()
     assert later and all("[INST]system[/INST]" in "".join(s.text for s in w.segments) for w in later)
     assert chat.read_back(chat.windows(frame.limit(0))).count() == 0
+
+
+@pytest.mark.parametrize("system", [0, 1200, 2400, 5000])
+def test_windows_keep_to_their_budget(spark, system):
+    """Made-up turns of many lengths after a system turn of so many letters; only one overlong turn may pass the budget."""
+    rng = np.random.default_rng(system)
+    sizes = [[system, *rng.integers(0, top, 60).tolist()] for top in (40, 900, 2500, 9000)]
+    rows = [(c, t, "system" if t == 0 else "assistant" if t % 2 else "user", "x" * n) for c, talk in enumerate(sizes) for t, n in enumerate(talk)]
+    found = chat.windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), 1024, 256).collect()
+    repeated = 0
+    for w in found:
+        turns = [w.segments[k].text[6:-7] + w.segments[k + 1].text for k in range(1, len(w.segments), 3)]
+        used = 1 + sum(len(t) // 4 + 4 for t in turns)
+        assert used <= 1024 or (len(turns) - w.n_repeated == 1 and w.n_repeated <= 1)
+        repeated += w.n_repeated
+    assert repeated > len(found) / 2
+    for c in range(4):
+        assert sorted(w.window for w in found if w.conv_id == c) == list(range(sum(w.conv_id == c for w in found)))
+
+
+def test_collisions_are_rows_in_reach_of_each_other():
+    places = np.random.default_rng(3).standard_normal((150, 20))
+    places[7] = places[8]
+    expected = (np.abs(places[:, None] - places[None]) <= vectors.REACH).sum(2)
+    np.fill_diagonal(expected, 0)
+    assert (vectors.collisions(places) == expected).all()
