@@ -32,6 +32,8 @@ SAMPLE, CAUTION = 0.1, 2.0
 BITS = 1 << 26
 #: Bytes of text that a task counts at once.
 TOGETHER = 4 << 20
+#: Rows and bytes of counts that a task may hold before they leave it.
+ROWS, BYTES = 1_000_000, 32 << 20
 
 #: What a byte is: part of a word, white space inside a piece of text, or the end of a piece.
 WORD, SPACE, BREAK = range(3)
@@ -129,10 +131,37 @@ def _phrases(table: pa.Table, proposed: Bitmap, frequent: Bitmap | None, texts:
             return
 
 
-def _counted(docs: DataFrame, schema: str, *how: object) -> DataFrame:
+def summed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``parts`` with ``n`` added up over rows that are equal in all other columns.
+
+    They are added up whenever the rows have doubled. Only what passes ``ROWS`` or ``BYTES`` by then leaves early, and may come again.
+    """
+    held, rows, mark = [], 0, ROWS // 8
+    for part in parts:
+        held.append(part)
+        rows += part.num_rows
+        if rows >= mark:
+            held = _added_up(held)
+            rows = sum(b.num_rows for b in held)
+            if rows > ROWS // 2 or sum(b.nbytes for b in held) > BYTES:
+                yield from held
+                held, rows = [], 0
+            mark = max(2 * rows, ROWS // 8)
+    if held:
+        yield from _added_up(held)
+
+
+def _added_up(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    table = pa.Table.from_batches(parts)
+    keys = table.column_names[:-1]
+    found = table.group_by(keys, use_threads=False).aggregate([("n", "sum")]).rename_columns([*keys, "n"])
+    return found.combine_chunks().to_batches(max_chunksize=1 << 16)
+
+
+def _counted(docs: DataFrame, schema: str, proposed: Bitmap, frequent: Bitmap | None, texts: bool) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in gathered(batches, "text", TOGETHER):
-            yield from _phrases(table, *how)
+        found = (part for table in gathered(batches, "text", TOGETHER) for part in _phrases(table, proposed, frequent, texts))
+        yield from summed(found) if texts else found  # most hashes come once, frequent phrases again and again
 
     found = for_python(docs).select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(work, schema)
     return found.groupBy(found.columns[:-1]).agg(F.sum("n").alias("n"))

@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.llm import best_fit, centroids, phrases
@@ -75,6 +76,20 @@ def windows_by_hand(counts, size):
     return sorted(found)
 
 
+def test_counts_are_added_up_within_bounds(monkeypatch):
+    monkeypatch.setattr(phrases, "ROWS", 1000)
+    rng = np.random.default_rng(1)
+    for many in (100, 5000):
+        keys = [rng.integers(0, many, 200) for _ in range(50)]
+        parts = [pa.RecordBatch.from_pydict({"phrase": list(map(str, k)), "n": np.ones(200, dtype=np.int64)}) for k in keys]
+        rows = [r for b in phrases.summed(iter(parts)) for r in b.to_pylist()]
+        total = Counter()
+        for r in rows:
+            total[r["phrase"]] += r["n"]
+        assert total == Counter(map(str, np.concatenate(keys).tolist()))
+        assert len(rows) == 100 if many == 100 else len(rows) < 10_000
+
+
 def test_windows_planned_from_counts_are_those_filled_one_by_one():
     rng = random.Random(3)
     for _ in range(200):
