@@ -7,7 +7,7 @@ read from zipped CSV exports and written back as CSV.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -155,3 +155,37 @@ def career_stats(balls: DataFrame) -> DataFrame:
 def player_career_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Career figures of every player from the ball-by-ball records."""
     return career_stats(deliveries(spark, base_dir))
+
+
+def scorecards(balls: DataFrame, matches_: DataFrame) -> DataFrame:
+    """Runs, wickets, balls and top scorer of each team's innings, with the recorded winner.
+
+    ``winner_agrees`` tells whether the winner's runs over all its innings exceed every other team's; it is null for matches
+    without a winner, without a normal result or with a revised target.
+    """
+    innings = ["match_id", "innings", "batting_team"]
+    batters = balls.groupBy(*innings, "striker").agg(
+        F.sum("runs_off_bat").alias("score"),
+        F.sum(F.col("runs_off_bat") + F.col("extras")).alias("runs"),
+        F.count("player_dismissed").alias("wickets"),
+        F.count("*").alias("balls"),
+    )
+    top = F.min(F.struct((-F.col("score")).alias("behind"), "striker"))
+    cards = batters.groupBy(*innings).agg(*[F.sum(c).alias(c) for c in ("runs", "wickets", "balls")], top.alias("top"))
+    results = matches_.select(F.col("id").alias("match_id"), "winner", "result", "dl_applied")
+    cards = cards.join(results, "match_id", "left")
+
+    cards = cards.withColumn("total", F.sum("runs").over(Window.partitionBy("match_id", "batting_team")))
+    best = lambda who: F.max(F.when(who, F.col("total"))).over(Window.partitionBy("match_id"))
+    own, other = best(F.col("batting_team") == F.col("winner")), best(F.col("batting_team") != F.col("winner"))
+    plain = (F.col("result") == "normal") & (F.col("dl_applied") == 0) & F.col("winner").isNotNull()
+    agrees = F.when(plain, own.isNotNull() & (other.isNull() | F.coalesce(own > other, F.lit(False))))
+    return cards.select(
+        "match_id", F.col("innings").cast("int").alias("innings"), "batting_team", "runs", "wickets", "balls",
+        F.col("top.striker").alias("top_scorer"), (-F.col("top.behind")).alias("top_score"), "winner", agrees.alias("winner_agrees"),
+    )
+
+
+def match_scorecards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Innings scorecards of all matches, checked against the recorded winners."""
+    return scorecards(deliveries(spark, base_dir), matches(spark, base_dir))

@@ -74,3 +74,23 @@ SELECT player, team, coalesce(runs, 0) AS runs, coalesce(balls_faced, 0) AS ball
        6 * runs_conceded / balls_bowled AS economy
 FROM batting FULL JOIN outs USING (player, team) FULL JOIN bowling USING (player, team)
 """
+
+MATCH_SCORECARDS = """
+WITH cards AS (
+  SELECT match_id, innings, batting_team, sum(runs_off_bat + extras) AS runs, count(player_dismissed) AS wickets, count(*) AS balls
+  FROM deliveries GROUP BY ALL
+),
+best AS (
+  SELECT match_id, innings, batting_team, striker AS top_scorer, sum(runs_off_bat) AS top_score FROM deliveries
+  GROUP BY match_id, innings, batting_team, striker
+  QUALIFY row_number() OVER (PARTITION BY match_id, innings, batting_team ORDER BY sum(runs_off_bat) DESC, striker) = 1
+),
+totals AS (SELECT match_id, batting_team, sum(runs) AS total FROM cards GROUP BY ALL)
+SELECT c.match_id, CAST(c.innings AS INTEGER) AS innings, c.batting_team, c.runs, c.wickets, c.balls, b.top_scorer, b.top_score, m.winner,
+       CASE WHEN m.result = 'normal' AND m.dl_applied = 0 AND m.winner IS NOT NULL THEN
+         EXISTS (FROM totals t WHERE t.match_id = c.match_id AND t.batting_team = m.winner)
+         AND NOT EXISTS (FROM totals t JOIN totals w ON w.match_id = t.match_id AND w.batting_team = m.winner
+                         WHERE t.match_id = c.match_id AND t.batting_team <> m.winner AND t.total >= w.total)
+       END AS winner_agrees
+FROM cards c JOIN best b USING (match_id, innings, batting_team) LEFT JOIN match_info m ON m.id = c.match_id
+"""

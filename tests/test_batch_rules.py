@@ -18,6 +18,7 @@ from tessera.operators.keywords import keyword_matches
 from tessera.operators.profile import describe_columns, numeric_profile, text_profile
 from tessera.operators.relational import merge_override, union_all_by_name
 from tessera.operators.terms import collocations, term_counts, word_weights
+from tessera.plans import matches
 from tessera.sources.csv import NULL_TOKENS, read_csv, write_csv
 from tessera.sources.landing import ACTIVITY_SCHEMA, land_day, parse_load_date, read_landed
 
@@ -172,3 +173,15 @@ def test_distributed_quartiles_equal_brute_force(spark, seed):
             continue
         want = tuple(float(np.percentile(vals, q * 100, method="linear")) for q in (0.25, 0.5, 0.75))
         assert got[k] == pytest.approx(want, abs=1e-9), k
+
+
+def test_scorecards_check_the_recorded_winner(spark):
+    """Made-up balls: team a scores 5 in two innings, team b 4; only the recorded winners differ."""
+    balls = [(1, "a", "x", 3, 0, None), (1, "a", "w", 1, 0, "x"), (2, "b", "y", 4, 0, None), (3, "a", "x", 0, 1, None)]
+    rows = [(m, *ball) for m in range(1, 7) for ball in balls]
+    frame = spark.createDataFrame(rows, "match_id long, innings int, batting_team string, striker string, runs_off_bat int, extras int, player_dismissed string")
+    results = [(1, "a", "normal", 0), (2, "b", "normal", 0), (3, "c", "normal", 0), (4, "a", "normal", 1), (5, None, "tie", 0)]
+    found = matches.scorecards(frame, spark.createDataFrame(results, "id long, winner string, result string, dl_applied long")).collect()
+    assert {(r.match_id, r.winner_agrees) for r in found} == {(1, True), (2, False), (3, False), (4, None), (5, None), (6, None)}
+    first = next(r for r in found if (r.match_id, r.innings) == (1, 1))
+    assert (first.runs, first.wickets, first.balls, first.top_scorer, first.top_score) == (4, 1, 2, "x", 3)

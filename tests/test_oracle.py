@@ -22,7 +22,7 @@ CASES = [
 ] + [
     (matches, matches_sql, n)
     for n in ("match_pair_filter", "match_pair_ids", "delivery_pair_semijoin", "match_preview", "match_profile",
-              "match_numeric_profile", "match_categorical_profile", "player_career_stats")
+              "match_numeric_profile", "match_categorical_profile", "player_career_stats", "match_scorecards")
 ] + [
     (prices, prices_sql, n)
     for n in ("sector_top_funds", "watchlist_merge", "price_trailing_two_years", "price_enrich",
