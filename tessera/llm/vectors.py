@@ -78,15 +78,16 @@ def collisions(places: np.ndarray) -> np.ndarray:
     Each line is sorted; the window centred on a row then is a stretch of the order.
     """
     count = len(places)
-    found = np.zeros((count, count), dtype=np.uint8)
+    found, ranks = np.zeros((count, count), dtype=np.uint8), np.arange(count, dtype=np.int32)
     for line in places.T:
         order = np.argsort(line)
-        ends = np.searchsorted(line[order], line[order] + REACH, "right")
-        sizes = ends - np.arange(1, count + 1)  # rows after each one that its window reaches
-        first = np.repeat(np.arange(count), sizes)
-        other = np.arange(len(first)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + first + 1
-        found[order[first], order[other]] += 1  # a pair occurs once on a line
-    return found + found.T
+        rank = np.empty_like(ranks)
+        rank[order] = ranks
+        first = np.searchsorted(line[order], line - REACH, "left").astype(np.int32)
+        size = np.searchsorted(line[order], line + REACH, "right").astype(np.int32) - first
+        found += (rank - first[:, None]).view(np.uint32) < size.view(np.uint32)[:, None]  # ranks before the window wrap around
+    np.fill_diagonal(found, 0)
+    return found
 
 
 def _square(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
