@@ -1,11 +1,11 @@
 """Removes long passages that an earlier document already has, by names that equal passages share.
 
 Words get 64-bit names. A recompression round names short runs of one word, the next round names pairs, so that equal
-passages consist of equal symbols but for a few at their ends. Names are hashes of what they
-stand for, so all executors agree on them without a dictionary. Every window of words chooses
-one symbol inside it by the window's words alone, hence equal windows choose alike: documents without a
-common symbol share no window. Consecutive windows with the same symbol form a span, the
-highest symbol, which is named by all its words. Equal spans settle most windows at once; only where
+passages consist of equal symbols but for a few at their ends. Symbols of the level above stand for several of these in a
+row. Names are hashes of what they stand for, so all executors agree on them without a dictionary. Every window of words chooses
+the high symbol with the least name among those inside it, hence equal windows choose alike: documents without a
+common symbol share no window. Consecutive windows with the same symbol form a span,
+named by all its words. Equal spans settle most windows at once; only where
 spans of one symbol differ are single windows compared.
 """
 
@@ -24,12 +24,11 @@ from pyspark.sql import functions as F
 from tessera.llm.common import for_python, words, written
 from tessera.session import read_table
 
-#: After the two rounds, whether a symbol starts at a word depends on so many words before it, and on fewer than COVERED after it.
-REACH = 4
-#: Words from its start that a symbol is told apart by; so long a match is rare by chance.
-COVERED = 12
+#: Symbols of the two rounds that a high symbol stands for; each has four words at most.
+JOINED = 8
+#: Where a symbol starts, ends and what its name is depends on so many words before it, and on so many after it.
+BEFORE, AFTER = 3, 3
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-_NONE = np.uint64(2**64 - 1)  # stands after every symbol
 #: Rows without an id count as the last.
 _LAST = 2**63 - 1
 
@@ -58,8 +57,8 @@ def window_names(names: np.ndarray, window: int) -> np.ndarray:
     return named(names[: len(names) - window + have], names[window - have :])
 
 
-def symbol_starts(names: np.ndarray) -> np.ndarray:
-    """Whether a symbol starts at each word."""
+def symbols(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the symbols of both rounds start, and their names."""
     # Runs: exactly two equal words are one symbol; in longer runs each word stays one.
     same = np.r_[False, names[1:] == names[:-1], False]  # same[i]: word i equals the one before it
     twice = same[1:-1] & ~same[:-2] & ~same[2:]
@@ -67,19 +66,25 @@ def symbol_starts(names: np.ndarray) -> np.ndarray:
     runs = np.where(np.r_[twice, False], named(names, names), names)[starts]
     # Pairs: a symbol of the left half of all names joins one of the right half after it.
     right = (mixed(runs) & np.uint64(1)).astype(bool)
-    found = np.zeros(len(names), dtype=bool)
-    found[starts[np.r_[True, right[:-1] | ~right[1:]]]] = True
-    return found
+    joins = ~right[:-1] & right[1:]
+    pairs = np.where(np.r_[joins, False], named(runs, np.r_[runs[1:], runs[:1]]), runs)
+    first = ~np.r_[False, joins]
+    return starts[first], pairs[first]
 
 
 def chosen_symbols(names: np.ndarray, window: int) -> np.ndarray:
-    """For each window of words the least symbol whose words and surroundings lie in the window too."""
-    long = mixed(window_names(names, COVERED))
-    least = np.where(symbol_starts(names)[: len(long)], long, _NONE)[REACH:]
-    width, have = window - REACH - COVERED + 1, 1
-    while 2 * have <= width:
+    """For each window of words the least high symbol whose words and surroundings lie in the window too."""
+    starts, least = symbols(names)
+    least = window_names(least, JOINED)[:-1]  # the last one ends with the text, where no window can tell its end
+    first = np.arange(len(names) - window + 1)
+    low = np.searchsorted(starts[:-JOINED], first + BEFORE)
+    high = np.searchsorted(starts[JOINED:], first + window - AFTER, "right")
+    size, found, have = high - low, np.empty(len(first), np.uint64), 1
+    while have <= size.max():  # least[i] is the least of so many symbols from i on
+        some = np.flatnonzero((have <= size) & (size < 2 * have))
+        found[some] = np.minimum(least[low[some]], least[high[some] - have])
         least, have = np.minimum(least[:-have], least[have:]), 2 * have
-    return np.minimum(least[: len(least) - width + have], least[width - have :])
+    return found
 
 
 def spans_of(text: str | None, window: int) -> tuple[np.ndarray, ...]:
@@ -130,14 +135,15 @@ def _windows(rows: DataFrame, window: int) -> DataFrame:
 def repeated_words(docs: DataFrame, window: int = 50) -> DataFrame:
     """Where documents repeat windows of words that also start in a document with a smaller id.
 
-    ``window`` is 24 at least. ``docs`` has ``place`` (the id), ``text_key`` (a hash of the text) and ``text``. Returns ``place``, ``text_key``,
+    ``window`` is 41 at least, so that a high symbol fits in. ``docs`` has ``place`` (the id), ``text_key`` (a hash of the text) and ``text``. Returns ``place``, ``text_key``,
     ``start`` and ``words``: stretches of words, which may overlap.
     """
     spans = written(_spans(docs, window), "spans")
     common = spans.groupBy("symbol").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low < high")
     spans = written(spans.join(common.select("symbol"), "symbol"), "shared-spans")
 
-    owners = spans.groupBy("symbol", "whole").agg(F.min("place").alias("owner"))
+    # Written, so that Spark can split what a passage of very many documents brings to the join.
+    owners = written(spans.groupBy("symbol", "whole").agg(F.min("place").alias("owner")), "owners")
     several = owners.groupBy("symbol").agg(F.count("*").alias("n")).where("n > 1").select("symbol")
     owned = spans.join(owners, ["symbol", "whole"])
     repeats = owned.where("place > owner").select("place", "text_key", "start", (F.col("count") + window - 1).alias("words"))
