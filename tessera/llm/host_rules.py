@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +13,12 @@ from tessera.session import read_table
 
 #: A text passes with so many words, of which at most this share lies in repeated word triples.
 LEAST_WORDS, MOST_REPEATED = 50, 0.5
-#: A host is rejected if more than this share of its documents is expected to fail.
-HOST_LIMIT = 0.5
+#: Symbols for each word, and the share of lines equal to an earlier one, that speak against a document's host.
+MOST_SYMBOLS, MOST_DUP_LINES = 0.1, 0.3
+#: A host is rejected if more than this share of its documents is expected to fail the rule.
+HOST_LIMITS = {"base_failed": 0.5, "symbols_failed": 0.5, "lines_failed": 0.5}
+#: Documents that the other hosts' rates count for at least, so that no host is rejected for one or two of its own.
+LEAST_WEIGHT = 5.0
 
 
 def repeated_words(tokens: Column) -> Column:
@@ -46,56 +53,78 @@ def measures(text: Column) -> Column:
     return F.struct(
         let(words(text), of).alias("words"),
         F.coalesce(F.regexp_count(text, F.lit("[#*$%&|<>]")), F.lit(0)).cast("long").alias("n_symbols"),
-        F.coalesce(let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))), F.lit(0)).cast("long").alias("n_dup_lines"),
+        let(lines, lambda x: F.struct(F.array_size(x).alias("n"), F.array_size(F.array_distinct(x)).alias("distinct"))).alias("lines"),
     )
 
 
 def measured(docs: DataFrame) -> DataFrame:
-    """``docs`` with the measures of ``text`` and ``base_failed``, which replace columns of the same name.
+    """``docs`` with the measures of ``text`` and which rules it fails, which replace columns of the same name.
 
-    Words are what lies between ASCII white space. A document fails with under 50 words, or if over half of its
-    words lie in word triples that it repeats.
+    Words are what lies between ASCII white space. A document fails (``base_failed``) with under 50 words, or if over half of its
+    words lie in word triples that it repeats. ``symbols_failed`` and ``lines_failed`` count against its host alone: more than one
+    symbol in ten words, or over three tenths of its lines repeated. A null text has no words and no lines.
     """
     found = docs.withColumn("measures", measures(F.col("text")))
+    lines = F.coalesce("measures.lines.n", F.lit(0))
     each = {k: F.col(f"measures.words.{k}") for k in ("n_words", "word_chars", "n_repeat_words")}
-    each |= {k: F.col(f"measures.{k}") for k in ("n_symbols", "n_dup_lines")}
+    each |= {"n_symbols": F.col("measures.n_symbols"), "n_dup_lines": (lines - F.coalesce("measures.lines.distinct", F.lit(0))).cast("long")}
     short, repeated = each["n_words"] < LEAST_WORDS, each["n_repeat_words"] > MOST_REPEATED * each["n_words"]
-    return found.withColumns(each | {"base_failed": short | repeated}).drop("measures")
+    failed = {
+        "base_failed": short | repeated,
+        "symbols_failed": each["n_symbols"] > MOST_SYMBOLS * each["n_words"],
+        "lines_failed": each["n_dup_lines"] > MOST_DUP_LINES * lines,
+    }
+    return found.withColumns(each | failed).drop("measures")
 
 
-def host_rates(rows: DataFrame, host: str = "source") -> DataFrame:
-    """Per host the number of documents, of failures, and the failure rate shrunk towards that of all hosts.
+def shrinkage(hosts: int, docs: int, squares: float, failed: int, spread: float) -> tuple[float, float]:
+    """Mean and weight of a beta distribution fitted by moments to the hosts' own failure rates.
 
-    The prior is a beta distribution fitted to the hosts' own rates by moments, so hosts with few documents
-    lean on the others and large ones speak for themselves.
+    ``squares`` sums the squared numbers of documents over hosts, ``spread`` failures squared by documents.
     """
-    hosts = written(rows.groupBy(host).agg(F.count("*").alias("n"), F.sum(F.col("base_failed").cast("long")).alias("failed")), "hosts")
-    count, n, failed, squares, spread = hosts.agg(
-        F.count("*"), F.sum("n"), F.sum("failed"), F.sum(F.col("n").cast("double") ** 2), F.sum(F.col("failed").cast("double") ** 2 / F.col("n"))
-    ).first()
-    if not count:
-        return hosts.withColumn("rate", F.lit(0.0))
-    mean = failed / n
+    mean = failed / docs
     noise = mean * (1 - mean)
-    between = (spread - n * mean**2 - (count - 1) * noise) / max(n - squares / n, 1)
-    weight = min(n, max(1.0, noise / between - 1)) if between > 0 else n
-    return hosts.withColumn("rate", (F.col("failed") + mean * weight) / (F.col("n") + weight))
+    between = (spread - docs * mean**2 - (hosts - 1) * noise) / max(docs - squares / docs, 1)
+    return mean, min(docs, max(LEAST_WEIGHT, noise / between - 1)) if between > 0 else docs
+
 
+def host_rates(rows: DataFrame, host: str = "source", rules: Iterable[str] = HOST_LIMITS) -> DataFrame:
+    """Per host the number of documents ``n`` and, under each rule's name, the failure rate shrunk towards that of all hosts.
 
-def judged(rows: DataFrame, host: str = "source") -> DataFrame:
-    """``rows`` of ``measured``, once written, with ``kept``: neither the document nor its host fails.
+    Hosts with few documents lean on the others and large ones speak for themselves.
+    """
+    rules = list(rules)
+    hosts = written(rows.groupBy(host).agg(F.count("*").alias("n"), *(F.count_if(k).alias(k) for k in rules)), "hosts")
+    size = F.col("n").cast("double")
+    sums = [F.sum(k) for k in rules] + [F.sum(F.col(k).cast("double") ** 2 / size) for k in rules]
+    count, docs, squares, *sums = hosts.agg(F.count("*"), F.sum("n"), F.sum(size**2), *sums).first()
+    if not count:
+        return hosts
+    rates = {}
+    for rule, failed, spread in zip(rules, sums, sums[len(rules) :]):
+        mean, weight = shrinkage(count, docs, squares, failed, spread)
+        rates[rule] = (F.col(rule) + mean * weight) / (size + weight)
+    return hosts.withColumns(rates)
+
+
+def judged(rows: DataFrame, host: str = "source", limits: dict[str, float] = HOST_LIMITS) -> DataFrame:
+    """``rows`` of ``measured``, once written, with ``kept``: the document passes, and its host passes every rule in ``limits``.
 
     Rows without a host form a host of their own.
     """
-    bad = host_rates(rows, host).where(F.col("rate") > HOST_LIMIT).select(F.struct(host).alias("bad_host"))
+    fails = reduce(Column.__or__, (F.col(rule) > limit for rule, limit in limits.items()))
+    bad = host_rates(rows, host, limits).where(fails).select(F.struct(host).alias("bad_host"))
     joined = rows.join(bad, F.struct(rows[host]).eqNullSafe(bad["bad_host"]), "left")
     return joined.withColumn("kept", ~F.col("base_failed") & F.col("bad_host").isNull()).drop("bad_host")
 
 
 def passing(docs: DataFrame) -> DataFrame:
-    """The documents that the rules keep, with the columns they came with."""
+    """The documents that the rules keep, with the columns they came with.
+
+    Null, blank and short texts go; repeated rows are judged each and all stay or go; an empty table stays empty.
+    """
     rows = docs.select(F.struct("*").alias("row"), "text", "source")
-    rows = held(measured(rows).select("row", "source", "base_failed"))
+    rows = held(measured(rows).select("row", "source", *HOST_LIMITS))
     return judged(rows).where("kept").select("row.*")
 
 

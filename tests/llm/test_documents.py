@@ -72,6 +72,18 @@ def test_repeated_passages(docs, no_docs):
     assert substrings.without_repeats(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("letters", [1, 2, 3, 30])
+def test_equal_windows_choose_equal_symbols(letters):
+    """Whatever stands around a passage, with few different words and so many runs and chance repeats."""
+    rng = np.random.default_rng(letters)
+    for length in (50, 51, 90):
+        passage = rng.integers(1, letters + 1, length)
+        around = [[rng.integers(1, letters + 1, n) for n in rng.integers(0, 9, 2)] for _ in range(60)]
+        names = [substrings.mixed(np.r_[a, passage, b].astype(np.uint64)) for a, b in around]
+        found = [substrings.chosen_symbols(x, 50)[len(a) :][: length - 49].tolist() for x, (a, _) in zip(names, around)]
+        assert all(f == found[0] for f in found)
+
+
 def test_cut_keeps_white_space():
     assert substrings.without("a  b\n\nc d\te ", [1, 2], [1, 1]) == ("a  d\te ", 2)
 
@@ -91,13 +103,27 @@ def test_measures(docs, no_docs):
 
 def test_bad_hosts_lose_all_documents_and_small_ones_lean_on_the_others(spark):
     rows = [("bad", k < 95) for k in range(100)] + [(f"h{h}", k < 5) for h in range(20) for k in range(100)] + [("tiny", True)]
-    judged = host_rules.judged(spark.createDataFrame(rows, "source string, base_failed boolean")).where("NOT base_failed")
+    rows = spark.createDataFrame(rows, "source string, base_failed boolean")
+    judged = host_rules.judged(rows, limits={"base_failed": 0.5}).where("NOT base_failed")
     kept = dict(judged.groupBy("source").agg(F.every("kept")).collect())
     assert not kept["bad"] and all(v for k, v in kept.items() if k != "bad")
-    rates = {r.source: r.rate for r in host_rules.host_rates(spark.createDataFrame(rows, "source string, base_failed boolean")).collect()}
+    rates = {r.source: r.base_failed for r in host_rules.host_rates(rows, rules=["base_failed"]).collect()}
     assert rates["tiny"] < 1 and rates["bad"] > 0.8
 
 
+def test_hosts_fail_by_rules_that_spare_single_documents(spark):
+    """Made-up hosts: one full of symbols, one of repeated lines, and good ones with a few such documents."""
+    plain = lambda k: " ".join(f"w{k}x{i}" for i in range(60))
+    symbols, lines = (lambda k: plain(k) + " #" * 20), (lambda k: plain(k) + "\nmenu" * 9)
+    rows = [("symbols", symbols(k) if k else plain(k)) for k in range(40)] + [("lines", lines(k)) for k in range(40)]
+    rows += [(f"h{h}", (symbols, lines, plain)[min(k, 2)](k)) for h in range(9) for k in range(30)] + [(None, plain(0)), ("lone", lines(1))]
+    docs = spark.createDataFrame(rows, "source string, text string")
+    found = host_rules.judged(host_rules.measured(docs))
+    assert found.where("base_failed").count() == 0
+    assert {r.source for r in found.where("NOT kept").collect()} == {"symbols", "lines"}
+    assert host_rules.passing(docs).count() == len(rows) - 80
+
+
 def test_fewest_bytes_move():
     flow = resharding.transfers({0: 10, 1: 2, 2: 9}, {0: 6, 1: 6, 2: 5, 3: 4})
     assert sum(n for (a, b), n in flow.items() if a == b) == 6 + 2 + 5
