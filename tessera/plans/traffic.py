@@ -53,6 +53,8 @@ LATENESS_MINUTES = 10
 WINDOW_LENGTHS = (2, 5, 10, 30)
 DROP_THRESHOLD = 0.5
 SAMPLE_SECONDS = 15
+# Every metric's window lies inside one span of this length.
+SPAN_MINUTES = 30
 
 # Metric name, window minutes, and whether only HIGH-congestion readings count.
 METRICS = (
@@ -172,7 +174,7 @@ def with_watermark(raw: DataFrame) -> DataFrame:
     timed = timed_readings(raw)
     if timed is not raw:
         checkpoint_root(raw.sparkSession)
-        timed = timed.checkpoint(eager=True)
+        timed = timed.drop("timestamp").checkpoint(eager=True)
     d = exclusive_running_max(timed, "event_time", "broker_time", "msg_id", "_max_seen")
     return d.withColumn(
         "watermark", F.col("_max_seen") - F.expr(f"INTERVAL {LATENESS_MINUTES} MINUTES")
@@ -199,6 +201,16 @@ def window_assignments(watermarked: DataFrame, minutes: tuple[int, ...] = WINDOW
     return d.withColumn("counted", counted)
 
 
+def by_span(readings: DataFrame) -> DataFrame:
+    """Readings with their ``span``, and each sensor's readings of a span in one task.
+
+    All metrics of these readings can then be computed where they are, so what is
+    shuffled is one row per reading and not one per reading and metric.
+    """
+    d = readings.withColumn("span", F.floor(F.unix_seconds("event_time") / (60 * SPAN_MINUTES)))
+    return d.repartition("sensor_id", "span")
+
+
 def metric_assignments(watermarked: DataFrame, only_counted: bool = True) -> DataFrame:
     """One row per reading and metric it feeds, with the metric's window."""
     specs = F.array(
@@ -312,9 +324,9 @@ def busiest_30m(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _metric_value(metric_rows: DataFrame) -> DataFrame:
-    """Aggregate metric assignments to one value per metric, sensor and window."""
+    """Aggregate metric assignments, dealt ``by_span``, to one value per metric, sensor and window."""
     speed = _speed()
-    agg = metric_rows.groupBy("metric", *_KEY).agg(
+    agg = metric_rows.groupBy("span", "metric", *_KEY).agg(
         F.sum("vehicle_count").cast("double").alias("_sum"),
         F.avg(speed).alias("_avg"),
         F.max(speed).alias("_max"),
@@ -336,13 +348,13 @@ def metric_value() -> F.Column:
 
 def window_metrics_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """All five metrics over the full history, every timed reading counted."""
-    rows = metric_assignments(timed_readings(readings(spark, base_dir)))
+    rows = metric_assignments(by_span(timed_readings(readings(spark, base_dir))))
     return _metric_value(rows)
 
 
 def window_metric_results(raw: DataFrame) -> DataFrame:
     """All five metrics over the readings the stream counts, long format."""
-    rows = metric_assignments(with_watermark(raw))
+    rows = metric_assignments(by_span(with_watermark(raw)))
     return _metric_value(rows)
 
 
@@ -357,19 +369,24 @@ def sensor_latest_window(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- gauges
 
 
-def change_log(raw: DataFrame) -> DataFrame:
+def sample_slot(instant: str, step: int = SAMPLE_SECONDS) -> F.Column:
+    """The first sampling instant at or after ``instant``."""
+    return F.timestamp_seconds(F.ceil(F.unix_micros(instant) / F.lit(step * 1_000_000)) * step)
+
+
+def change_log(raw: DataFrame, step: int | None = None) -> DataFrame:
     """One gauge update per counted reading and metric it feeds.
 
     The value is the metric of the reading's window over the counted readings
     up to and including it, i.e. what the live gauge showed after the trigger
     that carried the reading.
+
+    With ``step``, updates that a sample every ``step`` seconds can't see are left
+    out: those followed by another one of their window before the next sample.
     """
-    rows = metric_assignments(with_watermark(raw))
-    w = (
-        Window.partitionBy("metric", "sensor_id", "window_start")
-        .orderBy(*STREAM_ORDER)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    rows = metric_assignments(by_span(with_watermark(raw)))
+    order = Window.partitionBy("span", "metric", "sensor_id", "window_start").orderBy(*STREAM_ORDER)
+    w = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     speed = _speed()
     running = rows.select(
         "msg_id",
@@ -382,7 +399,10 @@ def change_log(raw: DataFrame) -> DataFrame:
         F.avg(speed).over(w).alias("_avg"),
         F.max(speed).over(w).alias("_max"),
         F.min(speed).over(w).alias("_min"),
+        F.lead("broker_time").over(order).alias("_next"),
     )
+    if step:
+        running = running.where(F.col("_next").isNull() | (sample_slot("_next", step) > sample_slot("updated_at", step)))
     return running.select(
         "msg_id", "metric", "sensor_id", "window_start", "window_end",
         metric_value().alias("value"), "updated_at",
@@ -406,7 +426,7 @@ def gauge_state(raw: DataFrame) -> DataFrame:
     the window's final metric: take the window of the last reading per gauge
     (an aggregate, no ranking window over a whole gauge) and join the metric.
     """
-    rows = metric_assignments(with_watermark(raw))
+    rows = metric_assignments(by_span(with_watermark(raw)))
     order = F.struct(*[F.col(c) for c in STREAM_ORDER])
     last = rows.groupBy("metric", "sensor_id").agg(
         F.max_by(F.col("window_start"), order).alias("window_start")
@@ -438,89 +458,122 @@ def last_sample_second(raw: DataFrame, step: int = SAMPLE_SECONDS) -> int:
     return int(raw.agg(F.floor(micros / F.lit(step * 1_000_000)) * step).first()[0] or 0)  # 0 without messages
 
 
-def scrape_samples(log: DataFrame, last_second: int, step: int = SAMPLE_SECONDS) -> DataFrame:
-    """Sample every gauge every ``step`` seconds, carrying its last value forward.
+def sample_runs(log: DataFrame, last_second: int, step: int = SAMPLE_SECONDS) -> DataFrame:
+    """Every gauge sampled every ``step`` seconds up to ``last_second``, as runs of equal samples.
 
-    Updates are first reduced to the last one per gauge and sampling slot (an
-    aggregate with map-side combine, so a hot sensor shrinks to one row per
-    slot); each surviving value then lives until the gauge's next slot and is
-    expanded onto the sampling grid up to ``last_second``.
+    A run holds the samples from ``sample_time`` to ``stop``, between two updates.
     """
-    step_micros = F.lit(step * 1_000_000)
-    slot = F.timestamp_seconds(F.ceil(F.unix_micros("updated_at") / step_micros) * step)
-    order = F.struct("updated_at", "msg_id")
-    per_slot = log.withColumn("slot", slot).groupBy("metric", "sensor_id", "slot").agg(
-        F.max_by("value", order).alias("value")
-    )
-    gauge = Window.partitionBy("metric", "sensor_id").orderBy("slot")
+    gauge = Window.partitionBy("metric", "sensor_id").orderBy("updated_at", "msg_id")
     last = F.timestamp_seconds(F.lit(last_second))
-    step_interval = F.expr(f"INTERVAL {step} SECONDS")
-    stop = F.least(F.coalesce(F.lead("slot").over(gauge) - step_interval, last), last)
-    spans = per_slot.withColumn("stop", stop).where(F.col("slot") <= F.col("stop"))
-    return spans.select(
+    before_next = F.lead(sample_slot("updated_at", step)).over(gauge) - F.expr(f"INTERVAL {step} SECONDS")
+    runs = log.select(
         "metric",
         "sensor_id",
-        F.explode(F.sequence("slot", "stop", step_interval)).alias("sample_time"),
+        sample_slot("updated_at", step).alias("sample_time"),
+        F.least(F.coalesce(before_next, last), last).alias("stop"),
         "value",
     )
+    return runs.where(F.col("sample_time") <= F.col("stop"))
 
 
-def samples(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scrape_samples(change_log(readings(spark, base_dir)), last_sample_second(messages(spark, base_dir)))
+def scrape_samples(log: DataFrame, last_second: int, step: int = SAMPLE_SECONDS) -> DataFrame:
+    """Sample every gauge every ``step`` seconds, carrying its last value forward.
+
+    Each update lives until the gauge's next one and is expanded onto the
+    sampling grid up to ``last_second``.
+    """
+    instants = F.sequence("sample_time", "stop", F.expr(f"INTERVAL {step} SECONDS"))
+    return sample_runs(log, last_second, step).select("metric", "sensor_id", F.explode(instants).alias("sample_time"), "value")
+
+
+def _seen_log(spark: SparkSession, base_dir: str) -> tuple[DataFrame, int]:
+    """The gauge updates that samples see, and the second of the last sample."""
+    return change_log(readings(spark, base_dir), SAMPLE_SECONDS), last_sample_second(messages(spark, base_dir))
 
 
 def gauge_scrape_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every gauge sampled every 15 seconds of arrival time."""
-    return samples(spark, base_dir)
+    return scrape_samples(*_seen_log(spark, base_dir))
 
 
 # ---------------------------------------------------------------- dashboard
 
 
 def trailing(series: DataFrame, seconds: int, how: str, step: int = SAMPLE_SECONDS) -> DataFrame:
-    """Per sensor, ``how`` ('sum' or 'avg') of its samples in ``(t - seconds, t]``.
+    """Per gauge, ``how`` ('sum' or 'avg') of its samples in ``(t - seconds, t]``.
+
+    ``series`` has samples, or with a column ``stop`` runs of equal ones. Gauges
+    have a sample at every ``step`` from their first instant on, without gaps, so
+    the window is the last ``n = seconds // step`` samples.
 
-    Gauge series have a sample at every ``step`` from their first instant on,
-    without gaps, so the window is the last ``n = seconds // step`` samples.
-    Series are cut into blocks of ``n``; a window is the end of one block and
-    the start of the next. Each task thus sees two blocks at a time, and an
-    extreme value touches only the windows that hold it.
+    Series are cut into blocks of ``n``; a window is the end of one block and the
+    start of the next. While neither the newest sample's run nor that of the sample
+    which left last changes, the sum follows from these two runs and the sums
+    between them. So only runs are shuffled and sorted, samples are written out at
+    the end, and an extreme value touches only the windows that hold it.
     """
     n = seconds // step
-    own = F.floor(F.unix_seconds("sample_time") / seconds)
-    # Each sample serves its own block and, as ``past``, the next one.
-    places = F.array(*[F.struct((own + k).alias("block"), F.lit(bool(k)).alias("past")) for k in (0, 1)])
-    rows = series.select("sensor_id", "sample_time", "value", F.explode(places).alias("_p")).select("*", "_p.*").drop("_p")
-    block = Window.partitionBy("sensor_id", "block")
-    order = block.orderBy("sample_time")
+    keys = [c for c in ("metric", "sensor_id") if c in series.columns]
+    place = lambda instant: F.floor(F.unix_seconds(instant) / step)
+    first, last = place("sample_time"), place("stop" if "stop" in series.columns else "sample_time")
+    runs = series.select(*keys, "value", first.alias("first"), last.alias("last"))
+    runs = runs.withColumn("block", F.explode(F.sequence(F.floor(F.col("first") / n), F.floor(F.col("last") / n))))
+    start, end = F.greatest("first", F.col("block") * n), F.least("last", F.col("block") * n + n - 1)
+    # A run enters the window in its own block; ``past`` says that it leaves, n samples later.
+    turns = [
+        F.struct((F.col("block") + k).alias("block"), (start + k * n).alias("at"), (end + k * n).alias("until"), F.lit(bool(k)).alias("past"))
+        for k in (0, 1)
+    ]
+    turns = runs.select(*keys, "value", F.explode(F.array(*turns)).alias("_t")).select(*keys, "value", "_t.*")
+
+    order = Window.partitionBy(*keys, "block").orderBy("at")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    past, now = (F.when(F.col("past") == side, F.col("value")).otherwise(0.0) for side in (True, False))
-    to_end = block.orderBy(F.desc("sample_time")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_rest", F.sum(past).over(to_end))
-    before = F.coalesce(F.lag("_rest", n - 1).over(order), F.first("_rest").over(so_far))
-    value = F.sum(now).over(so_far) + before
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    total = F.col("value") * (F.col("until") - F.col("at") + 1)
+    turns = turns.select(
+        "*",
+        F.sum(F.when(~F.col("past"), total)).over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("entered"),
+        F.sum(F.when(F.col("past"), total)).over(order.rowsBetween(1, Window.unboundedFollowing)).alias("staying"),
+        F.min(F.when(F.col("past"), F.col("at") - n).otherwise(F.col("at"))).over(whole).alias("oldest"),
+        F.lead("at").over(order).alias("next"),
+    )
+    newest = F.when(~F.col("past"), F.struct("at", "until", "value", "entered"))
+    leaving = F.when(F.col("past"), F.struct("until", "value"))
+    turns = turns.select(
+        *keys, "at", "next", "oldest", "staying",
+        F.last(newest, True).over(so_far).alias("new"), F.last(leaving, True).over(so_far).alias("old"),
+    )
+    until = F.least(F.col("next") - 1, F.col("new.until"))
+    spans = turns.where(F.col("new").isNotNull() & (F.col("at") <= until)).withColumn("t", F.explode(F.sequence("at", until)))
+    t, none = F.col("t"), F.lit(0.0)
+    value = F.coalesce("new.entered", none) + F.col("new.value") * (t - F.col("new.at") + 1)
+    value = value + F.coalesce("staying", none) + F.coalesce(F.col("old.value") * (F.col("old.until") - t), none)
     if how == "avg":
-        value = value / F.least(F.row_number().over(order), F.lit(n))
-    return rows.select("sensor_id", "sample_time", value.alias("value"), "past").where(~F.col("past")).drop("past")
+        value = value / F.least(t - F.col("oldest") + 1, F.lit(n))
+    return spans.select(*keys, F.timestamp_seconds(t * step).alias("sample_time"), value.alias("value"))
 
 
-def _series(spark: SparkSession, base_dir: str, metric: str) -> DataFrame:
-    return samples(spark, base_dir).where(F.col("metric") == metric).drop("metric")
+def _panel(runs: DataFrame, metric: str, seconds: int, how: str) -> DataFrame:
+    return trailing(runs.where(F.col("metric") == metric), seconds, how).drop("metric")
+
+
+def _runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sample_runs(*_seen_log(spark, base_dir))
 
 
 def dashboard_volume_5m(spark: SparkSession, base_dir: str) -> DataFrame:
     """Volume panel: trailing five-minute sum of the sampled volume gauge."""
-    return trailing(_series(spark, base_dir, "volume_5m"), 300, "sum")
+    return _panel(_runs(spark, base_dir), "volume_5m", 300, "sum")
 
 
 def dashboard_congestion_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Heatmap panel: trailing five-minute sum of the sampled congestion gauge."""
-    return trailing(_series(spark, base_dir, "congestion_5m"), 300, "sum")
+    return _panel(_runs(spark, base_dir), "congestion_5m", 300, "sum")
 
 
 def dashboard_speed_10m(spark: SparkSession, base_dir: str) -> DataFrame:
     """Speed panel: trailing ten-minute mean of the sampled speed gauge."""
-    return trailing(_series(spark, base_dir, "avg_speed_10m"), 600, "avg")
+    return _panel(_runs(spark, base_dir), "avg_speed_10m", 600, "avg")
 
 
 def top_per_instant(scores: DataFrame, k: int = 3) -> DataFrame:
@@ -532,7 +585,7 @@ def top_per_instant(scores: DataFrame, k: int = 3) -> DataFrame:
 
 def dashboard_busiest_top3(spark: SparkSession, base_dir: str) -> DataFrame:
     """Leaderboard panel: the three busiest sensors at every sample instant."""
-    sums = trailing(_series(spark, base_dir, "busiest_30m"), 1800, "sum").withColumnRenamed("value", "score")
+    sums = _panel(_runs(spark, base_dir), "busiest_30m", 1800, "sum").withColumnRenamed("value", "score")
     return top_per_instant(sums, 3)
 
 
@@ -545,7 +598,7 @@ def busiest_leaderboard(spark: SparkSession, base_dir: str, instant_second: int
     """
     if instant_second is None:
         instant_second = last_sample_second(messages(spark, base_dir))
-    log = change_log(readings(spark, base_dir)).where("metric = 'busiest_30m'")
+    log = change_log(readings(spark, base_dir), SAMPLE_SECONDS).where("metric = 'busiest_30m'")
     log = log.where(F.col("updated_at") <= F.timestamp_seconds(F.lit(instant_second)))
     recent = scrape_samples(log, instant_second).where(F.col("sample_time") > F.timestamp_seconds(F.lit(instant_second - 1800)))
     sums = recent.groupBy("sensor_id").agg(F.sum("value").alias("vehicle_count"))
@@ -555,16 +608,12 @@ def busiest_leaderboard(spark: SparkSession, base_dir: str, instant_second: int
 
 def traffic_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """All four panels in one long table: panel, sensor, instant, rank, value."""
-    raw = messages(spark, base_dir)
-    # The four panels share one change log: write it once to the shared
-    # checkpoint folder rather than recomputing the stream rules per panel.
-    checkpoint_root(spark)
-    log = change_log(readings(spark, base_dir)).checkpoint(eager=True)
-    s = scrape_samples(log, last_sample_second(raw))
-    volume_panel = trailing(s.where("metric = 'volume_5m'").drop("metric"), 300, "sum")
-    heat_panel = trailing(s.where("metric = 'congestion_5m'").drop("metric"), 300, "sum")
-    speed_panel = trailing(s.where("metric = 'avg_speed_10m'").drop("metric"), 600, "avg")
-    busy = trailing(s.where("metric = 'busiest_30m'").drop("metric"), 1800, "sum")
+    # The four panels share the clean readings, which are written once, and Spark reuses what it has shuffled.
+    runs = _runs(spark, base_dir)
+    volume_panel = _panel(runs, "volume_5m", 300, "sum")
+    heat_panel = _panel(runs, "congestion_5m", 300, "sum")
+    speed_panel = _panel(runs, "avg_speed_10m", 600, "avg")
+    busy = _panel(runs, "busiest_30m", 1800, "sum")
     top = top_per_instant(busy.withColumnRenamed("value", "score"), 3)
 
     def panel(df: DataFrame, name: str) -> DataFrame:
