@@ -14,15 +14,17 @@ timestamp text) with unbounded state (a late first copy still suppresses later
 copies), then judge lateness reading by reading: against the greatest event
 time of all clean readings before it, not only HIGH ones, minus 10 minutes.
 Between triggers the monitor keeps that event time and the running values of
-open windows.  For very large key spaces, configure the RocksDB state
-store provider.
+open windows.  The keys of first readings are kept in RocksDB state stores, on
+disk, so their number isn't bound by an executor's memory.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +33,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.operators.ordered import exclusive_running_max, latest_per_key
 from tessera.plans.traffic import (
     LATENESS_MINUTES,
+    SPAN_MINUTES,
     STREAM_ORDER,
+    by_span,
     decode,
     metric_assignments,
     metric_value,
@@ -71,6 +75,22 @@ STATE_SCHEMA = (
 )
 _WINDOW = ("metric", "sensor_id", "window_start", "window_end")
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _settings(spark: SparkSession, **values: str) -> Iterator[None]:
+    """Spark SQL settings that hold inside the block; ``__`` in a name stands for a dot."""
+    names = {f"spark.sql.{k.replace('__', '.')}": v for k, v in values.items()}
+    before = {name: spark.conf.get(name, None) for name in names}
+    try:
+        for name, value in names.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
 
 def message_stream(
     spark: SparkSession,
@@ -122,7 +142,7 @@ def first_readings(messages: DataFrame, bounded_state: bool = False) -> DataFram
 
 def _running(rows: DataFrame) -> DataFrame:
     """The gauge update of each reading in ``rows``; rows without ``msg_id`` are what earlier triggers add to a window."""
-    so_far = Window.partitionBy(*_WINDOW).orderBy("updated_at", "msg_id").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("span", *_WINDOW).orderBy("updated_at", "msg_id").rowsBetween(Window.unboundedPreceding, 0)
     running = rows.select(
         "msg_id", *_WINDOW, "updated_at",
         F.sum("vehicles").over(so_far).cast("double").alias("_sum"),
@@ -135,11 +155,22 @@ def _running(rows: DataFrame) -> DataFrame:
     )
 
 
-def log_writer(root: str) -> Callable[[DataFrame, int], None]:
+def _measures(rows: DataFrame) -> DataFrame:
+    """What each row of ``metric_assignments`` adds to its window."""
+    speed = F.col("average_speed").cast("double")
+    return rows.select(
+        "msg_id", "span", *_WINDOW, F.col("broker_time").alias("updated_at"),
+        F.col("vehicle_count").cast("long").alias("vehicles"), F.lit(1).cast("long").alias("readings"),
+        speed.alias("speeds"), speed.alias("top"), speed.alias("low"),
+    )
+
+
+def log_writer(root: str, partitions: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink: each counted reading becomes a gauge update in ``root/log``.
 
     The state for the next trigger goes to ``root/state``, in two slots taken in
-    turn: a retried batch finds the state it started from untouched.
+    turn: a retried batch finds the state it started from untouched.  Shuffles
+    have up to ``partitions`` partitions, however few state stores the stream has.
     """
     log_root, state_root = os.path.join(root, "log"), os.path.join(root, "state")
 
@@ -147,40 +178,37 @@ def log_writer(root: str) -> Callable[[DataFrame, int], None]:
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        # Held on disk, so that the state stores are read and written once; a trigger that loses a part of it is retried.
+        batch = batch.localCheckpoint(storageLevel=StorageLevel.DISK_ONLY)
+        with _settings(batch.sparkSession, shuffle__partitions=partitions, adaptive__enabled="true"):
+            log(batch, batch_id)
+
+    def log(batch: DataFrame, batch_id: int) -> None:
+        spark, seen, carried = batch.sparkSession, None, None
         if batch_id:
             before = spark.read.schema(STATE_SCHEMA).parquet(state_root)
-            before = before.where((F.col("slot") == (batch_id - 1) % 2) & (F.col("batch_id") < batch_id))
-        else:
-            before = spark.createDataFrame([], STATE_SCHEMA)
-        before = before.drop("slot", "batch_id")
-        batch = batch.persist()
-        seen = before.agg(F.max("seen")).first()[0]
+            before = before.where((F.col("slot") == (batch_id - 1) % 2) & (F.col("batch_id") < batch_id)).drop("slot", "batch_id")
+            seen = before.agg(F.max("seen")).first()[0]
+            span = F.floor(F.unix_seconds("window_start") / (60 * SPAN_MINUTES))
+            carried = before.where(F.col("sensor_id").isNotNull()).drop("seen").withColumn("span", span)
+        with_carried = lambda rows: rows.unionByName(carried, allowMissingColumns=True) if batch_id else rows
         newest = batch.agg(F.greatest(F.max(F.unix_micros("event_time")), F.lit(seen).cast("long"))).first()[0]
         lateness = F.expr(f"INTERVAL {LATENESS_MINUTES} MINUTES")
         instant = lambda micros: F.timestamp_micros(F.lit(micros).cast("long"))
 
         ordered = exclusive_running_max(batch, "event_time", *STREAM_ORDER, "_seen")
         ordered = ordered.withColumn("watermark", F.greatest("_seen", instant(seen)) - lateness)
-        speed = F.col("average_speed").cast("double")
-        counted = metric_assignments(ordered).select(
-            "msg_id", *_WINDOW, F.col("broker_time").alias("updated_at"),
-            F.col("vehicle_count").cast("long").alias("vehicles"), F.lit(1).cast("long").alias("readings"),
-            speed.alias("speeds"), speed.alias("top"), speed.alias("low"),
-        )
-        carried = before.where(F.col("sensor_id").isNotNull()).drop("seen")
-        rows = counted.unionByName(carried, allowMissingColumns=True).persist()
-        try:
-            append(_running(rows).withColumn("batch_id", F.lit(batch_id).cast("long")), log_root, "metric", "batch_id")
-            sums = [F.sum(c).alias(c) for c in ("vehicles", "readings", "speeds")]
-            windows = rows.groupBy(*_WINDOW).agg(*sums, F.max("top").alias("top"), F.min("low").alias("low"))
-            windows = windows.where(F.col("window_end") > instant(newest) - lateness)
-            state = windows.unionByName(spark.createDataFrame([(newest,)], "seen long"), allowMissingColumns=True)
-            state = state.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("slot", F.lit(batch_id % 2))
-            append(state.coalesce(1), state_root, "slot")
-        finally:
-            rows.unpersist()
-            batch.unpersist()
+        counted = with_carried(_measures(metric_assignments(by_span(ordered))))
+        append(_running(counted).withColumn("batch_id", F.lit(batch_id).cast("long")), log_root, "metric", "batch_id")
+
+        # No reading of a window that is still open was late.
+        is_open = F.col("window_end") > instant(newest) - lateness
+        rows = with_carried(_measures(metric_assignments(batch.withColumn("span", F.lit(None).cast("long"))))).where(is_open)
+        sums = [F.sum(c).alias(c) for c in ("vehicles", "readings", "speeds")]
+        windows = rows.groupBy(*_WINDOW).agg(*sums, F.max("top").alias("top"), F.min("low").alias("low"))
+        state = windows.unionByName(spark.createDataFrame([(newest,)], "seen long"), allowMissingColumns=True)
+        state = state.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("slot", F.lit(batch_id % 2))
+        append(state.coalesce(1), state_root, "slot")
 
     return write
 
@@ -191,20 +219,25 @@ def start_monitor(
     root: str,
     trigger: dict | None = None,
     bounded_state: bool = False,
+    stores: int | None = None,
 ) -> StreamingQuery:
     """Start the monitor; the change log of all five metrics goes to ``root/log``.
 
-    One query decodes and deduplicates each message once for all of them.
+    One query decodes and deduplicates each message once for all of them.  A
+    first start deals its state to ``stores`` state stores, by default one per
+    shuffle partition.
     """
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
     writer = (
         first_readings(messages, bounded_state).writeStream.outputMode("update")
         .queryName("traffic_gauges")
         .option("checkpointLocation", os.path.join(root, "checkpoint"))
-        .foreachBatch(log_writer(root))
+        .foreachBatch(log_writer(root, partitions))
     )
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    with _settings(spark, streaming__stateStore__providerClass=STATE_STORE, shuffle__partitions=str(stores or partitions)):
+        return writer.start()
 
 
 def read_change_log(spark: SparkSession, root: str) -> DataFrame:
@@ -223,13 +256,9 @@ def landed_change_log(spark: SparkSession, source: str) -> DataFrame:
     landed messages at ``source`` as a stream."""
     use_utc(spark)
     root = scratch_path(spark, "traffic-monitor")
-    # The state store commits one file per shuffle partition, so one pass takes as many as run at once.
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
-    try:
-        query = start_monitor(spark, message_stream(spark, source), root, trigger={"availableNow": True})
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    # Each state store commits files of its own, so one pass takes as many as run at once.
+    stores = spark.sparkContext.defaultParallelism
+    query = start_monitor(spark, message_stream(spark, source), root, trigger={"availableNow": True}, stores=stores)
     query.awaitTermination()
     return read_change_log(spark, root)
 
