@@ -155,3 +155,11 @@ def test_monitor_resumes_from_checkpoints_after_a_stop(spark):
     got = sorted((r.msg_id, r.metric, round(r.value, 9)) for r in log.collect())
     want = sorted((r.msg_id, r.metric, round(r.value, 9)) for r in traffic.change_log(raw).collect())
     assert got == want
+
+
+def test_monitor_keeps_its_keys_on_disk(spark, tmp_path):
+    src, job = str(tmp_path / "messages"), str(tmp_path / "job")
+    _write_files(src, _sequence()[:2])
+    monitor.start_monitor(spark, monitor.message_stream(spark, src), job, trigger={"availableNow": True}).awaitTermination()
+    with open(os.path.join(job, "checkpoint", "offsets", "0")) as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
