@@ -19,6 +19,7 @@ def above_shuffles(rows) -> str:
     traffic.traffic_dashboard,
     traffic.dashboard_speed_10m,
     traffic.dashboard_volume_5m,
+    traffic.dashboard_congestion_heatmap,
 ])
 def test_panels_write_samples_out_after_the_last_shuffle(spark, sf0001, panel):
     assert "explode(sequence(at" in above_shuffles(panel(spark, sf0001))
