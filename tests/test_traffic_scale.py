@@ -23,3 +23,12 @@ def above_shuffles(rows) -> str:
 ])
 def test_panels_write_samples_out_after_the_last_shuffle(spark, sf0001, panel):
     assert "explode(sequence(at" in above_shuffles(panel(spark, sf0001))
+
+
+@pytest.mark.parametrize("job", [
+    traffic.gauge_scrape_samples,
+])
+def test_windows_are_computed_without_a_shuffle_per_metric(spark, sf0001, job):
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(sensor_id" in plan
+    assert not re.search(r"hashpartitioning\(metric#\d+, sensor_id#\d+, window_start", plan)
