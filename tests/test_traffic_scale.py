@@ -28,6 +28,7 @@ def test_panels_write_samples_out_after_the_last_shuffle(spark, sf0001, panel):
 @pytest.mark.parametrize("job", [
     traffic.gauge_scrape_samples,
     traffic.sensor_latest_window,
+    traffic.dashboard_busiest_top3,
 ])
 def test_windows_are_computed_without_a_shuffle_per_metric(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
