@@ -73,9 +73,9 @@ def exclusive_running_max(
     coarse_order = Window.orderBy(coarse_col).rowsBetween(Window.unboundedPreceding, -1)
     coarses = coarses.withColumn("_before_coarse", F.max("_coarse_max").over(coarse_order))
 
-    joined = d.join(fines.select(fine_col, "_before_fine"), fine_col).join(
-        coarses.select(coarse_col, "_before_coarse"), coarse_col
-    )
+    # The summaries are joined to each other first, so rows are dealt by fine bucket only.
+    before = fines.join(coarses.select(coarse_col, "_before_coarse"), coarse_col).select(fine_col, "_before_fine", "_before_coarse")
+    joined = d.join(before, fine_col)
     return joined.withColumn(
         out, F.greatest("_before_in_fine", "_before_fine", "_before_coarse")
     ).drop(fine_col, coarse_col, "_before_in_fine", "_before_fine", "_before_coarse")

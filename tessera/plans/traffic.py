@@ -14,6 +14,7 @@ Stream order is ascending ``broker_time``, ties by ``msg_id``.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -185,9 +186,7 @@ def _window_cols(minutes_col: str) -> list[F.Column]:
     start = tumbling_start_by(F.col("event_time"), F.col(minutes_col))
     return [
         start.alias("window_start"),
-        (start + F.make_dt_interval(F.lit(0), F.lit(0), F.col(minutes_col).cast("int"))).alias(
-            "window_end"
-        ),
+        F.timestamp_seconds(F.unix_seconds(start) + F.col(minutes_col).cast("long") * 60).alias("window_end"),
     ]
 
 
@@ -211,27 +210,68 @@ def by_span(readings: DataFrame) -> DataFrame:
     return d.repartition("sensor_id", "span")
 
 
-def metric_assignments(watermarked: DataFrame, only_counted: bool = True) -> DataFrame:
-    """One row per reading and metric it feeds, with the metric's window."""
-    specs = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("metric"),
-                F.lit(minutes).alias("window_minutes"),
-                F.lit(high).alias("high_only"),
-            )
-            for name, minutes, high in METRICS
-        ]
+def closings(timed: DataFrame) -> DataFrame:
+    """Where in stream order windows close: per ``window_end`` the ``broker_time`` and
+    ``msg_id`` of the first reading from that end plus the allowed lateness or later.
+
+    Windows end at whole minutes, so the first reading of each minute of event time
+    is enough. The one task that orders these has a few rows per minute, however many readings.
+    """
+    place = F.expr("unix_micros(broker_time) * 20000000000000000000BD + msg_id")  # stream order as one number
+    firsts = timed.groupBy(F.floor(F.unix_seconds("event_time") / 60).alias("minute")).agg(
+        F.min("broker_time").alias("broker_time"), F.min_by("msg_id", place).alias("msg_id")
     )
-    d = watermarked.withColumn("_spec", F.explode(specs)).select("*", "_spec.*").drop("_spec")
+    end = lambda length: (F.floor(F.col("minute") / length) + 1) * length
+    point = lambda minute, first, end: F.struct(minute.alias("minute"), first.alias("first"), end.alias("end"))
+    none = F.lit(None)
+    points = [point(F.col("minute"), F.struct(*STREAM_ORDER), none.cast("long"))]
+    points += [point(end(m) + LATENESS_MINUTES, none, end(m)) for m in WINDOW_LENGTHS]
+    later = Window.orderBy(F.desc("minute")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = firsts.select(F.inline(F.array(*points))).select("end", F.min("first").over(later).alias("first"))
+    found = found.where("end IS NOT NULL AND first IS NOT NULL").dropDuplicates(["end"])
+    return found.select(F.timestamp_seconds(F.col("end") * 60).alias("window_end"), "first.*")
+
+
+def on_time(assigned: DataFrame, closed: DataFrame) -> DataFrame:
+    """The rows of ``assigned`` whose window was still open when their reading arrived; ``closed`` is from ``closings``."""
+    a, c = assigned.alias("a"), F.broadcast(closed.alias("c"))  # a few rows per hour of event time
+    after = F.expr("a.broker_time > c.broker_time OR a.broker_time = c.broker_time AND a.msg_id > c.msg_id")
+    return a.join(c, (F.col("a.window_end") == F.col("c.window_end")) & after, "left_anti")
+
+
+def metric_assignments(readings: DataFrame, metric: str | None = None) -> DataFrame:
+    """One row per reading and metric it feeds, with the metric's window; of ``metric`` only, if it's given."""
+    specs = [spec for spec in METRICS if metric in (None, spec[0])]
+    names = ("metric", "window_minutes", "high_only")
+    if metric:  # as literals, what other metrics need is never computed
+        d = readings.select("*", *[F.lit(v).alias(k) for k, v in zip(names, specs[0])])
+    else:
+        specs = [F.struct(*[F.lit(v).alias(k) for k, v in zip(names, spec)]) for spec in specs]
+        d = readings.select("*", F.inline(F.array(*specs)))
     d = d.where(~F.col("high_only") | (F.col("congestion_level") == F.lit("HIGH"))).drop("high_only")
-    d = d.select("*", *_window_cols("window_minutes"))
-    if "watermark" in d.columns:
-        counted = F.col("watermark").isNull() | (F.col("window_end") > F.col("watermark"))
-        d = d.withColumn("counted", counted)
-        if only_counted:
-            d = d.where("counted")
-    return d
+    return d.select("*", *_window_cols("window_minutes"))
+
+
+def counted(raw: DataFrame, assign: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``assign`` gives for timed readings with their window, as far as the stream counts them.
+
+    Valid readings that come from messages are written once to the shared checkpoint
+    folder, as lateness and metrics both read them. Copies of a reading share its span
+    and never come before it, so they are found after the shuffle that the metrics
+    need, and don't matter for when a window closes.
+    """
+    if "value" not in raw.columns:
+        return on_time(assign(by_span(raw)), closings(raw))
+    checkpoint_root(raw.sparkSession)
+    # The event time stands for the text that it was parsed from.
+    valid = validate(decode(raw)).drop("timestamp").where(F.col("event_time").isNotNull()).checkpoint(eager=True)
+    first = first_per_key(by_span(valid), ["sensor_id", "span", "event_time"], STREAM_ORDER)
+    return on_time(assign(first), closings(valid))
+
+
+def counted_assignments(raw: DataFrame, metric: str | None = None) -> DataFrame:
+    """``metric_assignments`` of the readings that the stream counts, dealt ``by_span``."""
+    return counted(raw, lambda d: metric_assignments(d, metric))
 
 
 def late_rows(raw: DataFrame) -> DataFrame:
@@ -254,7 +294,7 @@ def traffic_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def counted_rows(raw: DataFrame, minutes: int) -> DataFrame:
     """Readings counted for window length ``minutes``, with their window."""
-    return window_assignments(with_watermark(raw), (minutes,)).where("counted")
+    return counted(raw, lambda d: d.withColumn("window_minutes", F.lit(minutes)).select("*", *_window_cols("window_minutes")))
 
 
 # ---------------------------------------------------------------- window metrics
@@ -354,7 +394,7 @@ def window_metrics_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def window_metric_results(raw: DataFrame) -> DataFrame:
     """All five metrics over the readings the stream counts, long format."""
-    rows = metric_assignments(by_span(with_watermark(raw)))
+    rows = counted_assignments(raw)
     return _metric_value(rows)
 
 
@@ -374,7 +414,7 @@ def sample_slot(instant: str, step: int = SAMPLE_SECONDS) -> F.Column:
     return F.timestamp_seconds(F.ceil(F.unix_micros(instant) / F.lit(step * 1_000_000)) * step)
 
 
-def change_log(raw: DataFrame, step: int | None = None) -> DataFrame:
+def change_log(raw: DataFrame, step: int | None = None, metric: str | None = None) -> DataFrame:
     """One gauge update per counted reading and metric it feeds.
 
     The value is the metric of the reading's window over the counted readings
@@ -383,8 +423,9 @@ def change_log(raw: DataFrame, step: int | None = None) -> DataFrame:
 
     With ``step``, updates that a sample every ``step`` seconds can't see are left
     out: those followed by another one of their window before the next sample.
+    With ``metric``, only that gauge's updates are computed.
     """
-    rows = metric_assignments(by_span(with_watermark(raw)))
+    rows = counted_assignments(raw, metric)
     order = Window.partitionBy("span", "metric", "sensor_id", "window_start").orderBy(*STREAM_ORDER)
     w = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     speed = _speed()
@@ -426,7 +467,7 @@ def gauge_state(raw: DataFrame) -> DataFrame:
     the window's final metric: take the window of the last reading per gauge
     (an aggregate, no ranking window over a whole gauge) and join the metric.
     """
-    rows = metric_assignments(by_span(with_watermark(raw)))
+    rows = counted_assignments(raw)
     order = F.struct(*[F.col(c) for c in STREAM_ORDER])
     last = rows.groupBy("metric", "sensor_id").agg(
         F.max_by(F.col("window_start"), order).alias("window_start")
@@ -486,9 +527,10 @@ def scrape_samples(log: DataFrame, last_second: int, step: int = SAMPLE_SECONDS)
     return sample_runs(log, last_second, step).select("metric", "sensor_id", F.explode(instants).alias("sample_time"), "value")
 
 
-def _seen_log(spark: SparkSession, base_dir: str) -> tuple[DataFrame, int]:
+def _seen_log(spark: SparkSession, base_dir: str, metric: str | None = None) -> tuple[DataFrame, int]:
     """The gauge updates that samples see, and the second of the last sample."""
-    return change_log(readings(spark, base_dir), SAMPLE_SECONDS), last_sample_second(messages(spark, base_dir))
+    last = last_sample_second(read_table(spark, base_dir, "traffic_messages"))
+    return change_log(readings(spark, base_dir), SAMPLE_SECONDS, metric), last
 
 
 def gauge_scrape_samples(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -557,23 +599,23 @@ def _panel(runs: DataFrame, metric: str, seconds: int, how: str) -> DataFrame:
     return trailing(runs.where(F.col("metric") == metric), seconds, how).drop("metric")
 
 
-def _runs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sample_runs(*_seen_log(spark, base_dir))
+def _runs(spark: SparkSession, base_dir: str, metric: str | None = None) -> DataFrame:
+    return sample_runs(*_seen_log(spark, base_dir, metric))
 
 
 def dashboard_volume_5m(spark: SparkSession, base_dir: str) -> DataFrame:
     """Volume panel: trailing five-minute sum of the sampled volume gauge."""
-    return _panel(_runs(spark, base_dir), "volume_5m", 300, "sum")
+    return _panel(_runs(spark, base_dir, "volume_5m"), "volume_5m", 300, "sum")
 
 
 def dashboard_congestion_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Heatmap panel: trailing five-minute sum of the sampled congestion gauge."""
-    return _panel(_runs(spark, base_dir), "congestion_5m", 300, "sum")
+    return _panel(_runs(spark, base_dir, "congestion_5m"), "congestion_5m", 300, "sum")
 
 
 def dashboard_speed_10m(spark: SparkSession, base_dir: str) -> DataFrame:
     """Speed panel: trailing ten-minute mean of the sampled speed gauge."""
-    return _panel(_runs(spark, base_dir), "avg_speed_10m", 600, "avg")
+    return _panel(_runs(spark, base_dir, "avg_speed_10m"), "avg_speed_10m", 600, "avg")
 
 
 def top_per_instant(scores: DataFrame, k: int = 3) -> DataFrame:
@@ -585,7 +627,7 @@ def top_per_instant(scores: DataFrame, k: int = 3) -> DataFrame:
 
 def dashboard_busiest_top3(spark: SparkSession, base_dir: str) -> DataFrame:
     """Leaderboard panel: the three busiest sensors at every sample instant."""
-    sums = _panel(_runs(spark, base_dir), "busiest_30m", 1800, "sum").withColumnRenamed("value", "score")
+    sums = _panel(_runs(spark, base_dir, "busiest_30m"), "busiest_30m", 1800, "sum").withColumnRenamed("value", "score")
     return top_per_instant(sums, 3)
 
 
@@ -597,8 +639,8 @@ def busiest_leaderboard(spark: SparkSession, base_dir: str, instant_second: int
     these samples are summed.
     """
     if instant_second is None:
-        instant_second = last_sample_second(messages(spark, base_dir))
-    log = change_log(readings(spark, base_dir), SAMPLE_SECONDS).where("metric = 'busiest_30m'")
+        instant_second = last_sample_second(read_table(spark, base_dir, "traffic_messages"))
+    log = change_log(readings(spark, base_dir), SAMPLE_SECONDS, "busiest_30m")
     log = log.where(F.col("updated_at") <= F.timestamp_seconds(F.lit(instant_second)))
     recent = scrape_samples(log, instant_second).where(F.col("sample_time") > F.timestamp_seconds(F.lit(instant_second - 1800)))
     sums = recent.groupBy("sensor_id").agg(F.sum("value").alias("vehicle_count"))

@@ -30,15 +30,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.operators.ordered import exclusive_running_max, latest_per_key
+from tessera.operators.ordered import latest_per_key
 from tessera.plans.traffic import (
     LATENESS_MINUTES,
     SPAN_MINUTES,
     STREAM_ORDER,
     by_span,
+    closings,
     decode,
     metric_assignments,
     metric_value,
+    on_time,
     validity,
 )
 from tessera.session import scratch_path, use_utc
@@ -196,14 +198,16 @@ def log_writer(root: str, partitions: str) -> Callable[[DataFrame, int], None]:
         lateness = F.expr(f"INTERVAL {LATENESS_MINUTES} MINUTES")
         instant = lambda micros: F.timestamp_micros(F.lit(micros).cast("long"))
 
-        ordered = exclusive_running_max(batch, "event_time", *STREAM_ORDER, "_seen")
-        ordered = ordered.withColumn("watermark", F.greatest("_seen", instant(seen)) - lateness)
-        counted = with_carried(_measures(metric_assignments(by_span(ordered))))
+        rows = metric_assignments(by_span(batch))
+        if seen is not None:
+            rows = rows.where(F.col("window_end") > instant(seen) - lateness)
+        counted = with_carried(_measures(on_time(rows, closings(batch))))
         append(_running(counted).withColumn("batch_id", F.lit(batch_id).cast("long")), log_root, "metric", "batch_id")
 
         # No reading of a window that is still open was late.
         is_open = F.col("window_end") > instant(newest) - lateness
-        rows = with_carried(_measures(metric_assignments(batch.withColumn("span", F.lit(None).cast("long"))))).where(is_open)
+        recent = batch.where(F.col("event_time") > instant(newest) - lateness - F.expr(f"INTERVAL {SPAN_MINUTES} MINUTES"))
+        rows = with_carried(_measures(metric_assignments(recent.withColumn("span", F.lit(None).cast("long"))))).where(is_open)
         sums = [F.sum(c).alias(c) for c in ("vehicles", "readings", "speeds")]
         windows = rows.groupBy(*_WINDOW).agg(*sums, F.max("top").alias("top"), F.min("low").alias("low"))
         state = windows.unionByName(spark.createDataFrame([(newest,)], "seen long"), allowMissingColumns=True)
@@ -246,7 +250,14 @@ def read_change_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gauge_state_from_log(log: DataFrame) -> DataFrame:
-    """Current gauge per metric and sensor: the last update in stream order of the last trigger."""
+    """Current gauge per metric and sensor: the last update in stream order of the last trigger.
+
+    The time of each gauge's last update is found first, so that whole updates are compared only among those of that time.
+    """
+    gauge = ["metric", "sensor_id"]
+    times = log.groupBy(*gauge, "batch_id").agg(F.max("updated_at").alias("updated_at"))
+    last = latest_per_key(times.withColumn("_order", F.struct("batch_id", "updated_at")), gauge, "_order", ["batch_id", "updated_at"])
+    log = log.join(F.broadcast(last), [*gauge, "batch_id", "updated_at"], "left_semi")  # one row per gauge
     ordered = log.withColumn("_order", F.struct("batch_id", "updated_at", "msg_id"))
     return latest_per_key(ordered, ["metric", "sensor_id"], "_order", ["window_start", "window_end", "value"])
 

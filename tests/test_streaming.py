@@ -163,3 +163,13 @@ def test_monitor_keeps_its_keys_on_disk(spark, tmp_path):
     monitor.start_monitor(spark, monitor.message_stream(spark, src), job, trigger={"availableNow": True}).awaitTermination()
     with open(os.path.join(job, "checkpoint", "offsets", "0")) as offsets:
         assert "RocksDBStateStoreProvider" in offsets.read()
+
+
+def test_monitor_does_not_deal_readings_by_arrival(spark, tmp_path, monkeypatch):
+    plans = []
+    keep = monitor._running
+    monkeypatch.setattr(monitor, "_running", lambda rows: plans.append(plan_of(rows)) or keep(rows))
+    _write_files(str(tmp_path / "messages"), _sequence()[:4])
+    stream = monitor.message_stream(spark, str(tmp_path / "messages"))
+    monitor.start_monitor(spark, stream, str(tmp_path / "job"), trigger={"availableNow": True}).awaitTermination()
+    assert len(plans) == 1 and "_fine_bucket" not in plans[0]

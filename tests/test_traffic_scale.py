@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
 import re
 
 import pytest
@@ -34,3 +36,20 @@ def test_windows_are_computed_without_a_shuffle_per_metric(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(sensor_id" in plan
     assert not re.search(r"hashpartitioning\(metric#\d+, sensor_id#\d+, window_start", plan)
+
+
+def test_windows_close_where_the_watermark_passes_them(spark):
+    # Made-up readings: many arrive at one instant, and some have times far ahead or behind.
+    rng, start = random.Random(3), dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+    rows = []
+    for k in range(3000):
+        arrival = rng.randrange(0, 7200, 5)
+        ahead = rng.choice([0] * 20 + [-700, -1500, -4000, -2000, 300, 601])
+        rows.append((k, start + dt.timedelta(seconds=arrival), f"S{k % 5}", start + dt.timedelta(seconds=arrival + ahead)))
+    timed = spark.createDataFrame(rows, "msg_id long, broker_time timestamp, sensor_id string, event_time timestamp")
+    assigned = traffic.window_assignments(traffic.with_watermark(timed))
+    want = {(r.msg_id, r.window_minutes) for r in assigned.where("counted").collect()}
+    found = traffic.on_time(assigned.drop("watermark", "counted"), traffic.closings(timed))
+    got = [(r.msg_id, r.window_minutes) for r in found.collect()]
+    assert sorted(got) == sorted(want)
+    assert len(want) < 4 * len(rows)
