@@ -77,7 +77,13 @@ STATE_SCHEMA = (
 )
 _WINDOW = ("metric", "sensor_id", "window_start", "window_end")
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Where the keys of first readings are kept. All stores of an executor share one bounded memory; without a count of
+# rows, which nothing here reads, a key is written without being looked up once more.
+STATE_STORE = {
+    "streaming__stateStore__providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "streaming__stateStore__rocksdb__boundedMemoryUsage": "true",
+    "streaming__stateStore__rocksdb__trackTotalNumberOfRows": "false",
+}
 
 
 @contextmanager
@@ -240,7 +246,7 @@ def start_monitor(
     )
     if trigger:
         writer = writer.trigger(**trigger)
-    with _settings(spark, streaming__stateStore__providerClass=STATE_STORE, shuffle__partitions=str(stores or partitions)):
+    with _settings(spark, **STATE_STORE, shuffle__partitions=str(stores or partitions)):
         return writer.start()
 
 

@@ -165,6 +165,19 @@ def test_monitor_keeps_its_keys_on_disk(spark, tmp_path):
         assert "RocksDBStateStoreProvider" in offsets.read()
 
 
+def test_state_stores_of_the_monitor_share_one_bounded_memory(spark, tmp_path, monkeypatch):
+    found = []
+
+    def look(batch, batch_id):
+        found.append((batch.count(), batch.sparkSession.conf.get("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", None)))
+
+    monkeypatch.setattr(monitor, "log_writer", lambda *args: look)
+    _write_files(str(tmp_path / "messages"), _sequence()[:2])
+    stream = monitor.message_stream(spark, str(tmp_path / "messages"))
+    monitor.start_monitor(spark, stream, str(tmp_path / "job"), trigger={"availableNow": True}).awaitTermination()
+    assert found == [(2, "true")]
+
+
 def test_monitor_does_not_deal_readings_by_arrival(spark, tmp_path, monkeypatch):
     plans = []
     keep = monitor._running
