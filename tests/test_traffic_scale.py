@@ -38,6 +38,16 @@ def test_windows_are_computed_without_a_shuffle_per_metric(spark, sf0001, job):
     assert not re.search(r"hashpartitioning\(metric#\d+, sensor_id#\d+, window_start", plan)
 
 
+@pytest.mark.parametrize("job", [
+    traffic.dashboard_speed_10m,
+])
+def test_readings_are_shuffled_once_for_copies_lateness_and_metrics(spark, sf0001, job):
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(_(fine|coarse)_bucket", plan)
+    above = plan[: plan.rindex("Exchange hashpartitioning(sensor_id")]
+    assert "min_by(struct" in above  # copies are found after that shuffle
+
+
 def test_windows_close_where_the_watermark_passes_them(spark):
     # Made-up readings: many arrive at one instant, and some have times far ahead or behind.
     rng, start = random.Random(3), dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
