@@ -163,6 +163,8 @@ def _counted(docs: DataFrame, schema: str, proposed: Bitmap, frequent: Bitmap |
         found = (part for table in gathered(batches, "text", TOGETHER) for part in _phrases(table, proposed, frequent, texts))
         yield from summed(found) if texts else found  # most hashes come once, frequent phrases again and again
 
+    if texts:  # each task returns every frequent phrase that it meets, so there are as many tasks as run at once, however many texts
+        docs = docs.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
     found = for_python(docs).select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(work, schema)
     return found.groupBy(found.columns[:-1]).agg(F.sum("n").alias("n"))
 

@@ -38,6 +38,13 @@ def collocations_by_hand(rows, least, top):
     return sorted(found)
 
 
+def test_texts_of_phrases_leave_no_more_tasks_than_run_at_once(spark, docs):
+    """Each task returns every frequent phrase that it meets, so their number mustn't grow with the texts."""
+    counts = phrases.exact(docs.repartition(40), phrases.Bitmap(), phrases.Bitmap())
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert f"Coalesce {spark.sparkContext.defaultParallelism}\n" in plan
+
+
 @pytest.mark.parametrize(("sample", "bits"), [(0.5, phrases.BITS), (1e-9, phrases.BITS), (0.3, 1 << 15)])
 def test_collocations(spark, docs, no_docs, monkeypatch, sample, bits):
     """With next to no sample all frequent phrases are failures of the border; in a small bitmap many phrases share bits."""
