@@ -56,6 +56,8 @@ DROP_THRESHOLD = 0.5
 SAMPLE_SECONDS = 15
 # Every metric's window lies inside one span of this length.
 SPAN_MINUTES = 30
+# A task that sorts these, their gauge updates or the samples of these keeps them in memory.
+READINGS_PER_TASK = 250_000
 
 # Metric name, window minutes, and whether only HIGH-congestion readings count.
 METRICS = (
@@ -94,9 +96,10 @@ def decode(raw: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     # Parsed as a list with one more message at its end, a payload that isn't exactly one object loses that end or its place.
     ended = F.concat(F.lit("["), text, F.lit(f',{{"sensor_id":"{END_MARK}"}}]'))
-    parsed = F.from_json(ended, T.ArrayType(MESSAGE_SCHEMA), {"allowSingleQuotes": "false"})
+    raw = raw.select("msg_id", "broker_time", F.when(F.is_valid_utf8(text), ended).alias("_ended"))
+    parsed = F.from_json("_ended", T.ArrayType(MESSAGE_SCHEMA), {"allowSingleQuotes": "false"})
     whole = lambda found: (F.size(found) == 2) & (found[1]["sensor_id"] == END_MARK)
-    data = F.transform(F.array(parsed), lambda found: F.when(F.is_valid_utf8(text) & whole(found), found[0]))
+    data = F.transform(F.array(parsed), lambda found: F.when(whole(found), found[0]))
     # Exploding a one-element array makes the parsed struct a generator output:
     # filters on its fields then stay above it instead of being inlined as one
     # JSON parse per referenced field, so each payload is parsed exactly once.
@@ -200,14 +203,23 @@ def window_assignments(watermarked: DataFrame, minutes: tuple[int, ...] = WINDOW
     return d.withColumn("counted", counted)
 
 
-def by_span(readings: DataFrame) -> DataFrame:
-    """Readings with their ``span``, and each sensor's readings of a span in one task.
+def task_count(written: DataFrame) -> int:
+    """How many tasks to deal the rows of a written table to, so that none has to spill what it sorts.
+
+    Shuffled readings are small, but take many times that room once they are sorted and
+    written out per metric or sample, so the tasks follow from rows and not from bytes shuffled.
+    """
+    return max(written.sparkSession.sparkContext.defaultParallelism, written.count() // READINGS_PER_TASK + 1)
+
+
+def by_span(readings: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Readings with their ``span``, and each sensor's readings of a span in one of ``tasks`` tasks.
 
     All metrics of these readings can then be computed where they are, so what is
     shuffled is one row per reading and not one per reading and metric.
     """
     d = readings.withColumn("span", F.floor(F.unix_seconds("event_time") / (60 * SPAN_MINUTES)))
-    return d.repartition("sensor_id", "span")
+    return d.repartition(tasks, "sensor_id", "span") if tasks else d.repartition("sensor_id", "span")
 
 
 def closings(timed: DataFrame) -> DataFrame:
@@ -256,16 +268,17 @@ def counted(raw: DataFrame, assign: Callable[[DataFrame], DataFrame]) -> DataFra
     """The rows that ``assign`` gives for timed readings with their window, as far as the stream counts them.
 
     Valid readings that come from messages are written once to the shared checkpoint
-    folder, as lateness and metrics both read them. Copies of a reading share its span
+    folder, by column, as lateness and metrics both read them. Copies of a reading share its span
     and never come before it, so they are found after the shuffle that the metrics
     need, and don't matter for when a window closes.
     """
     if "value" not in raw.columns:
-        return on_time(assign(by_span(raw)), closings(raw))
-    checkpoint_root(raw.sparkSession)
+        return on_time(assign(by_span(raw, task_count(raw))), closings(raw))
+    path = scratch_path(raw.sparkSession, "readings")
     # The event time stands for the text that it was parsed from.
-    valid = validate(decode(raw)).drop("timestamp").where(F.col("event_time").isNotNull()).checkpoint(eager=True)
-    first = first_per_key(by_span(valid), ["sensor_id", "span", "event_time"], STREAM_ORDER)
+    validate(decode(raw)).drop("timestamp").where(F.col("event_time").isNotNull()).write.parquet(path)
+    valid = raw.sparkSession.read.parquet(path)
+    first = first_per_key(by_span(valid, task_count(valid)), ["sensor_id", "span", "event_time"], STREAM_ORDER)
     return on_time(assign(first), closings(valid))
 
 
@@ -529,8 +542,10 @@ def scrape_samples(log: DataFrame, last_second: int, step: int = SAMPLE_SECONDS)
 
 def _seen_log(spark: SparkSession, base_dir: str, metric: str | None = None) -> tuple[DataFrame, int]:
     """The gauge updates that samples see, and the second of the last sample."""
-    last = last_sample_second(read_table(spark, base_dir, "traffic_messages"))
-    return change_log(readings(spark, base_dir), SAMPLE_SECONDS, metric), last
+    landed = read_table(spark, base_dir, "traffic_messages")
+    log = change_log(readings(spark, base_dir), SAMPLE_SECONDS, metric)
+    gauge = ["sensor_id"] if metric else ["metric", "sensor_id"]
+    return log.repartition(task_count(landed), *gauge), last_sample_second(landed)
 
 
 def gauge_scrape_samples(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -53,6 +53,17 @@ def test_readings_are_shuffled_once_for_copies_lateness_and_metrics(spark, sf000
     assert "min_by(struct" in above  # copies are found after that shuffle
 
 
+@pytest.mark.parametrize("job, shuffles", [
+    (traffic.dashboard_speed_10m, 2),
+])
+def test_tasks_follow_from_the_number_of_readings(spark, sf0001, monkeypatch, job, shuffles):
+    monkeypatch.setattr(traffic, "READINGS_PER_TASK", 100)
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    tasks = re.findall(r"Exchange hashpartitioning\([^()]*sensor_id#[^()]*, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert len(tasks) == shuffles and min(map(int, tasks)) > 30
+    assert not re.search(r"hashpartitioning\(sensor_id#\d+, \d+\), ENSURE_REQUIREMENTS", plan)  # gauges aren't dealt twice
+
+
 def test_windows_close_where_the_watermark_passes_them(spark):
     # Made-up readings: many arrive at one instant, and some have times far ahead or behind.
     rng, start = random.Random(3), dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
