@@ -59,6 +59,7 @@ def test_readings_are_shuffled_once_for_copies_lateness_and_metrics(spark, sf000
     (traffic.gauge_scrape_samples, 2),
     (traffic.dashboard_volume_5m, 2),
     (traffic.sensor_latest_window, 1),
+    (traffic.dashboard_congestion_heatmap, 2),
 ])
 def test_tasks_follow_from_the_number_of_readings(spark, sf0001, monkeypatch, job, shuffles):
     monkeypatch.setattr(traffic, "READINGS_PER_TASK", 100)
